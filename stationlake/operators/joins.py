@@ -1,0 +1,27 @@
+"""Joins whose small side is broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest small side, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
+
+    The row count is taken first (cheap when ``small`` is persisted, as the
+    lookup summaries are). Above the bound the join is a shuffle join, where
+    adaptive execution splits partitions skewed by hot keys on the big side.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
