@@ -80,3 +80,88 @@ def answer_lookups(lookups: DataFrame, summary: DataFrame) -> DataFrame:
             "cached"
         ),
     )
+
+
+# Times are microseconds shifted to be non-negative: every Spark timestamp
+# lies within 2^58 microseconds of the epoch, so shifted times fit in [0, 2^59).
+_SHIFT = 1 << 58
+_TOP = 1 << 59
+_LEVELS = 60
+
+
+def _shl(value: F.Column, bits: F.Column) -> F.Column:
+    return F.call_function("shiftleft", value, bits)
+
+
+def _shr(value: F.Column, bits: F.Column) -> F.Column:
+    return F.call_function("shiftright", value, bits)
+
+
+def _shifted(ts: str) -> F.Column:
+    return F.unix_micros(F.col(ts)) + F.lit(_SHIFT)
+
+
+def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
+    """When each stored row or accepted reading was a day's winning value.
+
+    The winner of ``(id, date)`` at time t is the row with the highest seq
+    among the stored row (null seq oldest) and the readings received by t.
+    Rows are ordered by arrival; a row starts a new winning interval when its
+    seq beats every earlier arrival, and the interval ends when the next such
+    row arrives. Output ``(id, start, end, tmax)`` on the shifted time axis,
+    with ``end`` exclusive; rows with null tmax are left out.
+    """
+    from pyspark.sql.window import Window
+
+    from stationlake.operators.latest import arrival_rank
+
+    stored = stations.select("id", "date", "tmax", arrival_rank("seq", incoming=False).alias("rank"), F.lit(0).cast("bigint").alias("t"))
+    incoming = accepted.select("id", "date", "tmax", arrival_rank("seq", incoming=True).alias("rank"), _shifted("received_at").alias("t"))
+    events = stored.unionByName(incoming)
+    by_arrival = Window.partitionBy("id", "date").orderBy("t", "rank")
+    best_before = F.max("rank").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
+    winners = events.withColumn("_best", best_before).where(F.col("_best").isNull() | (F.col("rank") > F.col("_best")))
+    nxt = F.lead("t").over(Window.partitionBy("id", "date").orderBy("t", "rank"))
+    spans = winners.select("id", "tmax", F.col("t").alias("start"), F.coalesce(nxt, F.lit(_TOP)).alias("end"))
+    return spans.where((F.col("start") < F.col("end")) & F.col("tmax").isNotNull())
+
+
+def interval_blocks(intervals: DataFrame) -> DataFrame:
+    """Cover each ``[start, end)`` by its canonical aligned blocks, at most two per level.
+
+    A block ``(k, j)`` spans ``[j * 2^k, (j + 1) * 2^k)``; it is canonical when
+    it lies inside the interval and its parent does not. Every time inside
+    the interval lies in exactly one canonical block, and each of a time's
+    60 ancestor blocks is a possible match, so a stabbing query becomes an
+    equi-join. Per ``(id, k, j)`` only the largest value is kept.
+    """
+    k = F.col("k")
+    p = _shl(F.lit(1).cast("bigint"), k)
+    s, e = F.col("start"), F.col("end")
+    levels = intervals.select("id", "tmax", "start", "end", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("k"))
+    first_in = _shr(s + p - F.lit(1), k)
+    last_in = _shr(e, k) - F.lit(1)
+    cands = levels.select("id", "tmax", "start", "end", "k", F.explode(F.array_distinct(F.array(first_in, last_in))).alias("j"))
+    pj = _shr(F.col("j"), F.lit(1))
+    p2 = _shl(F.lit(1).cast("bigint"), k + F.lit(1))
+    inside = (F.col("j") * p >= s) & ((F.col("j") + F.lit(1)) * p <= e)
+    parent_inside = (pj * p2 >= s) & ((pj + F.lit(1)) * p2 <= e)
+    blocks = cands.where(inside & ~parent_inside)
+    return blocks.groupBy("id", "k", "j").agg(F.max("tmax").alias("block_max"))
+
+
+def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each request answered with its station's maximum as of the request time.
+
+    ``accepted`` holds the accepted readings ``(id, date, tmax, seq,
+    received_at)``; only those received at or before ``asked_at`` count.
+    """
+    blocks = interval_blocks(validity_intervals(stations, accepted))
+    asked = lookups.where(has_station("station_id")).select(
+        "request_id", F.col("station_id").alias("id"), _shifted("asked_at").alias("t")
+    )
+    points = asked.select(
+        "request_id", "id", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("k"), "t"
+    ).withColumn("j", _shr(F.col("t"), F.col("k")))
+    hits = points.join(blocks, ["id", "k", "j"]).groupBy("request_id").agg(F.max("block_max").alias("max_temp"))
+    return lookups.select("request_id", "station_id").join(hits, "request_id", "left")

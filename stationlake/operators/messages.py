@@ -124,29 +124,42 @@ def latest_per_day_from_topic(messages: DataFrame, offset: float = DEGREE_OFFSET
     return out.select("id", "date", "tmax", (F.col("tmax") - F.lit(offset)).alias("tmin"))
 
 
-def merge_topic_into(stored: DataFrame, messages: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
-    """Upsert decoded topic readings into a stored table; every message is newer.
+def latest_topic_state(candidates: DataFrame) -> DataFrame:
+    """Reduce topic candidates to the latest per ``(id, date)``, keeping the topic order."""
+    out = candidates.groupBy("id", "date").agg(F.max_by(F.struct("tmax", "tmin", "_order"), "_order").alias("w"))
+    return out.select("id", "date", "w.tmax", "w.tmin", "w._order")
+
 
-    Stored keys with no message keep their row (and seq); rows won by a
-    message have a null seq, since the topic carries none. Retried copies
-    change nothing.
+def merge_topic_candidates(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Upsert topic candidates ``(id, date, tmax, tmin, _order)`` into a stored table.
+
+    Every message is newer than every stored row. Stored keys with no message
+    keep their row (and seq); rows won by a message have a null seq, since
+    the topic carries none. Retried copies change nothing.
     """
-    cand = topic_candidates(messages, offset)
+    order_type = candidates.schema["_order"].dataType
     rank_in = F.struct(F.lit(1).alias("src"), F.col("_order").alias("o"))
-    rank_st = F.struct(F.lit(0).alias("src"), F.lit(None).cast(cand.schema["_order"].dataType).alias("o"))
+    rank_st = F.struct(F.lit(0).alias("src"), F.lit(None).cast(order_type).alias("o"))
     both = stored.select("id", "date", "tmax", "tmin", "seq", rank_st.alias("_rank")).unionByName(
-        cand.select("id", "date", "tmax", "tmin", F.lit(None).cast("bigint").alias("seq"), rank_in.alias("_rank"))
+        candidates.select("id", "date", "tmax", "tmin", F.lit(None).cast("bigint").alias("seq"), rank_in.alias("_rank"))
     )
     out = both.groupBy("id", "date").agg(F.max_by(F.struct("tmax", "tmin", "seq"), "_rank").alias("w"))
     return out.select("id", "date", "w.tmax", "w.tmin", "w.seq")
 
 
+def merge_topic_into(stored: DataFrame, messages: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
+    """Upsert the accepted readings decoded from ``messages`` into a stored table."""
+    return merge_topic_candidates(stored, topic_candidates(messages, offset))
+
+
 __all__ = [
     "STATION_COLUMNS",
     "decode_messages",
     "encode_messages",
     "key_mismatch_messages",
     "latest_per_day_from_topic",
+    "latest_topic_state",
+    "merge_topic_candidates",
     "merge_topic_into",
     "quarantined_messages",
     "topic_candidates",

@@ -328,3 +328,9 @@ def score_stations(spark: SparkSession, folder: str) -> DataFrame:
     split.release()
     rows = ml.assemble(ml.complete_rows(read_stations(spark, folder)))
     return ml.load_model(path).transform(rows).select("id", "date", "tmax", "prediction")
+
+
+def asof_station_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lookup answered with the maximum as it stood when the request arrived."""
+    accepted = reading_ops.accepted_readings(read_readings(spark, folder))
+    return lookup_ops.asof_station_max(read_lookups(spark, folder), read_stations(spark, folder), accepted)
