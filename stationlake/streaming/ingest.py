@@ -103,6 +103,8 @@ class StreamIngest:
         b = batch.persist(StorageLevel.MEMORY_AND_DISK)
         reached = False
         try:
+            # Run the batch once: this commits the dedupe state, and every sink reads this copy.
+            b.count()
             if self.max_records:
                 allowance = self.max_records - self._stored_before(batch_id)
                 if allowance <= 0:
