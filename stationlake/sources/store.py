@@ -54,7 +54,7 @@ class StationStore:
         return f"{self.namespace}.{self.table}"
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.table, self.namespace)
+        return self.spark.catalog.tableExists(self.name)
 
     def setup(self, initial: DataFrame | None = None) -> DataFrame:
         """Create the namespace and the table if absent; never touches existing rows.
