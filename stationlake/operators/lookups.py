@@ -138,7 +138,9 @@ def interval_blocks(intervals: DataFrame) -> DataFrame:
     k = F.col("k")
     p = _shl(F.lit(1).cast("bigint"), k)
     s, e = F.col("start"), F.col("end")
-    levels = intervals.select("id", "tmax", "start", "end", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("k"))
+    # A canonical block is never longer than the interval: levels above log2(end - start) + 1 cannot hold one.
+    top = F.least(F.lit(_LEVELS - 1), F.floor(F.log2((e - s).cast("double"))).cast("int") + F.lit(1))
+    levels = intervals.select("id", "tmax", "start", "end", F.explode(F.sequence(F.lit(0), top)).alias("k"))
     first_in = _shr(s + p - F.lit(1), k)
     last_in = _shr(e, k) - F.lit(1)
     cands = levels.select("id", "tmax", "start", "end", "k", F.explode(F.array_distinct(F.array(first_in, last_in))).alias("j"))
@@ -154,7 +156,8 @@ def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFram
     """Each request answered with its station's maximum as of the request time.
 
     ``accepted`` holds the accepted readings ``(id, date, tmax, seq,
-    received_at)``; only those received at or before ``asked_at`` count.
+    received_at)``, copies allowed (a copy never beats its original); only
+    those received at or before ``asked_at`` count.
     """
     blocks = interval_blocks(validity_intervals(stations, accepted))
     asked = lookups.where(has_station("station_id")).select(

@@ -332,5 +332,5 @@ def score_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def asof_station_max(spark: SparkSession, folder: str) -> DataFrame:
     """Each lookup answered with the maximum as it stood when the request arrived."""
-    accepted = reading_ops.accepted_readings(read_readings(spark, folder))
+    accepted = reading_ops.accepted_candidates(read_readings(spark, folder), with_received=True)
     return lookup_ops.asof_station_max(read_lookups(spark, folder), read_stations(spark, folder), accepted)
