@@ -6,7 +6,7 @@ import pytest
 
 from oracle import duck, duck_rows, spark_rows
 from stationlake.plans import jobs
-from stationlake.plans import reference_sql as sql
+from stationlake.plans import expected_sql as sql
 
 CASES = [
     (jobs.typed_readings, sql.TYPED_READINGS_SQL),
@@ -50,13 +50,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf_mid, job, statement):
+def test_job_matches_expected_sql(spark, sf_mid, job, statement):
     con = duck(sf_mid)
     assert spark_rows(job(spark, sf_mid)) == duck_rows(con, statement)
 
 
 @pytest.mark.parametrize("job,statement", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
-def test_odd_rows_match_reference_sql(spark, job, statement):
+def test_odd_rows_match_expected_sql(spark, job, statement):
     """The same on the copy of the tables with nulls, repeated rows and repeated keys."""
     import os
 
