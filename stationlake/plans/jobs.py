@@ -22,7 +22,7 @@ from stationlake.plans.process import process_stations
 from stationlake.schemas import STATION_COLUMNS
 from stationlake.session import work_dir
 from stationlake.sources.store import StationStore
-from stationlake.sources.tables import read_lookups, read_messages, read_readings, read_stations
+from stationlake.sources.tables import read_lookups, read_messages, read_readings, read_stations, table_path
 from stationlake.sources.topic import TopicSink
 
 # Station asked for by the single-station jobs when none is given.
@@ -32,11 +32,11 @@ DEFAULT_BOUND = 1000
 
 
 def _store(spark: SparkSession, folder: str, name: str) -> tuple[StationStore, str]:
-    """A new store seeded with the folder's stations table, in its own work folder."""
+    """A new store over the folder's stations table (adopted in place), in its own work folder."""
     root = work_dir(spark, name)
     ns = "weather_" + root.rsplit("-", 1)[-1]
     store = StationStore(spark, root, namespace=ns)
-    store.setup(read_stations(spark, folder))
+    store.setup(location=table_path(folder, "stations"))
     return store, root
 
 

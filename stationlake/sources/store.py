@@ -3,7 +3,10 @@
 Layout under ``root``::
 
     snapshots/<version>/          one compact snapshot, rows grouped by id, dates ascending
-    snapshots/<version>.pending/  batches ingested since that snapshot, one folder per batch
+    pending/<snapshot digest>/    batches ingested since that snapshot, one folder per batch
+
+An existing table can be adopted in place as the first snapshot; nothing is
+ever written beside it.
 
 The catalog table ``<namespace>.<table>`` points at the current snapshot.
 The stored state is the snapshot merged with its pending batches, the latest
@@ -16,6 +19,7 @@ overwritten.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,28 +60,33 @@ class StationStore:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def setup(self, initial: DataFrame | None = None) -> DataFrame:
+    def setup(self, initial: DataFrame | None = None, location: str | None = None) -> DataFrame:
         """Create the namespace and the table if absent; never touches existing rows.
 
-        A new table starts from ``initial`` (for example an existing stations
-        table) or empty. Safe to repeat.
+        A new table adopts the Parquet data at ``location`` in place (an
+        existing stations table, read but never written), or starts from a
+        grouped copy of ``initial``, or empty. Safe to repeat.
         """
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
         if not self.exists():
-            location = self._new_version()
-            seed = initial if initial is not None else self.spark.createDataFrame([], STATIONS)
-            write_grouped(seed, location)
-            self._empty_pending(location)
+            if location is None:
+                location = self._new_version()
+                seed = initial if initial is not None else self.spark.createDataFrame([], STATIONS)
+                write_grouped(seed, location)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_DDL}) USING parquet LOCATION '{location}'")
+            self._empty_pending(self.location())
         return self.snapshot()
 
     def _new_version(self) -> str:
         return f"{self.root}/snapshots/{uuid.uuid4().hex}"
 
+    def _pending_path(self, location: str) -> str:
+        digest = hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
+        return f"{self.root}/pending/{digest}"
+
     def _empty_pending(self, location: str) -> None:
-        self.spark.createDataFrame([], PENDING).write.mode("errorifexists").partitionBy("batch").parquet(
-            f"{location}.pending"
-        )
+        path = self._pending_path(location)
+        self.spark.createDataFrame([], PENDING).write.mode("ignore").partitionBy("batch").parquet(path)
 
     def location(self) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where(F.col("col_name") == "Location").collect()
@@ -89,7 +98,7 @@ class StationStore:
 
     def pending(self, location: str | None = None) -> DataFrame:
         loc = location or self.location()
-        return self.spark.read.schema(PENDING).parquet(f"{loc}.pending").select(*STATION_COLUMNS)
+        return self.spark.read.schema(PENDING).parquet(self._pending_path(loc)).select(*STATION_COLUMNS)
 
     def read(self) -> DataFrame:
         """The stored state: snapshot merged with pending batches, one row per (id, date)."""
@@ -108,7 +117,7 @@ class StationStore:
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
-            .parquet(f"{loc}.pending")
+            .parquet(self._pending_path(loc))
         )
 
     def append_batches(self, rows: DataFrame, batch_col: str = "batch") -> None:
@@ -119,7 +128,7 @@ class StationStore:
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
-            .parquet(f"{loc}.pending")
+            .parquet(self._pending_path(loc))
         )
 
     def compact(self) -> DataFrame:
@@ -139,4 +148,6 @@ class StationStore:
         self._empty_pending(location)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.name)
+        # Readers key the pending folder by the catalog's qualified form of the location.
+        self._empty_pending(self.location())
         return self.snapshot()
