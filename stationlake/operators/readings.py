@@ -168,13 +168,13 @@ __all__ = [
 ]
 
 
-def ingest_progress(readings: DataFrame, every: int = 100) -> DataFrame:
-    """The reading at which the stored count reaches each multiple of ``every``.
+def accepted_ranks(readings: DataFrame) -> DataFrame:
+    """Distinct accepted readings numbered 1, 2, ... in seq order, as ``(stored, seq, received_at)``.
 
-    Accepted readings are numbered in seq order without a global window:
-    they are range-partitioned on seq and pinned with a checkpoint, each
-    partition's size is counted (one row per partition), and a row's number
-    is its partition's offset plus its rank inside the partition.
+    No global window: the readings are range-partitioned on seq and pinned
+    with a checkpoint, each partition's size is counted (one row per
+    partition), and a row's number is its partition's offset plus its rank
+    inside the partition.
     """
     from pyspark.sql.window import Window
 
@@ -191,6 +191,10 @@ def ingest_progress(readings: DataFrame, every: int = 100) -> DataFrame:
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         "stored", F.col("_start") + F.row_number().over(Window.partitionBy("_part").orderBy("seq"))
     )
-    return numbered.where(F.col("stored") % F.lit(every) == 0).select(
-        F.col("stored").cast("bigint").alias("stored"), "seq", "received_at"
-    )
+    return numbered.select(F.col("stored").cast("bigint").alias("stored"), "seq", "received_at")
+
+
+def ingest_progress(readings: DataFrame, every: int = 100) -> DataFrame:
+    """The reading at which the stored count reaches each multiple of ``every``."""
+    ranks = accepted_ranks(readings)
+    return ranks.where(F.col("stored") % F.lit(every) == 0)

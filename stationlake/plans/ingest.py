@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
 from stationlake.operators.messages import encode_messages
-from stationlake.operators.readings import accepted_candidates, ingest_count, rejected_readings
+from stationlake.operators.readings import accepted_candidates, accepted_ranks, ingest_count, rejected_readings
 from stationlake.schemas import REJECTED
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # Progress is reported every this many stored readings.
 PROGRESS_EVERY = 100
+# Bounds up to this size find their cut with a top-k; larger ones number the readings instead.
+TOPK_BOUND_LIMIT = 1_000_000
 
 
 @dataclass
@@ -72,13 +74,18 @@ def bound_readings(readings: DataFrame, max_records: int | None) -> DataFrame:
 
     Accepted readings count once per seq; rejected readings before the cut
     stay (they are quarantined, not stored), later ones are dropped. ``None``
-    or 0 means no bound. The cut is found with a top-k on distinct accepted
-    seqs, which keeps at most ``max_records`` rows per task.
+    or 0 means no bound. A small bound's cut is a top-k on distinct accepted
+    seqs (at most ``max_records`` rows per task); a large one numbers the
+    accepted readings in seq order and takes the ``max_records``-th.
     """
     if not max_records:
         return readings
-    acc = readings.where(rejection_reason().isNull()).select("seq").distinct()
-    cut = acc.orderBy("seq").limit(max_records).agg(F.max("seq").alias("cut")).collect()[0]["cut"]
+    if max_records <= TOPK_BOUND_LIMIT:
+        acc = readings.where(rejection_reason().isNull()).select("seq").distinct()
+        cut = acc.orderBy("seq").limit(max_records).agg(F.max("seq").alias("cut")).collect()[0]["cut"]
+    else:
+        ranks = accepted_ranks(readings).where(F.col("stored") <= F.lit(max_records))
+        cut = ranks.agg(F.max("seq").alias("cut")).collect()[0]["cut"]
     if cut is None:
         return readings
     return readings.where(F.col("seq") <= F.lit(cut))

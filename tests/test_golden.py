@@ -121,3 +121,11 @@ def test_incomplete_and_empty_tables(spark):
     assert stats.station_stats(empty).count() == 0
     guard = stats.stations_row_count(empty).collect()[0]
     assert guard["is_empty"] and guard["complete_rows"] == 0
+
+
+def test_large_bound_numbering_gives_the_same_cut(spark, feed, monkeypatch):
+    import stationlake.plans.ingest as ingest_plan
+
+    small = {tuple(r) for r in bound_readings(feed, 3).collect()}
+    monkeypatch.setattr(ingest_plan, "TOPK_BOUND_LIMIT", 0)
+    assert {tuple(r) for r in ingest_plan.bound_readings(feed, 3).collect()} == small
