@@ -2,10 +2,11 @@
 
 Each micro-batch is answered with a join against the per-station maxima.
 Whether a request could be served from an earlier answer needs the first
-request per station across all batches: each batch records its own first
-request per station (a folder per batch, so replays overwrite), and a
-request is a repeat when an earlier request for the station exists in this
-batch or before it.
+request per station across all batches. That is kept as a state table with
+one row per station: each batch writes a new version (the previous version
+merged with its own first requests, named by batch id so replays
+overwrite), and a request is a repeat when an earlier request for the
+station exists in this batch or before it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ from stationlake.functions.validation import has_station
 from stationlake.operators.joins import bounded_broadcast_join
 from stationlake.schemas import LOOKUP_ANSWERS
 
-_FIRSTS = StructType(
-    [StructField("station_id", StringType()), StructField("first_request", LongType()), StructField("batch", LongType())]
-)
+_FIRSTS = StructType([StructField("station_id", StringType()), StructField("first_request", LongType())])
 
 
 class LookupService:
@@ -40,20 +39,28 @@ class LookupService:
     def firsts_path(self) -> str:
         return f"{self.root}/firsts"
 
+    def _firsts_version(self, batch_id: int) -> str:
+        return f"{self.firsts_path}/batch-{batch_id}"
+
     def _earlier_firsts(self, batch_id: int) -> DataFrame:
-        try:
-            firsts = self.spark.read.schema(_FIRSTS).parquet(self.firsts_path).where(F.col("batch") < batch_id)
-        except Exception:
+        if batch_id == 0:
             firsts = self.spark.createDataFrame([], _FIRSTS)
-        return firsts.groupBy("station_id").agg(F.min("first_request").alias("earlier_first"))
+        else:
+            firsts = self.spark.read.schema(_FIRSTS).parquet(self._firsts_version(batch_id - 1))
+        return firsts.select("station_id", F.col("first_request").alias("earlier_first"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         try:
             mine = b.where(has_station("station_id")).groupBy("station_id").agg(F.min("request_id").alias("first_request"))
-            first = mine.join(self._earlier_firsts(batch_id), "station_id", "left").select(
+            earlier = self._earlier_firsts(batch_id)
+            first = mine.join(earlier, "station_id", "left").select(
                 "station_id", F.least("first_request", "earlier_first").alias("first_request")
             )
+            state = mine.join(earlier, "station_id", "full").select(
+                "station_id", F.least("first_request", "earlier_first").alias("first_request")
+            )
+            state.write.mode("overwrite").parquet(self._firsts_version(batch_id))
             keyed = first.join(self.summary, first["station_id"] == self.summary["id"], "left").select(
                 "station_id", "first_request", "max_temp"
             )
@@ -65,14 +72,13 @@ class LookupService:
                     F.col("max_temp").isNotNull() & (F.col("request_id") > F.col("first_request")), F.lit(False)
                 ).alias("cached"),
             )
-            for df, path in ((out, self.answers_path), (mine, self.firsts_path)):
-                (
-                    df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch")
-                    .parquet(path)
-                )
+            (
+                out.withColumn("batch", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(self.answers_path)
+            )
         finally:
             b.unpersist()
 
