@@ -40,22 +40,32 @@ def _is_text_or_null(type_name: Column) -> Column:
     return type_name.isin("STRING", "VOID")
 
 
-def decode_columns(value: Column | str = "value") -> dict[str, Column]:
+def parse_value(value: Column | str = "value") -> Column:
+    """The value parsed once into a map of variants; null unless it is a JSON object.
+
+    The map keeps each field's presence and JSON type, and the bare token
+    NaN parses as a number.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    return F.from_json(v.cast("string"), "map<string,variant>")
+
+
+def decode_columns(value: Column | str = "value", parsed: Column | str = "_parsed") -> dict[str, Column]:
     """Columns ``station_id``, ``date``, ``degrees`` and ``status`` of a decoded value.
 
-    The value is parsed once into a map of variants, which keeps field
-    presence and each field's JSON type (the bare token NaN parses as a
-    number). Fields are only filled for messages whose status is 'ok'.
+    ``parsed`` is the column holding ``parse_value(value)``. Select it in an
+    earlier projection so the JSON is parsed once per message: the
+    expressions below refer to it many times. Fields are only filled for
+    messages whose status is 'ok'.
     """
     v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    parsed = F.from_json(text, "map<string,variant>")
-    fields = {name: F.element_at(parsed, F.lit(name)) for name in REPORT_FIELDS}
+    m = F.col(parsed) if isinstance(parsed, str) else parsed
+    fields = {name: F.element_at(m, F.lit(name)) for name in REPORT_FIELDS}
     types = {name: F.schema_of_variant(field) for name, field in fields.items()}
-    present = [F.map_contains_key(parsed, F.lit(name)) for name in REPORT_FIELDS]
+    present = [F.map_contains_key(m, F.lit(name)) for name in REPORT_FIELDS]
     status = (
         F.when(v.isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text) | parsed.isNull(), F.lit("bad_json"))
+        .when(~F.is_valid_utf8(v.cast("string")) | m.isNull(), F.lit("bad_json"))
         .when(~(present[0] & present[1] & present[2]), F.lit("missing_field"))
         .when(
             ~(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stationlake.functions.messages import decode_columns, message_key, message_value
+from stationlake.functions.messages import decode_columns, message_key, message_value, parse_value
 from stationlake.functions.validation import DEGREE_OFFSET, has_station, parse_day
 from stationlake.operators.readings import distinct_readings
 from stationlake.schemas import STATION_COLUMNS
@@ -31,8 +31,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     'bad_type' that applies, else 'ok'; reading fields are filled only for
     'ok' messages.
     """
-    dec = decode_columns("value")
-    return messages.select(
+    parsed = messages.select("partition", "offset", "key", "value", parse_value("value").alias("_parsed"))
+    dec = decode_columns("value", "_parsed")
+    return parsed.select(
         "partition",
         "offset",
         F.col("key").cast("string").alias("key_text"),
@@ -45,8 +46,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def decoded_with_order(messages: DataFrame) -> DataFrame:
     """Decoded messages keeping ``timestamp``, the first part of the topic order."""
-    dec = decode_columns("value")
-    return messages.select(
+    parsed = messages.select("partition", "offset", "timestamp", "value", parse_value("value").alias("_parsed"))
+    dec = decode_columns("value", "_parsed")
+    return parsed.select(
         "partition",
         "offset",
         "timestamp",

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -131,21 +132,31 @@ def depth_sweep(
     split: PreparedSplit,
     depths: Sequence[int] = SWEEP_DEPTHS,
     label: str = LABEL,
+    parallelism: int = len(SWEEP_DEPTHS),
 ) -> SweepResult:
     """Fit one tree per depth on the training rows and score them all in one pass.
 
-    Each fit reuses the persisted split. The test rows are scored by every
+    Each fit reuses the persisted split; up to ``parallelism`` fits run at
+    once, as MLlib's tuning does. The test rows are scored by every
     model in a single scan and one aggregation gives all RMSEs. A depth that
     fails to fit is logged and left out.
     """
     result = SweepResult(metrics=[])
     if split.train_rows == 0:
         return result
-    for depth in depths:
+
+    def fit(depth: int):
         try:
-            result.models[depth] = tree(depth, label=label).fit(split.train)
+            return depth, tree(depth, label=label).fit(split.train)
         except Exception:
             log.exception("fitting the depth-%d tree failed", depth)
+            return depth, None
+
+    # The fits are independent: submit them together so their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(depths)))) as pool:
+        for depth, model in pool.map(inheritable_thread_target(fit), depths):
+            if model is not None:
+                result.models[depth] = model
     if split.test_rows == 0 or not result.models:
         return result
     scored = split.test
