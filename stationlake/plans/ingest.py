@@ -11,13 +11,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
-from stationlake.operators.messages import encode_messages
-from stationlake.operators.readings import accepted_candidates, accepted_ranks, ingest_count, rejected_readings
+from stationlake.functions.messages import message_key, message_value
+from stationlake.operators.readings import accepted_candidates, accepted_ranks, distinct_readings
 from stationlake.schemas import REJECTED
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
@@ -97,17 +98,33 @@ def ingest_readings(
     sink: TopicSink | None = None,
     quarantine: Quarantine | None = None,
     max_records: int | None = None,
+    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> IngestResult:
-    """Ingest a batch of readings into ``store`` and return the stored table and counts."""
+    """Ingest a batch of readings into ``store`` and return the stored table and counts.
+
+    The feed is deduplicated once and persisted, and every sink reads that
+    copy: the topic gets every distinct reading, the quarantine the rejected
+    ones, the stored table the accepted ones reduced to one row per key.
+    """
     bounded = bound_readings(readings, max_records)
-    if sink is not None:
-        sink.publish(encode_messages(bounded))
-    if quarantine is not None:
-        quarantine.add(rejected_readings(bounded))
-    # Reduce to one row per key before the merge so the snapshot join carries little.
-    incoming = latest_per_day(accepted_candidates(bounded))
-    table = store.upsert(incoming)
-    counts = ingest_count(bounded).collect()[0]
-    accepted = int(counts["accepted"])
-    log.info("ingest stored %d readings, rejected %d", accepted, int(counts["rejected"]))
-    return IngestResult(table, int(counts["received"]), accepted, int(counts["rejected"]))
+    distinct = distinct_readings(bounded, ["seq", "station_id", "date", "degrees"]).persist(storage_level)
+    try:
+        if sink is not None:
+            sink.publish(distinct.select("seq", message_key().alias("key"), message_value().alias("value")))
+        if quarantine is not None:
+            quarantine.add(
+                distinct.select("seq", "station_id", "date", "degrees", rejection_reason().alias("reason")).where(
+                    F.col("reason").isNotNull()
+                )
+            )
+        # Reduce to one row per key before the merge so the snapshot merge carries little.
+        incoming = latest_per_day(accepted_candidates(distinct))
+        table = store.upsert(incoming)
+        counts = distinct.agg(
+            F.count("*").alias("received"), F.count_if(rejection_reason().isNull()).alias("accepted")
+        ).collect()[0]
+    finally:
+        distinct.unpersist()
+    received, accepted = int(counts["received"]), int(counts["accepted"])
+    log.info("ingest stored %d readings, rejected %d", accepted, received - accepted)
+    return IngestResult(table, received, accepted, received - accepted)
