@@ -103,8 +103,23 @@ def prepare_split(
     stations: DataFrame,
     feature_cols: Sequence[str] = FEATURE_COLUMNS,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    method: str = "hash",
 ) -> PreparedSplit:
-    data = assemble(complete_rows(stations), feature_cols).withColumn("in_test", in_test("id", "date"))
+    """Assemble complete rows and split them once, persisted for every fit.
+
+    ``method="hash"`` (default) puts a row in the test set by the MD5 bucket
+    of its key, so the split does not change with partitioning or order.
+    ``method="random"`` uses ``randomSplit([0.8, 0.2], seed=41)`` instead,
+    which depends on the input's partitioning.
+    """
+    assembled = assemble(complete_rows(stations), feature_cols)
+    if method == "hash":
+        data = assembled.withColumn("in_test", in_test("id", "date"))
+    elif method == "random":
+        train, test = assembled.randomSplit([0.8, 0.2], seed=SPLIT_SEED)
+        data = train.withColumn("in_test", F.lit(False)).unionByName(test.withColumn("in_test", F.lit(True)))
+    else:
+        raise ValueError(f"unknown split method {method!r}")
     data = data.persist(storage_level)
     counts = data.groupBy("in_test").count().collect()
     by = {r["in_test"]: r["count"] for r in counts}

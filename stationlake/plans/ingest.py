@@ -9,6 +9,7 @@ winning, and reports the accepted count.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -99,12 +100,20 @@ def ingest_readings(
     quarantine: Quarantine | None = None,
     max_records: int | None = None,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    compact: bool = True,
+    batch_id: str | None = None,
 ) -> IngestResult:
     """Ingest a batch of readings into ``store`` and return the stored table and counts.
 
     The feed is deduplicated once and persisted, and every sink reads that
     copy: the topic gets every distinct reading, the quarantine the rejected
     ones, the stored table the accepted ones reduced to one row per key.
+
+    With ``compact=True`` the merged table is written as a new snapshot
+    version. With ``compact=False`` the batch is only appended as pending
+    batch ``batch_id`` (cheap: the snapshot is not rewritten) and the stored
+    state is read as snapshot plus pending batches; run ``store.compact()``
+    periodically.
     """
     bounded = bound_readings(readings, max_records)
     distinct = distinct_readings(bounded, ["seq", "station_id", "date", "degrees"]).persist(storage_level)
@@ -119,7 +128,11 @@ def ingest_readings(
             )
         # Reduce to one row per key before the merge so the snapshot merge carries little.
         incoming = latest_per_day(accepted_candidates(distinct))
-        table = store.upsert(incoming)
+        if compact:
+            table = store.upsert(incoming)
+        else:
+            store.append_batch(incoming, batch_id or uuid.uuid4().hex)
+            table = store.read()
         counts = distinct.agg(
             F.count("*").alias("received"), F.count_if(rejection_reason().isNull()).alias("accepted")
         ).collect()[0]

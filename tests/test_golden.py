@@ -129,3 +129,25 @@ def test_large_bound_numbering_gives_the_same_cut(spark, feed, monkeypatch):
     small = {tuple(r) for r in bound_readings(feed, 3).collect()}
     monkeypatch.setattr(ingest_plan, "TOPK_BOUND_LIMIT", 0)
     assert {tuple(r) for r in ingest_plan.bound_readings(feed, 3).collect()} == small
+
+
+def test_ingest_without_compaction_reads_the_same_state(spark, feed, tmp_path):
+    store = StationStore(spark, str(tmp_path / "store"), namespace="golden_pending")
+    store.setup()
+    result = ingest_readings(feed, store, compact=False, batch_id="b1")
+    assert _table(result.table) == EXPECTED_TABLE
+    assert store.snapshot().count() == 0
+    assert _table(store.compact()) == EXPECTED_TABLE
+
+
+def test_random_split_option_covers_complete_rows(spark, sf_small):
+    from stationlake.operators import ml
+    from stationlake.sources.tables import read_stations
+
+    stations = read_stations(spark, sf_small)
+    split = ml.prepare_split(stations, method="random")
+    try:
+        assert split.train_rows + split.test_rows == ml.complete_rows(stations).count()
+        assert split.test_rows > 0 and split.train_rows > 0
+    finally:
+        split.release()
