@@ -169,7 +169,7 @@ def depth_sweep(
 
     # The fits are independent: submit them together so their jobs share the cluster.
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(depths)))) as pool:
-        for depth, model in pool.map(inheritable_thread_target(fit), depths):
+        for depth, model in pool.map(inheritable_thread_target(split.train.sparkSession)(fit), depths):
             if model is not None:
                 result.models[depth] = model
     if split.test_rows == 0 or not result.models:
