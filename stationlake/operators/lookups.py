@@ -168,3 +168,25 @@ def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFram
     ).withColumn("j", _shr(F.col("t"), F.col("k")))
     hits = points.join(blocks, ["id", "k", "j"]).groupBy("request_id").agg(F.max("block_max").alias("max_temp"))
     return lookups.select("request_id", "station_id").join(hits, "request_id", "left")
+
+
+def stale_lookups(asof: DataFrame, lookups: DataFrame, served_summary: DataFrame) -> DataFrame:
+    """Requests where a summary that is never rebuilt would serve a different maximum.
+
+    ``asof`` holds each request's maximum as of its time; ``served_summary``
+    is the per-station summary built once, before the feed was ingested.
+    A difference (null-safe, NaN equal to NaN) is an answer a cache without
+    invalidation would have got wrong.
+    """
+    served = bounded_broadcast_join(
+        lookups.where(has_station("station_id")).select("request_id", "station_id"),
+        served_summary.select(F.col("id").alias("station_id"), F.col("max_temp").alias("served_max")),
+        "station_id",
+        "left",
+    )
+    both = asof.select("request_id", F.col("max_temp").alias("asof_max")).join(
+        served.select("request_id", "station_id", "served_max"), "request_id"
+    )
+    return both.where(~F.col("served_max").eqNullSafe(F.col("asof_max"))).select(
+        "request_id", "station_id", "served_max", "asof_max"
+    )

@@ -198,3 +198,17 @@ def ingest_progress(readings: DataFrame, every: int = 100) -> DataFrame:
     """The reading at which the stored count reaches each multiple of ``every``."""
     ranks = accepted_ranks(readings)
     return ranks.where(F.col("stored") % F.lit(every) == 0)
+
+
+def rejections_by_station(readings: DataFrame) -> DataFrame:
+    """Per station text, distinct readings rejected for a bad date or a missing value.
+
+    Readings without a station have no station to report on and are left
+    out; stations with no rejection do not appear.
+    """
+    rej = rejected_readings(readings).where(F.col("reason") != F.lit("no_station"))
+    return rej.groupBy("station_id").agg(
+        F.count_if(F.col("reason") == F.lit("bad_date")).alias("bad_date"),
+        F.count_if(F.col("reason") == F.lit("no_degrees")).alias("no_degrees"),
+        F.count("*").alias("rejected"),
+    )

@@ -276,3 +276,24 @@ SELECT l.request_id, l.station_id, m.max_temp FROM lookups l
 LEFT JOIN (SELECT request_id, max(tmax) AS max_temp FROM seen GROUP BY request_id) m USING (request_id)
 """
 )
+
+STALE_LOOKUPS_SQL = (
+    "WITH at_time AS ("
+    + ASOF_STATION_MAX_SQL
+    + """),
+served AS (SELECT id, max(tmax) AS served_max FROM stations GROUP BY id)
+SELECT a.request_id, a.station_id, s.served_max, a.max_temp AS asof_max
+FROM at_time a LEFT JOIN served s ON s.id = a.station_id
+WHERE a.station_id IS NOT NULL AND a.station_id <> '' AND s.served_max IS DISTINCT FROM a.max_temp
+"""
+)
+
+REJECTIONS_BY_STATION_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """
+SELECT station_id, count(*) FILTER (WHERE reason = 'bad_date') AS bad_date,
+       count(*) FILTER (WHERE reason = 'no_degrees') AS no_degrees, count(*) AS rejected
+FROM judged WHERE reason IN ('bad_date', 'no_degrees') GROUP BY station_id
+"""
+)

@@ -334,3 +334,15 @@ def asof_station_max(spark: SparkSession, folder: str) -> DataFrame:
     """Each lookup answered with the maximum as it stood when the request arrived."""
     accepted = reading_ops.accepted_candidates(read_readings(spark, folder), with_received=True)
     return lookup_ops.asof_station_max(read_lookups(spark, folder), read_stations(spark, folder), accepted)
+
+
+def stale_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests a never-invalidated maxima summary would answer differently from the as-of maximum."""
+    stations = read_stations(spark, folder)
+    asof = asof_station_max(spark, folder)
+    served = lookup_ops.StationMaxCache(stations).summary()
+    return lookup_ops.stale_lookups(asof, read_lookups(spark, folder), served)
+
+
+def rejections_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    return reading_ops.rejections_by_station(read_readings(spark, folder))

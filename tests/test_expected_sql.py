@@ -46,6 +46,8 @@ CASES = [
     (jobs.topic_partition_load, sql.TOPIC_PARTITION_LOAD_SQL),
     (jobs.ingest_and_process, sql.MERGED_STATION_STATS_SQL),
     (jobs.process_stations_job, sql.STATION_STATS_DUCKDB_SQL),
+    (jobs.stale_lookups, sql.STALE_LOOKUPS_SQL),
+    (jobs.rejections_by_station, sql.REJECTIONS_BY_STATION_SQL),
 ]
 
 
