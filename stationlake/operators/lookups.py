@@ -106,23 +106,50 @@ def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
 
     The winner of ``(id, date)`` at time t is the row with the highest seq
     among the stored row (null seq oldest) and the readings received by t.
-    Rows are ordered by arrival; a row starts a new winning interval when its
-    seq beats every earlier arrival, and the interval ends when the next such
-    row arrives. Output ``(id, start, end, tmax)`` on the shifted time axis,
+    In arrival order, a row starts a new winning interval when its seq beats
+    every earlier arrival, and the interval ends when the next such row
+    arrives. Output ``(id, start, end, tmax)`` on the shifted time axis,
     with ``end`` exclusive; rows with null tmax are left out.
+
+    No group is ever one task: rows are range-partitioned on
+    ``(id, date, t, rank)`` and pinned with a checkpoint, so a day with a
+    great many readings spans several partitions. Running maxima are taken
+    inside each partition, and what earlier (or later) partitions contribute
+    comes from one summary row per partition and day, whose count per day is
+    bounded by the number of partitions.
     """
     from pyspark.sql.window import Window
 
     from stationlake.operators.latest import arrival_rank
 
-    stored = stations.select("id", "date", "tmax", arrival_rank("seq", incoming=False).alias("rank"), F.lit(0).cast("bigint").alias("t"))
-    incoming = accepted.select("id", "date", "tmax", arrival_rank("seq", incoming=True).alias("rank"), _shifted("received_at").alias("t"))
-    events = stored.unionByName(incoming)
-    by_arrival = Window.partitionBy("id", "date").orderBy("t", "rank")
-    best_before = F.max("rank").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
-    winners = events.withColumn("_best", best_before).where(F.col("_best").isNull() | (F.col("rank") > F.col("_best")))
-    nxt = F.lead("t").over(Window.partitionBy("id", "date").orderBy("t", "rank"))
-    spans = winners.select("id", "tmax", F.col("t").alias("start"), F.coalesce(nxt, F.lit(_TOP)).alias("end"))
+    stored = stations.select(
+        "id", "date", "tmax", arrival_rank("seq", incoming=False).alias("rank"), F.lit(0).cast("bigint").alias("t")
+    )
+    incoming = accepted.select(
+        "id", "date", "tmax", arrival_rank("seq", incoming=True).alias("rank"), _shifted("received_at").alias("t")
+    )
+    events = (
+        stored.unionByName(incoming)
+        .repartitionByRange("id", "date", "t", "rank")
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    key = ["_pid", "id", "date"]
+    per_part = events.groupBy(*key).agg(F.max("rank").alias("_pmax"))
+    by_part = Window.partitionBy("id", "date").orderBy("_pid")
+    carry = per_part.select(*key, F.max("_pmax").over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    in_part = Window.partitionBy(*key).orderBy("t", "rank")
+    local_best = F.max("rank").over(in_part.rowsBetween(Window.unboundedPreceding, -1))
+    scored = events.join(carry, key).withColumn("_best", F.greatest("_carry", local_best))
+    winners = scored.where(F.col("_best").isNull() | (F.col("rank") > F.col("_best"))).select(*key, "t", "rank", "tmax")
+    firsts = winners.groupBy(*key).agg(F.min("t").alias("_first"))
+    later_first = firsts.select(
+        *key, F.min("_first").over(by_part.rowsBetween(1, Window.unboundedFollowing)).alias("_later")
+    )
+    nxt = F.lead("t").over(Window.partitionBy(*key).orderBy("t", "rank"))
+    spans = winners.join(later_first, key).select(
+        "id", "tmax", F.col("t").alias("start"), F.coalesce(nxt, F.col("_later"), F.lit(_TOP)).alias("end")
+    )
     return spans.where((F.col("start") < F.col("end")) & F.col("tmax").isNotNull())
 
 

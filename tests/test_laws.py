@@ -215,3 +215,18 @@ def test_messages_schema_reads_the_topic(spark, sf_small):
     df = spark.read.schema(MESSAGES).parquet(table_path(sf_small, "messages"))
     assert df.count() == pq.read_metadata(table_path(sf_small, "messages")).num_rows
     assert stats.STATS_VIEW == "weather_data"
+
+
+def test_asof_exact_when_days_span_many_partitions(spark, sf_mid):
+    """With about a hundred rows per partition, many station-days straddle partition boundaries."""
+    from oracle import duck, duck_rows, spark_rows
+
+    from stationlake.plans import expected_sql
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        got = spark_rows(jobs.asof_station_max(spark, sf_mid))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == duck_rows(duck(sf_mid), expected_sql.ASOF_STATION_MAX_SQL)
