@@ -1,8 +1,10 @@
 """Command line: run one named job over a folder of tables and save or show its result.
 
-    spark-submit --py-files stationlake.zip -m stationlake ingest_and_process \\
+    spark-submit --py-files stationlake.zip stationlake/__main__.py ingest_and_process \\
         --tables /data/weather --output /data/weather/out/stats
 
+or, where the package is installed, ``python -m stationlake <job> --tables ...``.
+
 ``--output`` writes the result as Parquet (replacing what is there);
 without it the first rows are printed. Jobs write their own intermediate
 tables under the session's ``spark.checkpoint.dir``.
