@@ -106,6 +106,16 @@ class StationStore:
         snap = self.spark.read.schema(STATIONS).parquet(loc)
         return merge_latest(snap, self.pending(loc))
 
+    def read_where(self, condition) -> DataFrame:
+        """The stored state restricted by ``condition`` on the key columns.
+
+        The condition is applied to both the snapshot and the pending batches
+        before the merge, so it reaches the Parquet scans.
+        """
+        loc = self.location()
+        snap = self.spark.read.schema(STATIONS).parquet(loc).where(condition)
+        return merge_latest(snap, self.pending(loc).where(condition))
+
     def append_batch(self, rows: DataFrame, batch_id: str | int) -> None:
         """Add a batch of incoming rows ``(id, date, tmax, tmin, seq)``.
 

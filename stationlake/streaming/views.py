@@ -1,9 +1,15 @@
 """Per-station summaries kept current while the feed streams in.
 
 After each micro-batch only the stations the batch touched are recomputed
-from the stored state; the other stations' rows are carried over. A new
-summary version is written per batch (named by the batch id, so replays
-overwrite it), and readers take the newest complete version.
+from the stored state, and only their rows are written, as a delta named by
+the batch id (a replayed batch overwrites its own delta). Readers take, per
+station, the row of the newest delta, falling back to the base summary.
+Every ``compact_every`` batches the deltas are folded into a new base.
+
+When the touched stations are few (a proven bound), they are passed to the
+scan as an ``IN`` filter, which Parquet row-group statistics use to skip the
+rest of the table (snapshots are written grouped by station); otherwise a
+semi-join restricts the recomputation.
 """
 
 from __future__ import annotations
@@ -11,9 +17,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.sources.store import StationStore
 
+# Touched stations up to this many are pushed to the scan as a literal IN list.
+PUSHDOWN_ID_LIMIT = 10_000
+
 
 class LiveSummary:
     """A per-station summary of a stored table, refreshed per micro-batch."""
@@ -24,32 +34,60 @@ class LiveSummary:
         store: StationStore,
         path: str,
         summarize: Callable[[DataFrame], DataFrame],
+        compact_every: int = 10,
     ):
         self.spark = spark
         self.store = store
         self.path = path.rstrip("/")
         self.summarize = summarize
-        self.version: str | None = None
+        self.compact_every = compact_every
+        self.base: str | None = None
+        self.base_batch = -1
+
+    @property
+    def deltas_path(self) -> str:
+        return f"{self.path}/deltas"
 
-    def build(self) -> None:
-        """Summarise the whole stored state (the starting point)."""
-        self._write(self.summarize(self.store.read()), "initial")
+    def build(self, batch_id: int = -1) -> None:
+        """Summarise the whole stored state as the base (at start or after a restart)."""
+        target = f"{self.path}/base-{batch_id}"
+        self.summarize(self.store.read()).write.mode("overwrite").parquet(target)
+        self.base, self.base_batch = target, batch_id
+
+    def _restricted_state(self, ids: DataFrame) -> DataFrame:
+        few = ids.limit(PUSHDOWN_ID_LIMIT + 1).collect()
+        if len(few) <= PUSHDOWN_ID_LIMIT:
+            wanted = [r["id"] for r in few]
+            return self.store.read_where(F.col("id").isin(wanted))
+        return self.store.read().join(ids, "id", "left_semi")
 
     def update(self, touched: DataFrame, batch_id: int) -> None:
-        """Recompute the stations in ``touched`` (a one-column ``id`` frame)."""
+        """Recompute the stations in ``touched`` (a frame with column ``id``) after batch ``batch_id``."""
+        if self.base is None:
+            self.build(batch_id - 1)
         ids = touched.select("id").distinct()
-        fresh = self.summarize(self.store.read().join(ids, "id", "left_semi"))
-        if self.version is None:
-            self.build()
-        kept = self.current().join(ids, "id", "left_anti")
-        self._write(kept.unionByName(fresh), f"batch-{batch_id}")
-
-    def _write(self, rows: DataFrame, name: str) -> None:
-        target = f"{self.path}/{name}"
-        rows.write.mode("overwrite").parquet(target)
-        self.version = target
+        fresh = self.summarize(self._restricted_state(ids)).withColumn("_v", F.lit(batch_id).cast("bigint"))
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_v")
+            .parquet(self.deltas_path)
+        )
+        if self.compact_every and (batch_id - self.base_batch) >= self.compact_every:
+            target = f"{self.path}/base-{batch_id}"
+            self.current().write.mode("overwrite").parquet(target)
+            self.base, self.base_batch = target, batch_id
 
     def current(self) -> DataFrame:
-        if self.version is None:
+        """The summary now: per station the newest delta row, else the base row."""
+        if self.base is None:
             self.build()
-        return self.spark.read.parquet(self.version)
+        base = self.spark.read.parquet(self.base)
+        cols = [c for c in base.columns if c != "id"]
+        try:
+            deltas = self.spark.read.parquet(self.deltas_path).where(F.col("_v") > F.lit(self.base_batch))
+        except Exception:
+            return base
+        both = base.withColumn("_v", F.lit(self.base_batch).cast("bigint")).unionByName(deltas.select("id", *cols, "_v"))
+        latest = both.groupBy("id").agg(*[F.max_by(c, "_v").alias(c) for c in cols])
+        return latest.select("id", *cols)

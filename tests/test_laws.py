@@ -230,3 +230,26 @@ def test_asof_exact_when_days_span_many_partitions(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == duck_rows(duck(sf_mid), expected_sql.ASOF_STATION_MAX_SQL)
+
+
+@pytest.mark.parametrize("pushdown_limit", [10_000, 0])
+def test_live_summary_follows_the_store(spark, sf_small, tmp_path, monkeypatch, pushdown_limit):
+    from stationlake.operators.latest import latest_per_day
+    from stationlake.sources.store import StationStore
+    from stationlake.streaming import views
+
+    monkeypatch.setattr(views, "PUSHDOWN_ID_LIMIT", pushdown_limit)
+    store = StationStore(spark, str(tmp_path / "store"), namespace=f"live_{pushdown_limit}")
+    store.setup(location=table_path(sf_small, "stations"))
+    live = views.LiveSummary(spark, store, str(tmp_path / "summary"), stats.station_max_summary, compact_every=2)
+    cand = readings.accepted_candidates(read_readings(spark, sf_small))
+    for batch_id in range(5):
+        part = latest_per_day(cand.where(F.pmod("seq", F.lit(5)) == batch_id))
+        store.append_batch(part, batch_id)
+        live.update(part.select("id"), batch_id)
+        got = {r["id"]: r["max_temp"] for r in live.current().collect()}
+        want = {r["id"]: r["max_temp"] for r in stats.station_max_summary(store.read()).collect()}
+        assert set(got) == set(want)
+        assert all(_same(got[k], want[k]) for k in want)
+    # the deltas were folded into a new base after batches 1 and 3
+    assert live.base_batch == 3
