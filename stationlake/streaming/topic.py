@@ -1,11 +1,12 @@
 """Consuming the keyed topic as a stream into the stored table.
 
 Each micro-batch is decoded once; undecodable and invalid messages are
-quarantined with their partition and offset, and the accepted readings are
-folded into a running state of the latest message per ``(id, date)`` in topic
-order. The state is written as a new version per batch (named by batch id,
-so replays overwrite). The stored table is the stored rows merged with that
-state, every message being newer than every stored row.
+quarantined with their partition and offset, and the batch's accepted
+readings, reduced to the latest message per ``(id, date)`` in topic order,
+are written as a delta named by the batch id (replays overwrite it). Topic
+order is global, so the stored table is simply the stored rows merged with
+all deltas, every message being newer than every stored row; no batch
+rewrites earlier state.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ class TopicIngest:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version: str | None = None
+
+    @property
+    def deltas_path(self) -> str:
+        return f"{self.root}/deltas"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -39,22 +43,23 @@ class TopicIngest:
                 .partitionBy("batch")
                 .parquet(f"{self.root}/quarantine")
             )
-            cand = topic_candidates(b)
-            if self.version is None and batch_id > 0:
-                # Restarted from the checkpoint: the previous batch's state is durable.
-                self.version = f"{self.root}/state/batch-{batch_id - 1}"
-            if self.version is not None:
-                cand = cand.unionByName(self.spark.read.parquet(self.version))
-            target = f"{self.root}/state/batch-{batch_id}"
-            latest_topic_state(cand).write.mode("overwrite").parquet(target)
-            self.version = target
+            delta = latest_topic_state(topic_candidates(b)).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            (
+                delta.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(self.deltas_path)
+            )
         finally:
             b.unpersist()
 
     def stored(self, stations: DataFrame) -> DataFrame:
-        if self.version is None:
+        """The stored rows merged with every batch's latest messages."""
+        try:
+            deltas = self.spark.read.parquet(self.deltas_path).drop("batch")
+        except Exception:
             return stations.select("id", "date", "tmax", "tmin", "seq")
-        return merge_topic_candidates(stations, self.spark.read.parquet(self.version))
+        return merge_topic_candidates(stations, deltas)
 
 
 def start_topic_ingest(messages_stream: DataFrame, ingest: TopicIngest, checkpoint: str, trigger=None) -> StreamingQuery:
