@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
 from stationlake.functions.messages import message_key, message_value
-from stationlake.operators.readings import accepted_candidates, accepted_ranks, distinct_readings
+from stationlake.operators.readings import accepted_candidates, accepted_ranks, distinct_readings, ingest_progress
 from stationlake.schemas import REJECTED
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
@@ -34,12 +34,17 @@ TOPK_BOUND_LIMIT = 1_000_000
 
 @dataclass
 class IngestResult:
-    """Outcome of one ingest run."""
+    """Outcome of one ingest run.
+
+    ``progress`` (lazy) holds the reading at which the stored count reached
+    each multiple of ``PROGRESS_EVERY``, for progress reports.
+    """
 
     table: DataFrame
     received: int
     accepted: int
     rejected: int
+    progress: DataFrame | None = None
 
 
 class Quarantine:
@@ -140,4 +145,5 @@ def ingest_readings(
         distinct.unpersist()
     received, accepted = int(counts["received"]), int(counts["accepted"])
     log.info("ingest stored %d readings, rejected %d", accepted, received - accepted)
-    return IngestResult(table, received, accepted, received - accepted)
+    progress = ingest_progress(bounded, PROGRESS_EVERY)
+    return IngestResult(table, received, accepted, received - accepted, progress)

@@ -151,3 +151,13 @@ def test_random_split_option_covers_complete_rows(spark, sf_small):
         assert split.test_rows > 0 and split.train_rows > 0
     finally:
         split.release()
+
+
+def test_ingest_reports_progress(spark, sf_small, tmp_path):
+    from stationlake.sources.tables import read_readings, table_path
+
+    store = StationStore(spark, str(tmp_path / "store"), namespace="golden_progress")
+    store.setup(location=table_path(sf_small, "stations"))
+    result = ingest_readings(read_readings(spark, sf_small), store)
+    marks = [r["stored"] for r in result.progress.orderBy("stored").collect()]
+    assert marks == list(range(100, result.accepted + 1, 100))
