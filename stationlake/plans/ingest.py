@@ -36,15 +36,18 @@ TOPK_BOUND_LIMIT = 1_000_000
 class IngestResult:
     """Outcome of one ingest run.
 
-    ``progress`` (lazy) holds the reading at which the stored count reached
-    each multiple of ``PROGRESS_EVERY``, for progress reports.
+    ``progress()`` gives the reading at which the stored count reached each
+    multiple of ``PROGRESS_EVERY``, computed only when asked for.
     """
 
     table: DataFrame
     received: int
     accepted: int
     rejected: int
-    progress: DataFrame | None = None
+    readings: DataFrame | None = None
+
+    def progress(self, every: int = PROGRESS_EVERY) -> DataFrame:
+        return ingest_progress(self.readings, every)
 
 
 class Quarantine:
@@ -145,5 +148,4 @@ def ingest_readings(
         distinct.unpersist()
     received, accepted = int(counts["received"]), int(counts["accepted"])
     log.info("ingest stored %d readings, rejected %d", accepted, received - accepted)
-    progress = ingest_progress(bounded, PROGRESS_EVERY)
-    return IngestResult(table, received, accepted, received - accepted, progress)
+    return IngestResult(table, received, accepted, received - accepted, bounded)

@@ -159,5 +159,5 @@ def test_ingest_reports_progress(spark, sf_small, tmp_path):
     store = StationStore(spark, str(tmp_path / "store"), namespace="golden_progress")
     store.setup(location=table_path(sf_small, "stations"))
     result = ingest_readings(read_readings(spark, sf_small), store)
-    marks = [r["stored"] for r in result.progress.orderBy("stored").collect()]
+    marks = [r["stored"] for r in result.progress().orderBy("stored").collect()]
     assert marks == list(range(100, result.accepted + 1, 100))
