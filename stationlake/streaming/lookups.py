@@ -2,11 +2,13 @@
 
 Each micro-batch is answered with a join against the per-station maxima.
 Whether a request could be served from an earlier answer needs the first
-request per station across all batches. That is kept as a state table with
-one row per station: each batch writes a new version (the previous version
-merged with its own first requests, named by batch id so replays
-overwrite), and a request is a repeat when an earlier request for the
-station exists in this batch or before it.
+request per station across all batches. Each batch writes its own first
+request per station as a delta (named by batch id, so replays overwrite);
+every ``compact_every`` batches the deltas are folded into a base. A batch
+looks up only its own stations in the base and later deltas, and a request
+is a repeat when an earlier request for the station exists in this batch or
+before it. Folding a batch's own firsts into what it reads cannot change a
+minimum, so a replayed batch gets the same answers.
 """
 
 from __future__ import annotations
@@ -21,46 +23,55 @@ from stationlake.operators.joins import bounded_broadcast_join
 from stationlake.schemas import LOOKUP_ANSWERS
 
 _FIRSTS = StructType([StructField("station_id", StringType()), StructField("first_request", LongType())])
+_DELTAS = StructType([*_FIRSTS.fields, StructField("batch", LongType())])
 
 
 class LookupService:
     """Answers lookup micro-batches from a persisted summary ``(id, max_temp)``."""
 
-    def __init__(self, spark: SparkSession, summary: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, summary: DataFrame, root: str, compact_every: int = 10):
         self.spark = spark
         self.summary = summary
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
+        self.base: str | None = None
+        self.base_batch = -1
 
     @property
     def answers_path(self) -> str:
         return f"{self.root}/answers"
 
     @property
-    def firsts_path(self) -> str:
+    def deltas_path(self) -> str:
         return f"{self.root}/firsts"
 
-    def _firsts_version(self, batch_id: int) -> str:
-        return f"{self.firsts_path}/batch-{batch_id}"
-
-    def _earlier_firsts(self, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            firsts = self.spark.createDataFrame([], _FIRSTS)
-        else:
-            firsts = self.spark.read.schema(_FIRSTS).parquet(self._firsts_version(batch_id - 1))
-        return firsts.select("station_id", F.col("first_request").alias("earlier_first"))
+    def _earlier_firsts(self, below: int) -> DataFrame:
+        """First request per station over the base and the deltas of batches before ``below``."""
+        parts = []
+        if self.base is not None:
+            parts.append(self.spark.read.schema(_FIRSTS).parquet(self.base))
+        try:
+            deltas = self.spark.read.schema(_DELTAS).parquet(self.deltas_path)
+            parts.append(
+                deltas.where((F.col("batch") > F.lit(self.base_batch)) & (F.col("batch") < F.lit(below))).select(
+                    "station_id", "first_request"
+                )
+            )
+        except Exception:
+            pass
+        if not parts:
+            return self.spark.createDataFrame([], _FIRSTS)
+        both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return both.groupBy("station_id").agg(F.min("first_request").alias("first_request"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         try:
             mine = b.where(has_station("station_id")).groupBy("station_id").agg(F.min("request_id").alias("first_request"))
-            earlier = self._earlier_firsts(batch_id)
-            first = mine.join(earlier, "station_id", "left").select(
+            earlier = self._earlier_firsts(batch_id).join(mine.select("station_id"), "station_id", "left_semi")
+            first = mine.join(earlier.withColumnRenamed("first_request", "earlier_first"), "station_id", "left").select(
                 "station_id", F.least("first_request", "earlier_first").alias("first_request")
             )
-            state = mine.join(earlier, "station_id", "full").select(
-                "station_id", F.least("first_request", "earlier_first").alias("first_request")
-            )
-            state.write.mode("overwrite").parquet(self._firsts_version(batch_id))
             keyed = first.join(self.summary, first["station_id"] == self.summary["id"], "left").select(
                 "station_id", "first_request", "max_temp"
             )
@@ -72,13 +83,18 @@ class LookupService:
                     F.col("max_temp").isNotNull() & (F.col("request_id") > F.col("first_request")), F.lit(False)
                 ).alias("cached"),
             )
-            (
-                out.withColumn("batch", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(self.answers_path)
-            )
+            for df, path in ((out, self.answers_path), (mine, self.deltas_path)):
+                (
+                    df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch")
+                    .parquet(path)
+                )
+            if self.compact_every and batch_id - self.base_batch >= self.compact_every:
+                target = f"{self.root}/firsts-base-{batch_id}"
+                self._earlier_firsts(batch_id + 1).write.mode("overwrite").parquet(target)
+                self.base, self.base_batch = target, batch_id
         finally:
             b.unpersist()
 

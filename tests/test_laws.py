@@ -253,3 +253,23 @@ def test_live_summary_follows_the_store(spark, sf_small, tmp_path, monkeypatch,
         assert all(_same(got[k], want[k]) for k in want)
     # the deltas were folded into a new base after batches 1 and 3
     assert live.base_batch == 3
+
+
+def test_lookup_service_matches_batch_answers_across_compactions(spark, sf_mid, tmp_path):
+    from stationlake.operators.lookups import StationMaxCache, answer_lookups
+    from stationlake.sources.tables import read_lookups
+    from stationlake.streaming.lookups import LookupService
+
+    lookups = read_lookups(spark, sf_mid)
+    summary = StationMaxCache(read_stations(spark, sf_mid)).summary()
+    service = LookupService(spark, summary, str(tmp_path / "svc"), compact_every=2)
+    edges = [0, 200, 400, 600, 800, 10**18]
+    for batch_id in range(5):
+        part = lookups.where((F.col("request_id") > edges[batch_id]) & (F.col("request_id") <= edges[batch_id + 1]))
+        service.process(part, batch_id)
+        if batch_id == 3:
+            service.process(part, batch_id)  # a replayed batch
+    from oracle import spark_rows
+
+    assert spark_rows(service.answers()) == spark_rows(answer_lookups(lookups, summary))
+    assert service.base_batch == 3
