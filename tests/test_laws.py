@@ -114,14 +114,15 @@ def test_topic_latest_per_day_by_brute_force(spark, sf_mid):
 def test_merge_is_independent_of_cut_and_order(spark, sf_small):
     stored = read_stations(spark, sf_small)
     cand = readings.accepted_candidates(read_readings(spark, sf_small))
-    whole = {tuple(r) for r in latest.merge_latest(stored, cand).collect()}
+    from oracle import spark_rows
+
+    whole = spark_rows(latest.merge_latest(stored, cand))
     parts = [cand.where(F.pmod("seq", F.lit(3)) == i) for i in (2, 0, 1)]
     step = stored
     for p in parts:
         step = latest.merge_latest(step, p)
-    assert {tuple(r) for r in step.collect()} == whole
-    again = {tuple(r) for r in latest.merge_latest(latest.merge_latest(stored, cand), cand).collect()}
-    assert again == whole
+    assert spark_rows(step) == whole
+    assert spark_rows(latest.merge_latest(latest.merge_latest(stored, cand), cand)) == whole
 
 
 def test_split_is_disjoint_complete_and_layout_free(spark, sf_mid):
@@ -201,14 +202,12 @@ def test_stream_ingest_equals_batch_after_restart(spark, sf_small, tmp_path):
     # restarting from the checkpoint finds nothing new and changes nothing
     q = start_stream_ingest(stream, ingest, cp)
     run_until_done(q, ingest)
-    got = {tuple(r) for r in store.compact().collect()}
-    want = {tuple(r) for r in jobs.ingest_readings_job(spark, sf_small).collect()}
-    assert got == want
+    from oracle import spark_rows
+
+    assert spark_rows(store.compact()) == spark_rows(jobs.ingest_readings_job(spark, sf_small))
     accepted = ingest.counts().agg(F.sum("accepted")).collect()[0][0]
     assert accepted == readings.ingest_count(src).collect()[0]["accepted"]
-    assert {tuple(r) for r in ingest.quarantine().collect()} == {
-        tuple(r) for r in readings.rejected_readings(src).collect()
-    }
+    assert spark_rows(ingest.quarantine()) == spark_rows(readings.rejected_readings(src))
 
 
 def test_messages_schema_reads_the_topic(spark, sf_small):
