@@ -17,11 +17,14 @@ from stationlake.operators.readings import distinct_readings
 from stationlake.schemas import STATION_COLUMNS
 
 
+def encode_distinct(readings: DataFrame) -> DataFrame:
+    """``(seq, key, value)`` for readings that are already one row per seq."""
+    return readings.select("seq", message_key("station_id").alias("key"), message_value().alias("value"))
+
+
 def encode_messages(readings: DataFrame) -> DataFrame:
     """One keyed message per distinct reading, valid or not: ``(seq, key, value)``."""
-    return distinct_readings(readings, ["seq", "station_id", "date", "degrees"]).select(
-        "seq", message_key("station_id").alias("key"), message_value().alias("value")
-    )
+    return encode_distinct(distinct_readings(readings, ["seq", "station_id", "date", "degrees"]))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -75,13 +75,16 @@ def accepted_readings(readings: DataFrame, offset: float = DEGREE_OFFSET) -> Dat
     return acc.distinct().select("seq", "id", "date", "tmax", "tmin", "received_at")
 
 
+def rejects_of_distinct(readings: DataFrame) -> DataFrame:
+    """Unstorable readings with their first failing reason, for readings already one row per seq."""
+    return readings.select("seq", "station_id", "date", "degrees", rejection_reason().alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
 def rejected_readings(readings: DataFrame) -> DataFrame:
     """Quarantine: each distinct unstorable reading with the first reason it fails."""
-    return (
-        readings.select("seq", "station_id", "date", "degrees", rejection_reason().alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+    return rejects_of_distinct(readings).distinct()
 
 
 def rejection_report(readings: DataFrame) -> DataFrame:

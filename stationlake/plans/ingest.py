@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
-from stationlake.functions.messages import message_key, message_value
-from stationlake.operators.readings import accepted_candidates, accepted_ranks, distinct_readings, ingest_progress
+from stationlake.operators.messages import encode_distinct
+from stationlake.operators.readings import (
+    accepted_candidates,
+    accepted_ranks,
+    distinct_readings,
+    ingest_progress,
+    rejects_of_distinct,
+)
 from stationlake.schemas import REJECTED
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
@@ -127,13 +133,9 @@ def ingest_readings(
     distinct = distinct_readings(bounded, ["seq", "station_id", "date", "degrees"]).persist(storage_level)
     try:
         if sink is not None:
-            sink.publish(distinct.select("seq", message_key().alias("key"), message_value().alias("value")))
+            sink.publish(encode_distinct(distinct))
         if quarantine is not None:
-            quarantine.add(
-                distinct.select("seq", "station_id", "date", "degrees", rejection_reason().alias("reason")).where(
-                    F.col("reason").isNotNull()
-                )
-            )
+            quarantine.add(rejects_of_distinct(distinct))
         # Reduce to one row per key before the merge so the snapshot merge carries little.
         incoming = latest_per_day(accepted_candidates(distinct))
         if compact:

@@ -28,8 +28,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
-from stationlake.operators.messages import encode_messages
-from stationlake.operators.readings import accepted_candidates, rejected_readings
+from stationlake.operators.messages import encode_distinct
+from stationlake.operators.readings import accepted_candidates, rejects_of_distinct
 from stationlake.schemas import REJECTED
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
@@ -117,9 +117,10 @@ class StreamIngest:
                 if cut["n"] >= allowance:
                     b = b.where(F.col("seq") <= F.lit(cut["cut"]))
                     reached = True
+            # The stream is deduplicated on seq upstream, so the batch needs no further dedupe.
             if self.sink is not None:
-                self.sink.publish(encode_messages(b))
-            _overwrite_batch(rejected_readings(b), self.quarantine_path, batch_id)
+                self.sink.publish(encode_distinct(b))
+            _overwrite_batch(rejects_of_distinct(b), self.quarantine_path, batch_id)
             stored = latest_per_day(accepted_candidates(b))
             self.store.append_batch(stored, batch_id)
             for summary in self.summaries:
