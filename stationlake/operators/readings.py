@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from stationlake.functions.validation import (
     DEGREE_OFFSET,
@@ -26,16 +27,23 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def distinct_readings(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per reading.
+    """One row per reading, values exactly as given.
 
-    Copies are identical in every column, so a plain ``distinct`` on the
-    needed columns (``seq`` among them) is exact; it plans as a hash
-    aggregate with map-side combining, so copies collapse before the shuffle.
+    Copies are identical in every column, so grouping on the needed columns
+    (``seq`` among them) is exact. Floating-point columns are carried with
+    ``first`` rather than grouped on, because grouping normalises them
+    (``-0.0`` would come out as ``0.0``). It plans as a hash aggregate with
+    map-side combining, so copies collapse before the shuffle.
     """
     cols = columns or readings.columns
     if "seq" not in cols:
         cols = ["seq", *cols]
-    return readings.select(*cols).distinct()
+    floating = {f.name for f in readings.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    keys = [c for c in cols if c not in floating]
+    carried = [F.first(c).alias(c) for c in cols if c in floating]
+    if not carried:
+        return readings.select(*cols).distinct()
+    return readings.groupBy(*keys).agg(*carried).select(*cols)
 
 
 def typed_readings(readings: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
@@ -71,8 +79,10 @@ def accepted_candidates(readings: DataFrame, offset: float = DEGREE_OFFSET, with
 
 def accepted_readings(readings: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
     """One row per distinct storable reading, typed, with tmax and tmin derived."""
-    acc = accepted_candidates(readings, offset, with_received=True)
-    return acc.distinct().select("seq", "id", "date", "tmax", "tmin", "received_at")
+    acc = distinct_readings(
+        readings.where(rejection_reason().isNull()), ["seq", "station_id", "date", "degrees", "received_at"]
+    )
+    return accepted_candidates(acc, offset, with_received=True).select("seq", "id", "date", "tmax", "tmin", "received_at")
 
 
 def rejects_of_distinct(readings: DataFrame) -> DataFrame:
@@ -84,7 +94,8 @@ def rejects_of_distinct(readings: DataFrame) -> DataFrame:
 
 def rejected_readings(readings: DataFrame) -> DataFrame:
     """Quarantine: each distinct unstorable reading with the first reason it fails."""
-    return rejects_of_distinct(readings).distinct()
+    rejected = readings.where(rejection_reason().isNotNull())
+    return rejects_of_distinct(distinct_readings(rejected, ["seq", "station_id", "date", "degrees"]))
 
 
 def rejection_report(readings: DataFrame) -> DataFrame:

@@ -161,3 +161,24 @@ def test_ingest_reports_progress(spark, sf_small, tmp_path):
     result = ingest_readings(read_readings(spark, sf_small), store)
     marks = [r["stored"] for r in result.progress().orderBy("stored").collect()]
     assert marks == list(range(100, result.accepted + 1, 100))
+
+
+def test_dedupe_keeps_values_exactly(spark):
+    import math
+
+    # Made-up readings for the test: a redelivered -0.0 reading and a NaN one.
+    rows = [
+        (1, "ST1", "2024-01-01", -0.0, T0),
+        (1, "ST1", "2024-01-01", -0.0, T0),
+        (2, "ST1", "2024-01-02", float("nan"), T0),
+        (2, "ST1", "2024-01-02", float("nan"), T0),
+    ]
+    df = spark.createDataFrame(rows, READINGS)
+    typed = {r["seq"]: r["degrees"] for r in readings.typed_readings(df).collect()}
+    assert len(typed) == 2
+    assert typed[1] == 0.0 and math.copysign(1.0, typed[1]) == -1.0
+    assert math.isnan(typed[2])
+    from stationlake.operators.messages import encode_messages
+
+    values = {r["seq"]: bytes(r["value"]) for r in encode_messages(df).collect()}
+    assert b'"degrees":-0.0' in values[1]
