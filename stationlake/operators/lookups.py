@@ -141,7 +141,12 @@ def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
     in_part = Window.partitionBy(*key).orderBy("t", "rank")
     local_best = F.max("rank").over(in_part.rowsBetween(Window.unboundedPreceding, -1))
     scored = events.join(carry, key).withColumn("_best", F.greatest("_carry", local_best))
-    winners = scored.where(F.col("_best").isNull() | (F.col("rank") > F.col("_best"))).select(*key, "t", "rank", "tmax")
+    # Both branches below read the winners; pinning them keeps the scan from running twice.
+    winners = (
+        scored.where(F.col("_best").isNull() | (F.col("rank") > F.col("_best")))
+        .select(*key, "t", "rank", "tmax")
+        .checkpoint(eager=True)
+    )
     firsts = winners.groupBy(*key).agg(F.min("t").alias("_first"))
     later_first = firsts.select(
         *key, F.min("_first").over(by_part.rowsBetween(1, Window.unboundedFollowing)).alias("_later")
@@ -186,7 +191,12 @@ def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFram
     received_at)``, copies allowed (a copy never beats its original); only
     those received at or before ``asked_at`` count.
     """
-    blocks = interval_blocks(validity_intervals(stations, accepted))
+    intervals = validity_intervals(stations, accepted)
+    # Each interval becomes about two blocks per level; spread the intervals over the shuffle
+    # partitions first so that multiplication is not left to the few partitions that adaptive
+    # execution coalesced the (smaller) interval stage into.
+    width = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = interval_blocks(intervals.repartition(width))
     asked = lookups.where(has_station("station_id")).select(
         "request_id", F.col("station_id").alias("id"), _shifted("asked_at").alias("t")
     )
