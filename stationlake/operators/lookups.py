@@ -108,7 +108,7 @@ def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
     among the stored row (null seq oldest) and the readings received by t.
     In arrival order, a row starts a new winning interval when its seq beats
     every earlier arrival, and the interval ends when the next such row
-    arrives. Output ``(id, start, end, tmax)`` on the shifted time axis,
+    arrives. Output ``(id, date, start, end, tmax)`` on the shifted time axis,
     with ``end`` exclusive; rows with null tmax are left out.
 
     No group is ever one task: rows are range-partitioned on
@@ -153,7 +153,7 @@ def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
     )
     nxt = F.lead("t").over(Window.partitionBy(*key).orderBy("t", "rank"))
     spans = winners.join(later_first, key).select(
-        "id", "tmax", F.col("t").alias("start"), F.coalesce(nxt, F.col("_later"), F.lit(_TOP)).alias("end")
+        "id", "date", "tmax", F.col("t").alias("start"), F.coalesce(nxt, F.col("_later"), F.lit(_TOP)).alias("end")
     )
     return spans.where((F.col("start") < F.col("end")) & F.col("tmax").isNotNull())
 
@@ -184,6 +184,72 @@ def interval_blocks(intervals: DataFrame) -> DataFrame:
     return blocks.groupBy("id", "k", "j").agg(F.max("tmax").alias("block_max"))
 
 
+def _prefix_sum_by_key(rows: DataFrame, key: list[str], order: list[str], weight: str) -> DataFrame:
+    """Add ``_before``: the sum of ``weight`` over earlier rows (in ``order``) of the same key.
+
+    Skew-proof like the winner scan: rows are range-partitioned on
+    ``key + order`` and pinned with a checkpoint; sums run inside each
+    partition, and each partition's carry-in comes from one summary row per
+    partition and key.
+    """
+    from pyspark.sql.window import Window
+
+    ranged = rows.repartitionByRange(*key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    pk = ["_pid", *key]
+    per_part = ranged.groupBy(*pk).agg(F.sum(weight).alias("_psum"))
+    carry = per_part.select(
+        *pk,
+        F.coalesce(
+            F.sum("_psum").over(Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_carry"),
+    )
+    inside = F.coalesce(
+        F.sum(weight).over(Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    return ranged.join(carry, pk).withColumn("_before", F.col("_carry") + inside).drop("_pid", "_carry")
+
+
+def lookup_rank_intervals(intervals: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move intervals and requests from time onto each station's axis of request times.
+
+    For a station, ``rank(x)`` is the number of its requests strictly before
+    time x. A request at t lies in ``[start, end)`` exactly when
+    ``rank(start) <= rank(t) < rank(end)``, so intervals become
+    ``[lo, hi)`` and requests ``q``; intervals that contain no request of
+    their station (``lo == hi``) are dropped.
+    """
+    times = asked.groupBy("id", "t").agg(F.count("*").alias("_w"))
+    endpoints = intervals.select(
+        "id", "date", "start", "tmax", F.col("start").alias("x"), F.lit(0).alias("side")
+    ).unionByName(intervals.select("id", "date", "start", "tmax", F.col("end").alias("x"), F.lit(1).alias("side")))
+    # At equal times, endpoints sort before requests, so only requests strictly earlier are counted.
+    rows = endpoints.select(
+        "id", "x", F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("_w"), "date", "start", "tmax", "side"
+    ).unionByName(
+        times.select(
+            "id",
+            F.col("t").alias("x"),
+            F.lit(1).alias("kind"),
+            "_w",
+            F.lit(None).cast("date").alias("date"),
+            F.lit(None).cast("bigint").alias("start"),
+            F.lit(None).cast("double").alias("tmax"),
+            F.lit(None).cast("int").alias("side"),
+        )
+    )
+    ranked = _prefix_sum_by_key(rows, ["id"], ["x", "kind"], "_w")
+    ends = ranked.where(F.col("kind") == 0).groupBy("id", "date", "start").agg(
+        F.max(F.when(F.col("side") == 0, F.col("_before"))).alias("lo"),
+        F.max(F.when(F.col("side") == 1, F.col("_before"))).alias("hi"),
+        F.first("tmax").alias("tmax"),
+    )
+    spans = ends.where(F.col("lo") < F.col("hi")).select("id", "tmax", F.col("lo").alias("start"), F.col("hi").alias("end"))
+    q = ranked.where(F.col("kind") == 1).select("id", F.col("x").alias("t"), F.col("_before").alias("q"))
+    points = asked.join(q, ["id", "t"]).select("request_id", "id", F.col("q").alias("t"))
+    return spans, points
+
+
 def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each request answered with its station's maximum as of the request time.
 
@@ -191,19 +257,19 @@ def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFram
     received_at)``, copies allowed (a copy never beats its original); only
     those received at or before ``asked_at`` count.
     """
-    intervals = validity_intervals(stations, accepted)
-    # Each interval becomes about two blocks per level; spread the intervals over the shuffle
-    # partitions first so that multiplication is not left to the few partitions that adaptive
-    # execution coalesced the (smaller) interval stage into.
-    width = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = interval_blocks(intervals.repartition(width))
     asked = lookups.where(has_station("station_id")).select(
         "request_id", F.col("station_id").alias("id"), _shifted("asked_at").alias("t")
     )
-    points = asked.select(
+    spans, points = lookup_rank_intervals(validity_intervals(stations, accepted), asked)
+    # Each interval becomes about two blocks per level; spread the intervals over the shuffle
+    # partitions first so that multiplication is not left to the few partitions that adaptive
+    # execution coalesced the (smaller) interval stage into.
+    width = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = interval_blocks(spans.repartition(width))
+    ancestors = points.select(
         "request_id", "id", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("k"), "t"
     ).withColumn("j", _shr(F.col("t"), F.col("k")))
-    hits = points.join(blocks, ["id", "k", "j"]).groupBy("request_id").agg(F.max("block_max").alias("max_temp"))
+    hits = ancestors.join(blocks, ["id", "k", "j"]).groupBy("request_id").agg(F.max("block_max").alias("max_temp"))
     return lookups.select("request_id", "station_id").join(hits, "request_id", "left")
 
 
