@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +19,14 @@ def bounded_broadcast_join(
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
 
-    The row count is taken first (cheap when ``small`` is persisted, as the
-    lookup summaries are). Above the bound the join is a shuffle join, where
-    adaptive execution splits partitions skewed by hot keys on the big side.
+    A persisted ``small`` is counted (cheap) and broadcast when at most
+    ``max_rows`` rows. Otherwise the join is planned as a shuffle join and
+    adaptive execution decides at run time from the measured size of the
+    small side's shuffle output: it switches to a broadcast only under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and otherwise splits
+    partitions skewed by hot keys on the big side. Counting an unpersisted
+    side would compute it twice.
     """
-    if small.count() <= max_rows:
+    if small.storageLevel != StorageLevel.NONE and small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
