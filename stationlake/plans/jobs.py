@@ -50,52 +50,64 @@ def _merged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct reading typed: station as id, date text as a date (null unless valid), tmax, tmin."""
     return reading_ops.typed_readings(read_readings(spark, folder))
 
 
 def accepted_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct readings that can be stored, typed, with tmax and tmin derived."""
     return reading_ops.accepted_readings(read_readings(spark, folder))
 
 
 def rejected_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine: each distinct unstorable reading with the first reason it fails."""
     return reading_ops.rejected_readings(read_readings(spark, folder))
 
 
 def rejection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rejected readings and station texts per reason, for monitoring feed quality."""
     return reading_ops.rejection_report(read_readings(spark, folder))
 
 
 def latest_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted readings reduced to the last arrival per station and day, without the stored table."""
     cand = reading_ops.accepted_candidates(read_readings(spark, folder))
     return latest_ops.latest_per_day(cand).select(*STATION_COLUMNS)
 
 
 def ingest_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct readings received, accepted and rejected; sums over any cut of the feed agree."""
     return reading_ops.ingest_count(read_readings(spark, folder))
 
 
 def ingest_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading at which the stored count reaches each multiple of 100."""
     work_dir(spark, "progress")  # makes sure the checkpoint root exists
     return reading_ops.ingest_progress(read_readings(spark, folder))
 
 
 def overwrite_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: accepted readings, distinct days, readings a later one overwrote, most on one day."""
     return reading_ops.overwrite_audit(read_readings(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, accepted readings dated before or after the UTC day they arrived."""
     return reading_ops.late_arrivals(read_readings(spark, folder))
 
 
 def redelivered_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings the feed delivered more than once, with the number of copies."""
     return reading_ops.redelivered_readings(read_readings(spark, folder))
 
 
 def approx_distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate count of distinct accepted station texts, cheap enough for every batch."""
     return reading_ops.approx_distinct_stations(read_readings(spark, folder))
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct reading, valid or not, as a keyed message: UTF-8 station id and a JSON report."""
     return message_ops.encode_messages(read_readings(spark, folder))
 
 
@@ -110,38 +122,47 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: stored days, mean and maximum daily value, ordered by days then id."""
     return stats_ops.station_stats(read_stations(spark, folder))
 
 
 def station_stats_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The same statistics, asked as SQL text over the view weather_data."""
     return stats_ops.station_stats_sql(spark, read_stations(spark, folder))
 
 
 def top_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stations with the most stored days, ranked, with their statistics."""
     return stats_ops.top_stations(read_stations(spark, folder))
 
 
 def stations_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Any ten rows of the stored table, for a quick look."""
     return stats_ops.stations_preview(read_stations(spark, folder))
 
 
 def station_series(spark: SparkSession, folder: str, station_id: str | None = DEFAULT_STATION) -> DataFrame:
+    """One station's stored daily series, oldest day first."""
     return stats_ops.station_series(read_stations(spark, folder), station_id)
 
 
 def station_max(spark: SparkSession, folder: str, station_id: str | None = DEFAULT_STATION) -> DataFrame:
+    """Exactly one row: a station's stored maximum, null when it is unknown."""
     return stats_ops.station_max(read_stations(spark, folder), station_id)
 
 
 def station_max_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-station maxima, materialised once so repeated lookups need no rescan."""
     return lookup_ops.StationMaxCache(read_stations(spark, folder)).summary()
 
 
 def stations_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and emptiness guard: all rows and the rows usable for training."""
     return stats_ops.stations_row_count(read_stations(spark, folder))
 
 
 def approx_tmax_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median daily value per station, from mergeable quantile sketches."""
     return stats_ops.approx_tmax_median(read_stations(spark, folder))
 
 
@@ -153,6 +174,7 @@ def setup_stations_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """A batch of lookup requests answered from materialised maxima, with whether a repeat could be served."""
     cache = lookup_ops.StationMaxCache(read_stations(spark, folder))
     return lookup_ops.answer_lookups(read_lookups(spark, folder), cache.summary())
 
@@ -172,21 +194,25 @@ def _ingest(spark: SparkSession, folder: str, name: str, max_records: int | None
 
 
 def ingest_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch ingest into a new version of the stored table; returns the stored table."""
     store, _ = _ingest(spark, folder, "ingest")
     return store.snapshot()
 
 
 def ingest_bounded(spark: SparkSession, folder: str, max_records: int | None = DEFAULT_BOUND) -> DataFrame:
+    """Ingest that stops after the first ``max_records`` accepted readings in seq order."""
     store, _ = _ingest(spark, folder, "bounded", max_records=max_records)
     return store.snapshot()
 
 
 def ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The same readings ingested twice; the second run leaves the stored table unchanged."""
     store, _ = _ingest(spark, folder, "replay", times=2)
     return store.snapshot()
 
 
 def upsert_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed upsert of the accepted readings into the stored table, the latest arrival winning."""
     store, _ = _store(spark, folder, "upsert")
     return store.upsert(reading_ops.accepted_candidates(read_readings(spark, folder)))
 
@@ -200,11 +226,13 @@ def stations_compaction(spark: SparkSession, folder: str, batches: int = 4) -> D
 
 
 def stations_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed of an upsert: station-days inserted or replaced, with old and new values."""
     incoming = reading_ops.accepted_candidates(read_readings(spark, folder))
     return latest_ops.station_changes(read_stations(spark, folder), incoming)
 
 
 def merged_station_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of the stored table after the feed is merged into it."""
     return stats_ops.station_stats(_merged(spark, folder))
 
 
@@ -217,6 +245,7 @@ def merged_station_max_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lowered_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose maximum fell because the ingest overwrote the day that held it."""
     before = stats_ops.station_max_summary(read_stations(spark, folder))
     after = stats_ops.station_max_summary(_merged(spark, folder))
     return stats_ops.lowered_maxima(before, after)
@@ -234,22 +263,27 @@ def ingest_and_process(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic message parsed into a reading, or the reason it cannot be."""
     return message_ops.decode_messages(read_messages(spark, folder))
 
 
 def key_mismatch_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages whose key does not name the station inside the value."""
     return message_ops.key_mismatch_messages(read_messages(spark, folder))
 
 
 def topic_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer retries: the same key, value and create time at several offsets."""
     return message_ops.topic_duplicates(read_messages(spark, folder))
 
 
 def topic_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, distinct keys and share of all messages per topic partition."""
     return message_ops.topic_partition_load(read_messages(spark, folder))
 
 
 def latest_per_day_from_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded topic readings reduced to the latest message per station and day."""
     return message_ops.latest_per_day_from_topic(read_messages(spark, folder))
 
 
@@ -268,32 +302,39 @@ def ingest_from_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def complete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows usable for training: both daily values present and not NaN."""
     return ml.complete_rows(read_stations(spark, folder))
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete rows with their [tmax, tmin] feature array."""
     return ml.feature_vectors(read_stations(spark, folder))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete rows tagged by the repeatable key-hash 80/20 split."""
     return ml.train_test_split(read_stations(spark, folder))
 
 
 def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of predicting every tmax by the training mean, the reference point for the trees."""
     return ml.baseline_rmse(read_stations(spark, folder))
 
 
 def process_stations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The processing run: statistics returned; metrics table and depth-10 tree saved."""
     root = work_dir(spark, "process")
     return process_stations(spark, read_stations(spark, folder), f"{root}/models/dt_model_10", f"{root}/metrics").stats
 
 
 def depth_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Test RMSE of trees at depths 1, 5, 10, 15 and 20 fitted on one split."""
     root = work_dir(spark, "sweep")
     return process_stations(spark, read_stations(spark, folder), f"{root}/models/dt_model_10", f"{root}/metrics").metrics
 
 
 def tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each tree of the sweep grew and how many leaves it has."""
     split = ml.prepare_split(read_stations(spark, folder))
     try:
         sweep = ml.depth_sweep(split)
@@ -311,11 +352,13 @@ def _fit_saved(spark: SparkSession, folder: str, name: str):
 
 
 def tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The depth-10 tree fitted on training rows, scoring the test rows."""
     split, model, _ = _fit_saved(spark, folder, "tree")
     return model.transform(split.test).select("id", "date", "tmax", "prediction")
 
 
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The depth-10 tree saved, reloaded, and both scoring the test rows."""
     split, model, path = _fit_saved(spark, folder, "round-trip")
     ml.save_model(model, path)  # a second save to the same path replaces the first
     reloaded = ml.load_model(path).copy()
@@ -324,6 +367,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete stored row scored by the saved depth-10 tree."""
     split, _, path = _fit_saved(spark, folder, "score")
     split.release()
     rows = ml.assemble(ml.complete_rows(read_stations(spark, folder)))
@@ -345,4 +389,5 @@ def stale_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejections_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station text, distinct readings rejected for a bad date or a missing value."""
     return reading_ops.rejections_by_station(read_readings(spark, folder))
