@@ -93,14 +93,27 @@ def topic_partition_load(messages: DataFrame) -> DataFrame:
     return per.select("partition", "messages", "keys", (F.col("messages") / total).alias("share"))
 
 
-def _topic_order() -> Column:
-    return F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
+# Stored rows sort before every message: below any create time Spark can represent.
+_BEFORE_ALL_MESSAGES = -(1 << 63)
+
+
+def _position() -> Column:
+    """``(partition, offset)`` packed into one DECIMAL(38,0) that orders like the pair."""
+    def big(n: int) -> Column:
+        return F.expr(f"CAST({n} AS DECIMAL(38,0))")
+
+    part = F.col("partition").cast("decimal(38,0)") + big(1 << 31)
+    off = F.col("offset").cast("decimal(38,0)") + big(1 << 63)
+    return part * big(1 << 64) + off
 
 
 def topic_candidates(messages: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
     """Accepted readings decoded from the topic, with their topic order.
 
-    The station comes from the value, not the key.
+    The station comes from the value, not the key. The order
+    ``(timestamp, partition, offset)`` is carried as two fixed-width columns,
+    ``_ts`` (create time in microseconds) and ``_pos`` (partition and offset),
+    so the reductions below stay hash aggregates.
     """
     dec = decoded_with_order(messages)
     ok = (
@@ -114,42 +127,49 @@ def topic_candidates(messages: DataFrame, offset: float = DEGREE_OFFSET) -> Data
         parse_day("date").alias("date"),
         F.col("degrees").alias("tmax"),
         (F.col("degrees") - F.lit(offset)).alias("tmin"),
-        _topic_order().alias("_order"),
+        F.unix_micros("timestamp").alias("_ts"),
+        _position().alias("_pos"),
     )
 
 
-def latest_per_day_from_topic(messages: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
-    """Per ``(id, date)`` the reading of the message latest in topic order.
+def latest_topic_state(candidates: DataFrame) -> DataFrame:
+    """Reduce topic candidates to the latest per ``(id, date)``, keeping their topic order.
 
-    The order is a (timestamp, partition, offset) struct, so this aggregate is
-    sort-based; it still combines per task before the shuffle.
+    Two hash aggregations: the latest position among messages with the same
+    create time, then the latest create time (unique per key by then).
     """
-    cand = topic_candidates(messages, offset)
-    out = cand.groupBy("id", "date").agg(F.max_by("tmax", "_order").alias("tmax"))
-    return out.select("id", "date", "tmax", (F.col("tmax") - F.lit(offset)).alias("tmin"))
+    same_time = candidates.groupBy("id", "date", "_ts").agg(
+        F.max_by("tmax", "_pos").alias("tmax"), F.max_by("tmin", "_pos").alias("tmin"), F.max("_pos").alias("_pos")
+    )
+    return same_time.groupBy("id", "date").agg(
+        F.max_by("tmax", "_ts").alias("tmax"),
+        F.max_by("tmin", "_ts").alias("tmin"),
+        F.max_by("_pos", "_ts").alias("_pos"),
+        F.max("_ts").alias("_ts"),
+    )
 
 
-def latest_topic_state(candidates: DataFrame) -> DataFrame:
-    """Reduce topic candidates to the latest per ``(id, date)``, keeping the topic order."""
-    out = candidates.groupBy("id", "date").agg(F.max_by(F.struct("tmax", "tmin", "_order"), "_order").alias("w"))
-    return out.select("id", "date", "w.tmax", "w.tmin", "w._order")
+def latest_per_day_from_topic(messages: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
+    """Per ``(id, date)`` the reading of the message latest in topic order."""
+    state = latest_topic_state(topic_candidates(messages, offset))
+    return state.select("id", "date", "tmax", "tmin")
 
 
 def merge_topic_candidates(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Upsert topic candidates ``(id, date, tmax, tmin, _order)`` into a stored table.
+    """Upsert topic candidates ``(id, date, tmax, tmin, _ts, _pos)`` into a stored table.
 
     Every message is newer than every stored row. Stored keys with no message
     keep their row (and seq); rows won by a message have a null seq, since
     the topic carries none. Retried copies change nothing.
     """
-    order_type = candidates.schema["_order"].dataType
-    rank_in = F.struct(F.lit(1).alias("src"), F.col("_order").alias("o"))
-    rank_st = F.struct(F.lit(0).alias("src"), F.lit(None).cast(order_type).alias("o"))
-    both = stored.select("id", "date", "tmax", "tmin", "seq", rank_st.alias("_rank")).unionByName(
-        candidates.select("id", "date", "tmax", "tmin", F.lit(None).cast("bigint").alias("seq"), rank_in.alias("_rank"))
+    latest = latest_topic_state(candidates).select(
+        "id", "date", "tmax", "tmin", F.lit(None).cast("bigint").alias("seq"), "_ts"
+    )
+    both = stored.select("id", "date", "tmax", "tmin", "seq", F.lit(_BEFORE_ALL_MESSAGES).cast("bigint").alias("_ts"))
+    out = both.unionByName(latest).groupBy("id", "date").agg(
+        F.max_by("tmax", "_ts").alias("tmax"), F.max_by("tmin", "_ts").alias("tmin"), F.max_by("seq", "_ts").alias("seq")
     )
-    out = both.groupBy("id", "date").agg(F.max_by(F.struct("tmax", "tmin", "seq"), "_rank").alias("w"))
-    return out.select("id", "date", "w.tmax", "w.tmin", "w.seq")
+    return out
 
 
 def merge_topic_into(stored: DataFrame, messages: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
