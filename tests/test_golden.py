@@ -182,3 +182,21 @@ def test_dedupe_keeps_values_exactly(spark):
 
     values = {r["seq"]: bytes(r["value"]) for r in encode_messages(df).collect()}
     assert b'"degrees":-0.0' in values[1]
+
+
+def test_processing_guards_empty_and_incomplete_tables(spark, tmp_path):
+    import os
+
+    from stationlake.plans.process import process_stations
+
+    empty = spark.createDataFrame([], STATIONS)
+    out = process_stations(spark, empty, str(tmp_path / "m1"), str(tmp_path / "x1"))
+    assert out.stats.count() == 0 and out.metrics.count() == 0 and out.sweep is None
+    assert not os.path.exists(tmp_path / "m1")
+    # A made-up stored table whose rows all miss a daily value.
+    incomplete = spark.createDataFrame(
+        [("A", dt.date(2024, 1, 1), None, 1.0, None), ("A", dt.date(2024, 1, 2), 2.0, None, 3)], STATIONS
+    )
+    out = process_stations(spark, incomplete, str(tmp_path / "m2"), str(tmp_path / "x2"))
+    assert [tuple(r) for r in out.stats.collect()] == [("A", 2, 2.0, 2.0)]
+    assert out.metrics.count() == 0 and not os.path.exists(tmp_path / "m2")
