@@ -317,7 +317,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    """Test error of predicting every tmax by the training mean, the reference point for the trees."""
+    """Test error of predicting every tmax by the training mean: the baseline the trees are judged against."""
     return ml.baseline_rmse(read_stations(spark, folder))
 
 
