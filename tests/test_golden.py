@@ -200,3 +200,16 @@ def test_processing_guards_empty_and_incomplete_tables(spark, tmp_path):
     out = process_stations(spark, incomplete, str(tmp_path / "m2"), str(tmp_path / "x2"))
     assert [tuple(r) for r in out.stats.collect()] == [("A", 2, 2.0, 2.0)]
     assert out.metrics.count() == 0 and not os.path.exists(tmp_path / "m2")
+
+
+@pytest.mark.parametrize("station", [None, "", " ST1", "st1"])
+def test_single_station_jobs_match_exact_text_only(feed, station):
+    table = latest.latest_per_day(readings.accepted_candidates(feed))
+    assert stats.station_max(table, station).collect() == [(None,)]
+    assert stats.station_series(table, station).count() == 0
+
+
+def test_station_series_is_oldest_first(feed):
+    table = latest.latest_per_day(readings.accepted_candidates(feed))
+    days = [r["date"] for r in stats.station_series(table, "ST1").collect()]
+    assert days == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
