@@ -22,6 +22,8 @@ from stationlake.llm.common import read_corpus
 from stationlake.llm.words import text_buffer
 
 PASSAGE_BYTES = 1024
+BLOCK_BYTES = 1 << 18
+"""Bytes counted at once; bounds the scratch memory for texts of any length."""
 PAIRS = 512
 WIDTH = 256 + PAIRS
 ACCEPT = 0.3
@@ -38,19 +40,24 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     text has one passage of zeros.
     """
     data, starts = text_buffer(column)
-    size = np.diff(starts)
-    count = np.maximum(1, -(-size // PASSAGE_BYTES))
+    count = np.maximum(1, -(-np.diff(starts) // PASSAGE_BYTES))
     first = np.cumsum(count) - count
-    owner = np.repeat(np.arange(len(size)), size)
-    spot = first[owner] + (np.arange(len(data)) - starts[owner]) // PASSAGE_BYTES
-    total = int(count.sum())
-    single = np.bincount(spot * 256 + data, minlength=total * 256).reshape(total, 256)
-    wide = data.astype(np.int64)
-    pair = ((wide[:-1] * 257 + wide[1:]) * 2654435761 >> 12) % PAIRS
-    inside = spot[:-1] == spot[1:]
-    double = np.bincount((spot[:-1] * PAIRS + pair)[inside], minlength=total * PAIRS).reshape(total, PAIRS)
-    length = np.maximum(1, single.sum(1, keepdims=True))
-    return np.sqrt(np.hstack([single, double]) / length).astype(np.float32), first
+    shares = np.zeros((int(count.sum()), WIDTH), np.float32)
+    for low in range(0, len(data), BLOCK_BYTES):
+        high = min(low + BLOCK_BYTES, len(data))
+        # One byte more than the block, for the pair that begins with its last byte.
+        end = min(high + 1, len(data))
+        owner = np.repeat(np.arange(len(count)), np.diff(np.clip(starts, low, end)))
+        spot = first[owner] + (np.arange(low, end) - starts[owner]) // PASSAGE_BYTES
+        base, codes = spot[0], data[low:end].astype(np.int64)
+        rows = int(spot[-1] - base) + 1
+        spot -= base
+        single = np.bincount((spot * 256 + codes)[: high - low], minlength=rows * 256)
+        pair = ((codes[:-1] * 257 + codes[1:]) * 2654435761 >> 12) % PAIRS
+        double = np.bincount((spot[:-1] * PAIRS + pair)[spot[:-1] == spot[1:]], minlength=rows * PAIRS)
+        shares[base : base + rows] += np.hstack([single.reshape(rows, 256), double.reshape(rows, PAIRS)])
+    shares /= np.maximum(1, shares[:, :256].sum(1, keepdims=True))
+    return np.sqrt(shares, out=shares), first
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -124,8 +131,7 @@ def score_texts(model: Model, column: pa.Array) -> np.ndarray:
     _, starts = text_buffer(column)
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(starts, starts[at] + (1 << 19), "right")) - 1)
-        end = min(end, at + 1000, len(column))
+        end = min(len(column), max(at + 1, int(np.searchsorted(starts, starts[at] + 2 * BLOCK_BYTES, "right")) - 1))
         out.append(_forward(model, *passages(column[at:end]))["p"])
         at = end
     return np.concatenate(out).astype(np.float64) if out else np.zeros(0)
