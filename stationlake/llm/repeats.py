@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,23 +67,32 @@ def deal_features(part: np.ndarray, hashes: np.ndarray, keys: np.ndarray, places
     return out
 
 
-def repeated_places(dealt: DataFrame) -> DataFrame:
+def flat(table: pa.Table, name: str) -> np.ndarray:
+    """All values of a column of arrays, end to end."""
+    return pc.list_flatten(table[name]).to_numpy()
+
+
+def repeated_places(dealt: DataFrame, parts: int) -> DataFrame:
     """Places of all repeated features, as (key, places) with one row for each row key."""
 
     def find(table: pa.Table) -> pa.Table:
-        open_, known = table.filter(pa.compute.list_value_length(table["hashes"]).to_numpy() > 0), None
-        known = table.filter(pa.compute.list_value_length(table["hashes"]).to_numpy() == 0)
-        flat = lambda t, name: pa.compute.list_flatten(t[name]).to_numpy()
-        hashes, keys, places = (flat(open_, c) for c in ("hashes", "keys", "places"))
+        """The repeated features of one part, dealt by row key."""
+        met = pc.list_value_length(table["hashes"]).to_numpy() > 0
+        features, known = table.filter(pa.array(met)), table.filter(pa.array(~met))
+        hashes, keys, places = (flat(features, c) for c in ("hashes", "keys", "places"))
         order = np.argsort(hashes, kind="stable")
         hit = order[_repeated(hashes[order])[0]] if len(order) else order
         hit = hit[places[hit] >= 0]
         keys, places = np.append(keys[hit], flat(known, "keys")), np.append(places[hit], flat(known, "places"))
+        return pa.Table.from_batches([rows_by_part(keys % parts, {"keys": keys, "places": places.astype(np.int32)})])
+
+    def gather(table: pa.Table) -> pa.Table:
+        keys, places = flat(table, "keys"), flat(table, "places")
         order = np.argsort(keys, kind="stable")
-        keys, places = keys[order], places[order].astype(np.int32)
+        keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), pa.array(places))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(keys)), pa.int32()), pa.array(places[order]))
         return pa.table({"key": pa.array(keys[first], pa.int64()), "places": lists})
 
-    found = dealt.groupBy("part").applyInArrow(find, "key long, places array<int>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
+    found = dealt.groupBy("part").applyInArrow(find, "part int, keys array<long>, places array<int>")
+    return found.groupBy("part").applyInArrow(gather, "key long, places array<int>")

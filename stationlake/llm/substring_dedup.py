@@ -15,12 +15,13 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.common import read_corpus, saved
 from stationlake.llm.repeats import DEALT, deal_features, part_count, repeated_places
-from stationlake.llm.words import mix, run_hashes, word_hashes
+from stationlake.llm.words import mix, run_hashes, slices, word_hashes
 
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
@@ -39,7 +40,7 @@ def _anchors(length: int, parts: int):
     covered = np.isin(np.arange(PERIOD), COVER)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some for whole in batches for some in slices(whole, 1)):
             words, offsets = word_hashes(batch.column(1))
             owner, place, left = _owners(offsets)
             short = length - PERIOD + 1
@@ -56,12 +57,12 @@ def _windows(length: int, parts: int):
     """Hashes of the long windows that hold a repeated anchor."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (some for whole in batches for some in slices(whole, 1)):
             words, offsets = word_hashes(batch.column(1))
             owner, place, left = _owners(offsets)
             anchors = batch.column(2)
-            begin = np.repeat(offsets[:-1], pa.compute.list_value_length(anchors).to_numpy())
-            anchor = pa.compute.list_flatten(anchors).to_numpy() + begin
+            begin = np.repeat(offsets[:-1], pc.list_value_length(anchors).to_numpy())
+            anchor = pc.list_flatten(anchors).to_numpy() + begin
             # A window that starts up to a period before an anchor holds it whole.
             edge = np.zeros(len(words) + 1, np.int32)
             np.add.at(edge, np.maximum(anchor - (PERIOD - 1), begin), 1)
@@ -111,7 +112,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
     id_type = docs.schema["id"].dataType.simpleString()
 
     anchors = docs.select("key", "text").mapInArrow(_anchors(length, parts), DEALT.format(hash="int"))
-    marked = docs.join(repeated_places(anchors), "key", "left").select("id", "key", "text", "places")
+    marked = docs.join(repeated_places(anchors, parts), "key", "left").select("id", "key", "text", "places")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish the texts without a repeated anchor; pass the others on."""
@@ -119,7 +120,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
             clean = batch.column(3).is_null().to_numpy(zero_copy_only=False)
             done = [_keep(t.as_py(), None, length, digest) if c else (None, None, None) for t, c in zip(batch.column(2), clean, strict=True)]
             n_words, n_removed, kept = zip(*done, strict=True) if done else ((), (), ())
-            text = pa.compute.if_else(pa.array(clean), pa.scalar(None, batch.column(2).type), batch.column(2))
+            text = pc.if_else(pa.array(clean), pa.scalar(None, batch.column(2).type), batch.column(2))
             values = [batch.column(0), batch.column(1), text, batch.column(3), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(values, ["id", "key", "text", "places", *RESULT[1:]])
 
@@ -128,7 +129,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
 
     suspects = settled.where(F.col("places").isNotNull())
     windows = suspects.select("key", "text", "places").mapInArrow(_windows(length, 2 * parts), DEALT.format(hash="long"))
-    starts = repeated_places(windows).withColumnRenamed("places", "starts")
+    starts = repeated_places(windows, 2 * parts).withColumnRenamed("places", "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,7 @@ words have equal hashes in every process and on every run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,11 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 18
 """Bytes hashed at once; bounds the scratch memory for texts of any length."""
 
+SLICE_BYTES = 1 << 23
+"""Text of the rows that a task works on at once."""
+ENDINGS = 256
+"""Word endings that are told apart."""
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**64, 256, dtype=np.uint64)
@@ -52,6 +58,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
+def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of rows so that each slice has about SLICE_BYTES of text, or one longer text (column number ``text``)."""
+    _, starts = text_buffer(batch.column(text))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(starts, starts[at] + SLICE_BYTES, "right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def _block_ends(data: np.ndarray, starts: np.ndarray) -> list[int]:
     """Cuts of the buffer near every BLOCK_BYTES that divide no word."""
     ends, at = [], 0
@@ -69,14 +85,15 @@ def _block_ends(data: np.ndarray, starts: np.ndarray) -> list[int]:
     return ends
 
 
-def word_hashes(column: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, fold_case: bool = False, endings: bool = False) -> tuple[np.ndarray, ...]:
     """Hash of every word of every text, and the offsets of each text's words (one more than texts).
 
     ``fold_case`` treats A-Z as a-z and changes no other character.
+    ``endings`` adds a third array: a number below ENDINGS for the last three bytes of each word.
     """
     data, starts = text_buffer(column)
     codes = _FOLDED_CODES if fold_case else _BYTE_CODES
-    hashes, begins, at = [], [], 0
+    hashes, begins, tails, at = [], [], [], 0
     for end in _block_ends(data, starts):
         block = data[at:end]
         solid = ~_SPACE[block]
@@ -93,10 +110,14 @@ def word_hashes(column: pa.Array, fold_case: bool = False) -> tuple[np.ndarray,
             powers = _powers(max(12, int(length.max()).bit_length()))
             hashes.append(np.add.reduceat(codes[letters] * powers[within], place))
             begins.append(begin + at)
+            if endings:
+                last = place + length - 1
+                tail = [codes[letters[np.maximum(last - i, place)]] * np.uint64(2 * i + 3) for i in range(3)]
+                tails.append((mix(tail[0] + tail[1] + tail[2]) % np.uint64(ENDINGS)).astype(np.int32))
         at = end
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    return mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(begins), starts)
+    join = lambda arrays, kind: np.concatenate(arrays) if arrays else np.zeros(0, kind)
+    found = mix(join(hashes, np.uint64)), np.searchsorted(join(begins, np.int64), starts)
+    return (*found, join(tails, np.int32)) if endings else found
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
