@@ -49,6 +49,14 @@ def _parts_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
 
 
+def add_by_row(rows: np.ndarray, values: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Distinct row numbers and the sums of their values."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else np.zeros(0, np.int64)
+    return rows[first], {k: np.add.reduceat(v[order], first) if len(first) else v for k, v in values.items()}
+
+
 def count_words(texts: DataFrame, parts: int) -> DataFrame:
     """Count of every distinct token of column ``text``, as sorted arrays dealt by hash."""
 
@@ -246,18 +254,20 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         hashes, counts = np.append(hashes[order], 0), np.append(counts[order], 0)
         at = np.searchsorted(hashes[:-1], words)
         found = np.where(hashes[at] == words, counts[at], 0)
-        order = np.argsort(rows, kind="stable")
-        rows, found = rows[order], found[order]
-        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else np.zeros(0, np.int64)
-        add = lambda x: np.add.reduceat(x, first) if len(first) else x
-        return pa.table({"row": rows[first], "words": add(np.log10(found + PRIOR)), "known": add((found > 0).astype(np.int64))})
+        rows, sums = add_by_row(rows, {"words": np.log10(found + PRIOR), "known": (found > 0).astype(np.int64)})
+        return pa.Table.from_batches([rows_by_part(rows % parts, {"rows": rows, **sums})])
+
+    def gather(found: pa.Table) -> pa.Table:
+        rows, sums = add_by_row(flat(found, "rows"), {c: flat(found, c) for c in ("words", "known")})
+        return pa.table({"row": rows, **sums})
 
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, row long, n_tokens long, steps double, words double, known long, rare array<long>"
     scored = saved(texts.select("id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(local, schema), "scored")
     asked = scored.where(F.size("rare") > 0).select("row", "rare").mapInArrow(deal, "part int, rows array<long>, hashes array<long>")
-    rare = asked.groupBy("part").cogroup(vocabulary.select("part", "hashes", "counts").groupBy("part")).applyInArrow(look_up, "row long, words double, known long")
-    rare = rare.groupBy("row").agg(F.sum("words").alias("rare_words"), F.sum("known").alias("rare_known"))
+    held = vocabulary.select("part", "hashes", "counts").groupBy("part")
+    found = asked.groupBy("part").cogroup(held).applyInArrow(look_up, "part int, rows array<long>, words array<double>, known array<long>")
+    rare = found.groupBy("part").applyInArrow(gather, "row long, words double, known long").toDF("row", "rare_words", "rare_known")
     words = F.col("words") + F.coalesce("rare_words", F.lit(0.0))
     base = float(np.log10(total + PRIOR * (distinct + 1)))
     return scored.drop("rare").join(rare, "row", "left").select(
