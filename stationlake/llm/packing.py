@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from stationlake.llm.common import read_corpus, saved
 
 PIECES = "id {id}, piece int, start long, length int, ids binary, row long"
+VOCABULARY = "word_bpe_49k.json"
+"""The vocabulary file that corpus sequences use, in the tokenizer folder."""
 CACHED_WORDS = 500_000
 """Words whose ids each Python worker remembers; others are tokenized again."""
 
@@ -227,7 +229,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, **o
 
 def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in 2048-token sequences, with a checksum of each piece's ids."""
-    pieces = tokenized_pieces(read_corpus(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = tokenized_pieces(read_corpus(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     sums = pieces.select(
         F.col("id").alias("doc_id"), "piece", "start", F.col("length").cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "row",
