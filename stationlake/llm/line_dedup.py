@@ -16,126 +16,140 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.common import read_corpus, saved
-from stationlake.llm.words import mix, word_hashes
+from stationlake.llm.words import mix, powers, slices, word_hashes
 
 LEAST_WORDS = 5
 """Shorter lines recur by chance and are kept."""
-FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def _line_hash(words: np.ndarray) -> np.uint64:
-    """Hash of a word sequence in which a word counts by its distance from the start."""
-    powers = np.multiply.accumulate(np.full(len(words) + 1, FACTOR, np.uint64))[:-1]
-    return mix(np.array([np.sum(words * powers) + np.uint64(len(words))], np.uint64))[0]
-
-
-def halves(words: np.ndarray) -> list[int]:
-    """Keys of a line's halves: cut for lines of its length, and as a line one word shorter would be cut."""
-    out = []
-    for n in (len(words), len(words) - 1):
-        half = np.uint64(n // 2)
-        for side, part in ((1, words[: n // 2]), (2, words[len(words) - (n - n // 2) :])):
-            out.append(int(mix(np.array([_line_hash(part) * np.uint64(side * 2 + 1) + half + np.uint64(n) * FACTOR], np.uint64))[0]))
-    return out
-
-
-def variants(words: np.ndarray) -> np.ndarray:
-    """Hash of a line without each of its words in turn."""
-    n = len(words)
-    powers = np.multiply.accumulate(np.full(n + 1, FACTOR, np.uint64))
-    before = np.append(np.uint64(0), np.cumsum(words * powers[:n]))
-    after = np.append(np.uint64(0), np.cumsum(words[1:] * powers[: n - 1]))
-    return mix(before[:n] + (after[-1] - after) + np.uint64(n - 1))
-
-
-def _signed(values) -> pa.Array:
-    return pa.array(np.array(values, np.uint64).view(np.int64))
-
-
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            part = batch.slice(at, 2000)
-            words, offsets = word_hashes(part.column(1))
-            long = np.flatnonzero(np.diff(offsets) >= LEAST_WORDS)
-            lines = [words[offsets[i] : offsets[i + 1]] for i in long]
-            keys = [halves(line) for line in lines]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(lines) + 1, 4), pa.int32()), _signed([k for four in keys for k in four]))
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(long)), part.column(1).take(pa.array(long)), _signed([_line_hash(x) for x in lines]), lists], ["first", "line", "hash", "halves"])
+class Lines:
+    """Word hashes of many lines, with sums from which any stretch of a line is hashed at once."""
+
+    def __init__(self, lines: pa.Array):
+        self.words, offsets = word_hashes(lines)
+        self.start, self.end = offsets[:-1], offsets[1:]
+        self.size = np.diff(offsets)
+        self.owner = np.repeat(np.arange(len(self.size)), self.size)
+        self.place = np.arange(len(self.words)) - self.start[self.owner]
+        self.power = powers(max(12, int(self.size.max(initial=1) + 1).bit_length()))
+
+    def _sums(self, place: np.ndarray) -> np.ndarray:
+        return np.append(np.uint64(0), np.cumsum(self.words * self.power[place]))
+
+    def hashes(self) -> np.ndarray:
+        """Hash of each line's word sequence."""
+        ahead = self._sums(self.place + 1)
+        return mix(ahead[self.end] - ahead[self.start] + self.size.astype(np.uint64))
+
+    def halves(self) -> np.ndarray:
+        """Four keys for each line: its halves as lines of its length are cut, and as those one word shorter are."""
+        ahead, back = self._sums(self.place + 1), self._sums(self.size[self.owner] - self.place)
+        keys = []
+        for size in (self.size, self.size - 1):
+            half = size // 2
+            salt = size.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+            keys.append(mix((ahead[self.start + half] - ahead[self.start]) * np.uint64(3) + salt))
+            keys.append(mix((back[self.end] - back[self.end - (size - half)]) * np.uint64(5) + salt))
+        return np.stack(keys, 1)
+
+    def variants(self) -> np.ndarray:
+        """For every word, the hash of its line without it."""
+        ahead, shifted = self._sums(self.place + 1), self._sums(self.place)
+        at = np.arange(len(self.words))
+        start, end = self.start[self.owner], self.end[self.owner]
+        rest = ahead[at] - ahead[start] + shifted[end] - shifted[at + 1]
+        return mix(rest + (self.size[self.owner] - 1).astype(np.uint64))
+
+
+def _long_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, hash and halves of every line that is long enough."""
+    for batch in (some for whole in batches for some in slices(whole, 2)):
+        parts = pc.split_pattern(batch.column(2).fill_null(""), "\n")
+        count = pc.list_value_length(parts).to_numpy()
+        row = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        lines = Lines(parts.flatten())
+        long = np.flatnonzero(lines.size >= LEAST_WORDS)
+        if len(long):
+            halves = pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(long) + 1, 4), pa.int32()), pa.array(lines.halves()[long].ravel().view(np.int64)))
+            rows = pa.array(row[long])
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[long], pa.int32()), pa.array(lines.hashes()[long].view(np.int64)), halves]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "place", "line", "halves"])
 
 
 def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            words, offsets = word_hashes(part.column(1))
-            own = part.column(2).to_numpy().view(np.uint64)
-            size = np.diff(offsets)
-            keys = np.concatenate([np.append(own[i], variants(words[offsets[i] : offsets[i + 1]])) for i in range(len(size))])
-            # Place -1 is the line itself.
-            place = np.concatenate([np.arange(-1, n) for n in size])
-            line = pa.array(np.repeat(np.arange(len(size)), size + 1))
-            yield pa.RecordBatch.from_arrays([part.column(0).take(line), part.column(2).take(line), _signed(keys), pa.array(place, pa.int32())], ["first", "hash", "key", "place"])
-
-
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Lines that an earlier line is within one word edit of.
-
-    ``lines`` has distinct texts ``line`` and where each occurs ``first``, in any type that orders.
-    Returns (line) for those to remove wherever they occur.
+    """Every line of column ``places`` as it is (gap -1) and without the word at each gap."""
+    for batch in (some for whole in batches for some in slices(whole, 2)):
+        texts = [t.split("\n") for t in batch.column(2).to_pylist()]
+        chosen = [(i, p) for i, places in enumerate(batch.column(3).to_pylist()) for p in places]
+        lines = Lines(pa.array([texts[i][p] for i, p in chosen], pa.string()))
+        own = lines.hashes()
+        line = np.append(np.arange(len(own)), lines.owner)
+        rows = pa.array(np.array([i for i, _ in chosen])[line])
+        place = np.array([p for _, p in chosen])[line]
+        gap = np.append(np.full(len(own), -1), lines.place)
+        keys = np.append(own, lines.variants()).view(np.int64)
+        columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place, pa.int32()), pa.array(own[line].view(np.int64)), pa.array(keys), pa.array(gap, pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "key", "place", "line", "variant", "gap"])
+
+
+def lines_near_earlier_ones(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hashes of the lines that an earlier, different line is within one word edit of.
+
+    ``texts`` has (id, key, text); ``lines`` has the ``first`` place (id, key, place) of each distinct ``line`` and its ``halves``.
     """
-    order = lines.schema["first"].dataType.simpleString()
-    hashed = saved(lines.select("first", "line").mapInArrow(_hash_lines, f"first {order}, line string, hash long, halves array<long>"), "lines")
-    by_half = hashed.select("hash", F.explode("halves").alias("half"))
-    shared = by_half.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half")
-    suspects = by_half.join(shared, "half").select("hash").distinct()
-    near = hashed.join(suspects, "hash").select("first", "line", "hash")
-    near = saved(near.mapInArrow(_neighbourhood, f"first {order}, hash long, key long, place int"), "variants")
-
-    # The earliest line of each key and place; of a key, the earliest line that is it and the earliest that becomes it.
-    places = near.groupBy("key", "place").agg(F.min("first").alias("same"), F.count("*").alias("n"))
-    whole = F.col("place") == -1
-    keys = places.groupBy("key").agg(
+    by_half = lines.select("line", F.explode("halves").alias("half"))
+    shared = by_half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
+    suspects = by_half.join(shared, "half").select("line").distinct()
+    places = lines.join(suspects, "line").groupBy("first.key").agg(F.min("first.id").alias("id"), F.array_sort(F.collect_list("first.place")).alias("places"))
+    held = texts.select("key", "text").join(places, "key").dropDuplicates(["key"]).select("id", "key", "text", "places")
+    id_type = texts.schema["id"].dataType.simpleString()
+    near = held.mapInArrow(_neighbourhood, f"id {id_type}, key long, place int, line long, variant long, gap int")
+    near = saved(near.select("line", "variant", "gap", F.struct("id", "key", "place").alias("first")), "variants")
+
+    # The earliest line of each variant and gap; of a variant, the earliest line that is it and the earliest that becomes it.
+    whole = F.col("gap") == -1
+    gaps = near.groupBy("variant", "gap").agg(F.min("first").alias("same"), F.count("*").alias("n"))
+    variants = gaps.groupBy("variant").agg(
         F.min(F.when(whole, F.col("same"))).alias("itself"), F.min(F.when(~whole, F.col("same"))).alias("longer"), F.sum("n").alias("n")
-    ).where("n > 1").drop("n")
-    places = places.where((F.col("n") > 1) & ~whole).select("key", "place", "same")
-    met = near.join(keys, "key").join(places, ["key", "place"], "left")
+    )
+    met = near.join(variants.where("n > 1").drop("n"), "variant").join(gaps.where((F.col("n") > 1) & ~whole).drop("n"), ["variant", "gap"], "left")
     earlier = F.when(whole, F.col("longer")).otherwise(F.least("itself", "same"))
-    found = met.where(earlier < F.col("first")).select("hash").distinct()
-    return hashed.join(found, "hash").select("line")
+    return met.where(earlier < F.col("first")).select("line").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text without the lines that repeat an earlier one.
 
     Lines end at a line feed. The earliest line is that of the smallest id, then of the
-    earliest place in its text; null ids come first. A line goes if any earlier line, kept or not, equals it or
-    differs by one word. Words are runs of anything but space and tab to
+    earliest place in its text; null ids come first. A line goes if any earlier line, kept or not, has the same words
+    or differs by one. Words are runs of anything but space and tab to
     carriage return, compared as they are. Lines under ``LEAST_WORDS`` words stay. A null text stays null.
-    Rows with the same id and text lose what a row with that text loses. Other columns are not read.
+    Rows that repeat an id and a text are one document. Other columns are not read.
 
     Returns (id, n_lines, n_removed, text).
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("place", "line"), "id")
-    lines = lines.where(F.length("line") >= 2 * LEAST_WORDS - 1)
-    where = F.struct("id", "key", "place")
-    distinct = saved(lines.groupBy("line").agg(F.min(where).alias("first"), F.count("*").alias("n")), "distinct")
-    gone = repeated_lines(distinct).withColumn("gone", F.lit(True))
-    marked = distinct.join(gone, "line", "left").where("gone or n > 1").select("line", "first", F.coalesce("gone", F.lit(False)).alias("gone"))
-    long = F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+")) >= LEAST_WORDS
-    hit = lines.join(marked, "line").where(long & (F.col("gone") | (where != F.col("first"))))
-    removed = hit.groupBy("key").agg(F.array_distinct(F.collect_list("place")).alias("removed"))
-    parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda _, i: ~F.array_contains(F.col("removed"), i))
+    id_type = texts.schema["id"].dataType.simpleString()
+    lines = texts.select("id", "key", "text").mapInArrow(_long_lines, f"id {id_type}, key long, place int, line long, halves array<long>")
+    lines = saved(lines.withColumn("at", F.struct("id", "key", "place")).drop("id", "key", "place"), "lines")
+    distinct = lines.groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
+    distinct = saved(distinct, "distinct")
+    near = lines_near_earlier_ones(texts, distinct).withColumn("near", F.lit(True))
+    repeated = distinct.join(near, "line", "left").where("near or n > 1").select("line", "first", "near")
+    gone = lines.select("line", "at").join(repeated, "line").where(F.col("near") | (F.col("at") != F.col("first")))
+    removed = gone.groupBy("at.key").agg(F.collect_set("at.place").alias("removed"))
+    parts = F.split("text", "\n", -1)
+    kept = F.filter(parts, lambda _, i: ~F.array_contains("removed", i))
     return texts.join(removed, "key", "left").select(
         "id",
-        F.coalesce(F.size(parts), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
     )
 

@@ -39,7 +39,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(bits: int) -> np.ndarray:
+def powers(bits: int) -> np.ndarray:
+    """The first ``2 ** bits`` powers of the hash base."""
     out = np.full(1 << bits, _BASE, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -107,8 +108,8 @@ def word_hashes(column: pa.Array, fold_case: bool = False, endings: bool = False
             place = np.flatnonzero(first[solid])
             length = np.diff(np.append(place, len(letters)))
             within = np.arange(len(letters)) - np.repeat(place, length)
-            powers = _powers(max(12, int(length.max()).bit_length()))
-            hashes.append(np.add.reduceat(codes[letters] * powers[within], place))
+            power = powers(max(12, int(length.max()).bit_length()))
+            hashes.append(np.add.reduceat(codes[letters] * power[within], place))
             begins.append(begin + at)
             if endings:
                 last = place + length - 1
@@ -125,7 +126,7 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     n = len(words) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    factors = _powers(12)[1 : size + 1]
+    factors = powers(12)[1 : size + 1]
     out = words[:n] * factors[0]
     for i in range(1, size):
         out += words[i : i + n] * factors[i]
@@ -134,5 +135,5 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 def sequence_hash(words: np.ndarray) -> int:
     """One hash of a whole word sequence."""
-    powers = _powers(max(12, len(words).bit_length()))
-    return int(mix(np.array([np.sum(words * powers[: len(words)]) + np.uint64(len(words))], np.uint64))[0])
+    power = powers(max(12, len(words).bit_length()))
+    return int(mix(np.array([np.sum(words * power[: len(words)]) + np.uint64(len(words))], np.uint64))[0])
