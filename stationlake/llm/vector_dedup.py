@@ -207,7 +207,7 @@ def audit_recall(vectors: DataFrame, found: DataFrame, queries: Column, least: f
                 yield pd.DataFrame({"id": ids, "true_links": hit.sum(1)})
 
     true = vectors.select(id_col, vector_col, label_col).mapInPandas(compare, "id long, true_links long").groupBy("id").agg(F.sum("true_links").alias("true_links"))
-    row = true.join(found, "id").agg(F.sum(F.least("true_links", "n_links")), F.sum("true_links")).first()
+    row = true.join(found.select("id", "n_links"), "id").agg(F.sum(F.least("true_links", "n_links")), F.sum("true_links")).first()
     return 1.0 if not row[1] else row[0] / row[1]
 
 
