@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.validation import has_station
-from stationlake.operators.joins import bounded_broadcast_join
 from stationlake.operators.stats import station_max_summary
 
 
@@ -71,7 +70,7 @@ def answer_lookups(lookups: DataFrame, summary: DataFrame) -> DataFrame:
     answers = first.join(summary, first["station_id"] == summary["id"], "left").select(
         "station_id", "first_request", "max_temp"
     )
-    out = bounded_broadcast_join(lookups, answers, "station_id", "left")
+    out = lookups.join(answers, "station_id", "left")
     return out.select(
         "request_id",
         "station_id",
@@ -281,11 +280,9 @@ def stale_lookups(asof: DataFrame, lookups: DataFrame, served_summary: DataFrame
     A difference (null-safe, NaN equal to NaN) is an answer a cache without
     invalidation would have got wrong.
     """
-    served = bounded_broadcast_join(
-        lookups.where(has_station("station_id")).select("request_id", "station_id"),
-        served_summary.select(F.col("id").alias("station_id"), F.col("max_temp").alias("served_max")),
-        "station_id",
-        "left",
+    asked = lookups.where(has_station("station_id")).select("request_id", "station_id")
+    served = asked.join(
+        served_summary.select(F.col("id").alias("station_id"), F.col("max_temp").alias("served_max")), "station_id", "left"
     )
     both = asof.select("request_id", F.col("max_temp").alias("asof_max")).join(
         served.select("request_id", "station_id", "served_max"), "request_id"

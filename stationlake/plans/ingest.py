@@ -34,8 +34,6 @@ log = logging.getLogger(__name__)
 
 # Progress is reported every this many stored readings.
 PROGRESS_EVERY = 100
-# Bounds up to this size find their cut with a top-k; larger ones number the readings instead.
-TOPK_BOUND_LIMIT = 1_000_000
 
 
 @dataclass
@@ -85,26 +83,22 @@ class Quarantine:
         fresh.select(*REJECTED.fieldNames()).write.mode("append").parquet(self.path)
 
 
+def bound_cut(readings: DataFrame, max_records: int) -> int | None:
+    """The seq of the ``max_records``-th accepted reading in seq order; None if there are fewer."""
+    ranks = accepted_ranks(readings).where(F.col("stored") == F.lit(max_records))
+    return ranks.agg(F.max("seq").alias("cut")).collect()[0]["cut"]
+
+
 def bound_readings(readings: DataFrame, max_records: int | None) -> DataFrame:
     """Readings up to the ``max_records``-th accepted one in seq order.
 
     Accepted readings count once per seq; rejected readings before the cut
-    stay (they are quarantined, not stored), later ones are dropped. ``None``
-    or 0 means no bound. A small bound's cut is a top-k on distinct accepted
-    seqs (at most ``max_records`` rows per task); a large one numbers the
-    accepted readings in seq order and takes the ``max_records``-th.
+    stay (they are quarantined, not stored), later ones are dropped. With
+    fewer accepted readings than the bound, nothing is dropped. ``None``
+    or 0 means no bound.
     """
-    if not max_records:
-        return readings
-    if max_records <= TOPK_BOUND_LIMIT:
-        acc = readings.where(rejection_reason().isNull()).select("seq").distinct()
-        cut = acc.orderBy("seq").limit(max_records).agg(F.max("seq").alias("cut")).collect()[0]["cut"]
-    else:
-        ranks = accepted_ranks(readings).where(F.col("stored") <= F.lit(max_records))
-        cut = ranks.agg(F.max("seq").alias("cut")).collect()[0]["cut"]
-    if cut is None:
-        return readings
-    return readings.where(F.col("seq") <= F.lit(cut))
+    cut = bound_cut(readings, max_records) if max_records else None
+    return readings if cut is None else readings.where(F.col("seq") <= F.lit(cut))
 
 
 def ingest_readings(

@@ -22,7 +22,7 @@ from stationlake.plans.process import process_stations
 from stationlake.schemas import STATION_COLUMNS
 from stationlake.session import work_dir
 from stationlake.sources.store import StationStore
-from stationlake.sources.tables import read_lookups, read_messages, read_readings, read_stations, table_path
+from stationlake.sources.tables import read_changed, read_lookups, read_messages, read_readings, read_stations, table_path
 from stationlake.sources.topic import TopicSink
 
 # Station asked for by the single-station jobs when none is given.
@@ -153,7 +153,7 @@ def station_max(spark: SparkSession, folder: str, station_id: str | None = DEFAU
 
 def station_max_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station maxima, materialised once so repeated lookups need no rescan."""
-    return lookup_ops.StationMaxCache(read_stations(spark, folder)).summary()
+    return lookup_ops.StationMaxCache(read_changed(spark, folder, "stations")).summary()
 
 
 def stations_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def setup_stations_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
     """A batch of lookup requests answered from materialised maxima, with whether a repeat could be served."""
-    cache = lookup_ops.StationMaxCache(read_stations(spark, folder))
+    cache = lookup_ops.StationMaxCache(read_changed(spark, folder, "stations"))
     return lookup_ops.answer_lookups(read_lookups(spark, folder), cache.summary())
 
 
@@ -238,7 +238,7 @@ def merged_station_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def merged_station_max_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the maxima after an ingest, discarding the summary built before it."""
-    cache = lookup_ops.StationMaxCache(read_stations(spark, folder))
+    cache = lookup_ops.StationMaxCache(read_changed(spark, folder, "stations"))
     cache.summary()
     cache.refresh(_merged(spark, folder))
     return cache.summary()

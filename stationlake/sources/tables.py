@@ -52,6 +52,12 @@ def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), SCHEMAS[name])
 
 
+def read_changed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a station table after dropping what the session still holds of its earlier files."""
+    spark.catalog.refreshByPath(table_path(folder, name))
+    return read_named(spark, folder, name)
+
+
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "readings")
 

@@ -30,6 +30,7 @@ from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
 from stationlake.operators.messages import encode_distinct
 from stationlake.operators.readings import accepted_candidates, rejects_of_distinct
+from stationlake.plans.ingest import bound_cut
 from stationlake.schemas import REJECTED
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
@@ -100,7 +101,7 @@ class StreamIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of new readings (each seq appears once)."""
-        b = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        b = held = batch.persist(StorageLevel.MEMORY_AND_DISK)
         reached = False
         try:
             # Run the batch once: this commits the dedupe state, and every sink reads this copy.
@@ -110,12 +111,9 @@ class StreamIngest:
                 if allowance <= 0:
                     self.finished = True
                     return
-                accepted_seqs = b.where(rejection_reason().isNull()).select("seq")
-                cut = accepted_seqs.orderBy("seq").limit(allowance).agg(
-                    F.max("seq").alias("cut"), F.count("*").alias("n")
-                ).collect()[0]
-                if cut["n"] >= allowance:
-                    b = b.where(F.col("seq") <= F.lit(cut["cut"]))
+                cut = bound_cut(b, allowance)
+                if cut is not None:
+                    b = b.where(F.col("seq") <= F.lit(cut))
                     reached = True
             # The stream is deduplicated on seq upstream, so the batch needs no further dedupe.
             if self.sink is not None:
@@ -135,7 +133,7 @@ class StreamIngest:
             # Only now, with every write of the batch done, may the query be stopped.
             self.finished = reached
         finally:
-            b.unpersist()
+            held.unpersist()
 
 
 def start_stream_ingest(

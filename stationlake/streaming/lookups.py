@@ -19,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stationlake.functions.validation import has_station
-from stationlake.operators.joins import bounded_broadcast_join
 from stationlake.schemas import LOOKUP_ANSWERS
 
 _FIRSTS = StructType([StructField("station_id", StringType()), StructField("first_request", LongType())])
@@ -75,7 +74,7 @@ class LookupService:
             keyed = first.join(self.summary, first["station_id"] == self.summary["id"], "left").select(
                 "station_id", "first_request", "max_temp"
             )
-            out = bounded_broadcast_join(b, keyed, "station_id", "left").select(
+            out = b.join(keyed, "station_id", "left").select(
                 "request_id",
                 "station_id",
                 "max_temp",

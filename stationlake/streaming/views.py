@@ -6,10 +6,7 @@ the batch id (a replayed batch overwrites its own delta). Readers take, per
 station, the row of the newest delta, falling back to the base summary.
 Every ``compact_every`` batches the deltas are folded into a new base.
 
-When the touched stations are few (a proven bound), they are passed to the
-scan as an ``IN`` filter, which Parquet row-group statistics use to skip the
-rest of the table (snapshots are written grouped by station); otherwise a
-semi-join restricts the recomputation.
+A semi-join restricts the recomputation to the touched stations.
 """
 
 from __future__ import annotations
@@ -21,9 +18,6 @@ from pyspark.sql import functions as F
 
 from stationlake.sources.store import StationStore
 
-# Touched stations up to this many are pushed to the scan as a literal IN list.
-PUSHDOWN_ID_LIMIT = 10_000
-
 
 class LiveSummary:
     """A per-station summary of a stored table, refreshed per micro-batch."""
@@ -55,10 +49,6 @@ class LiveSummary:
         self.base, self.base_batch = target, batch_id
 
     def _restricted_state(self, ids: DataFrame) -> DataFrame:
-        few = ids.limit(PUSHDOWN_ID_LIMIT + 1).collect()
-        if len(few) <= PUSHDOWN_ID_LIMIT:
-            wanted = [r["id"] for r in few]
-            return self.store.read_where(F.col("id").isin(wanted))
         return self.store.read().join(ids, "id", "left_semi")
 
     def update(self, touched: DataFrame, batch_id: int) -> None:

@@ -123,12 +123,11 @@ def test_incomplete_and_empty_tables(spark):
     assert guard["is_empty"] and guard["complete_rows"] == 0
 
 
-def test_large_bound_numbering_gives_the_same_cut(spark, feed, monkeypatch):
-    import stationlake.plans.ingest as ingest_plan
-
-    small = {tuple(r) for r in bound_readings(feed, 3).collect()}
-    monkeypatch.setattr(ingest_plan, "TOPK_BOUND_LIMIT", 0)
-    assert {tuple(r) for r in ingest_plan.bound_readings(feed, 3).collect()} == small
+def test_bound_above_the_accepted_count_drops_nothing(spark, feed):
+    last = feed.agg({"seq": "max"}).first()[0]
+    late = feed.limit(1).selectExpr(f"{last} + 1L AS seq", "CAST(NULL AS STRING) AS station_id", "date", "degrees", "received_at")
+    longer = feed.unionByName(late)  # the feed now ends in a rejected reading
+    assert bound_readings(longer, 100).count() == longer.count()
 
 
 def test_ingest_without_compaction_reads_the_same_state(spark, feed, tmp_path):

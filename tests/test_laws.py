@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -231,14 +232,12 @@ def test_asof_exact_when_days_span_many_partitions(spark, sf_mid):
     assert got == duck_rows(duck(sf_mid), expected_sql.ASOF_STATION_MAX_SQL)
 
 
-@pytest.mark.parametrize("pushdown_limit", [10_000, 0])
-def test_live_summary_follows_the_store(spark, sf_small, tmp_path, monkeypatch, pushdown_limit):
+def test_live_summary_follows_the_store(spark, sf_small, tmp_path):
     from stationlake.operators.latest import latest_per_day
     from stationlake.sources.store import StationStore
     from stationlake.streaming import views
 
-    monkeypatch.setattr(views, "PUSHDOWN_ID_LIMIT", pushdown_limit)
-    store = StationStore(spark, str(tmp_path / "store"), namespace=f"live_{pushdown_limit}")
+    store = StationStore(spark, str(tmp_path / "store"), namespace="live")
     store.setup(location=table_path(sf_small, "stations"))
     live = views.LiveSummary(spark, store, str(tmp_path / "summary"), stats.station_max_summary, compact_every=2)
     cand = readings.accepted_candidates(read_readings(spark, sf_small))
@@ -272,3 +271,12 @@ def test_lookup_service_matches_batch_answers_across_compactions(spark, sf_mid,
 
     assert spark_rows(service.answers()) == spark_rows(answer_lookups(lookups, summary))
     assert service.base_batch == 3
+
+
+def test_maxima_follow_a_rewritten_table(spark, tmp_path):
+    from stationlake.schemas import STATIONS
+
+    for value in (30.0, 10.0):
+        rows = spark.createDataFrame([("S1", dt.date(2025, 1, 1), value, 5.0, 1)], STATIONS)
+        rows.write.mode("overwrite").parquet(str(tmp_path / "stations.parquet"))
+        assert jobs.station_max_summary(spark, str(tmp_path)).first()["max_temp"] == value
