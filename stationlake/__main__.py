@@ -5,6 +5,10 @@
 
 or, where the package is installed, ``python -m stationlake <job> --tables ...``.
 
+``--store`` names a folder that keeps the stored table between runs: ingest
+into it, then process it, today or later. ``--max-records`` bounds an ingest
+and ``--station-id`` picks the station of a single-station job.
+
 ``--output`` writes the result as Parquet (replacing what is there);
 without it the first rows are printed. Jobs write their own intermediate
 tables under the session's ``spark.checkpoint.dir``.
@@ -40,11 +44,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder holding readings, stations, messages, lookups")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
+    parser.add_argument("--store", help="folder of a stored table that outlasts this run")
+    parser.add_argument("--max-records", type=int, help="stop the ingest after this many accepted readings")
+    parser.add_argument("--station-id", help="station to look up")
     args = parser.parse_args(argv)
+    given = {k: getattr(args, k) for k in ("store", "max_records", "station_id") if getattr(args, k) is not None}
+    unknown = set(given) - set(inspect.signature(catalog[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
 
     spark = SparkSession.builder.appName(f"stationlake-{args.job}").getOrCreate()
     apply_job_conf(spark)
-    result = catalog[args.job](spark, args.tables)
+    result = catalog[args.job](spark, args.tables, **given)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -44,10 +44,14 @@ def parse_value(value: Column | str = "value") -> Column:
     """The value parsed once into a map of variants; null unless it is a JSON object.
 
     The map keeps each field's presence and JSON type, and the bare token
-    NaN parses as a number.
+    NaN parses as a number. The parser ignores text after a complete value,
+    so the value is read as the first of two array elements: anything after
+    the object then breaks the array or changes its length.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), "map<string,variant>")
+    pair = F.concat(F.lit("["), v.cast("string"), F.lit(",{}]"))
+    parsed = F.from_json(pair, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
 
 
 def decode_columns(value: Column | str = "value", parsed: Column | str = "_parsed") -> dict[str, Column]:

@@ -25,10 +25,10 @@ _OLDEST_SQL = "CAST(-9223372036854775809 AS DECIMAL(20,0))"
 
 
 def arrival_rank(seq: Column | str = "seq", incoming: bool = True) -> Column:
-    """Total order of rows competing for one key: by seq, null oldest, incoming wins ties."""
+    """Total order of rows competing for one key: by seq, null oldest; on equal seq the stored row stays."""
     s = F.col(seq) if isinstance(seq, str) else seq
     key = F.coalesce(s.cast("decimal(20,0)"), F.expr(_OLDEST_SQL))
-    return key * F.lit(2) + F.lit(1 if incoming else 0)
+    return key * F.lit(2) + F.lit(0 if incoming else 1)
 
 
 def latest_per_day(candidates: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
@@ -61,6 +61,24 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def daily_extremes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per ``(id, date)`` with an incoming row: highest and lowest incoming tmax, and the one kept after the merge.
+
+    On equal seq the stored row stays. NaN ranks above every number. One aggregation finds all three.
+    """
+    new = F.col("_new")
+    both = incoming.select("id", "date", "tmax", F.lit(True).alias("_new"), arrival_rank("seq").alias("_rank")).unionByName(
+        stored.select("id", "date", "tmax", F.lit(False).alias("_new"), arrival_rank("seq", incoming=False).alias("_rank"))
+    )
+    found = both.groupBy("id", "date").agg(
+        F.max(F.when(new, F.col("tmax"))).alias("highest"),
+        F.min(F.when(new, F.col("tmax"))).alias("lowest"),
+        F.max_by("tmax", "_rank").alias("kept_tmax"),
+        F.bool_or("_new").alias("_any"),
+    )
+    return found.where("_any").drop("_any")
+
+
 def station_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Change feed of an upsert: keys won by an incoming row, as insert or update.
 

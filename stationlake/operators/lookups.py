@@ -290,3 +290,26 @@ def stale_lookups(asof: DataFrame, lookups: DataFrame, served_summary: DataFrame
     return both.where(~F.col("served_max").eqNullSafe(F.col("asof_max"))).select(
         "request_id", "station_id", "served_max", "asof_max"
     )
+
+
+def outlier_days(stations: DataFrame, reach: float = 3.0) -> DataFrame:
+    """Stored days whose tmax lies more than ``reach`` interquartile ranges outside its station's quartiles.
+
+    A station's quartiles are the values at ranks ceil(n/4) and ceil(3n/4) of
+    its n finite values, found exactly from running counts over partitions, so
+    a station with very many days spans many tasks. Infinite values are listed
+    where a station has finite ones; null and NaN never are.
+    """
+    finite = stations.where("tmax IS NOT NULL AND NOT isnan(tmax) AND abs(tmax) < double('Infinity')")
+    counts = finite.groupBy("id", "tmax").agg(F.count("*").alias("days"))
+    ranked = _prefix_sum_by_key(counts, ["id"], ["tmax"], "days").withColumn("upto", F.col("_before") + F.col("days"))
+    sizes = counts.groupBy("id").agg(F.sum("days").alias("n"))
+    reached = ranked.join(sizes, "id")
+    quartiles = reached.groupBy("id").agg(
+        F.min(F.when(F.col("upto") * 4 >= F.col("n"), F.col("tmax"))).alias("q1"),
+        F.min(F.when(F.col("upto") * 4 >= F.col("n") * 3, F.col("tmax"))).alias("q3"),
+    )
+    span = (F.col("q3") - F.col("q1")) * F.lit(reach)
+    outside = (F.col("tmax") < F.col("q1") - span) | (F.col("tmax") > F.col("q3") + span)
+    days = stations.where("NOT isnan(tmax)").join(quartiles, "id")
+    return days.where(outside).select("id", "date", "tmax", "q1", "q3")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stationlake.functions.messages import decode_columns, message_key, message_value, parse_value
-from stationlake.functions.validation import DEGREE_OFFSET, has_station, parse_day
+from stationlake.functions.validation import DEGREE_OFFSET, is_accepted, parse_day, rejection_reason
 from stationlake.operators.readings import distinct_readings
 from stationlake.schemas import STATION_COLUMNS
 
@@ -63,8 +63,14 @@ def decoded_with_order(messages: DataFrame) -> DataFrame:
 
 
 def quarantined_messages(decoded: DataFrame) -> DataFrame:
-    """Messages that do not decode, with their position in the topic."""
-    return decoded.where(F.col("status") != F.lit("ok")).select("partition", "offset", "key_text", "status")
+    """Messages that yield no storable reading, with their position in the topic and the reason.
+
+    ``status`` says why a message does not decode, or why its reading is rejected.
+    """
+    problem = F.when(F.col("status") != F.lit("ok"), F.col("status")).otherwise(rejection_reason())
+    return decoded.withColumn("status", problem).where("status IS NOT NULL").select(
+        "partition", "offset", "key_text", "status"
+    )
 
 
 def key_mismatch_messages(messages: DataFrame) -> DataFrame:
@@ -116,13 +122,7 @@ def topic_candidates(messages: DataFrame, offset: float = DEGREE_OFFSET) -> Data
     so the reductions below stay hash aggregates.
     """
     dec = decoded_with_order(messages)
-    ok = (
-        (F.col("status") == F.lit("ok"))
-        & has_station("station_id")
-        & parse_day("date").isNotNull()
-        & F.col("degrees").isNotNull()
-    )
-    return dec.where(ok).select(
+    return dec.where((F.col("status") == F.lit("ok")) & is_accepted()).select(
         F.col("station_id").alias("id"),
         parse_day("date").alias("date"),
         F.col("degrees").alias("tmax"),

@@ -226,3 +226,20 @@ def rejections_by_station(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == F.lit("no_degrees")).alias("no_degrees"),
         F.count("*").alias("rejected"),
     )
+
+
+def ingest_lag(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per station: accepted readings and the spread of their lag, in whole seconds.
+
+    The lag runs from 00:00 UTC of a reading's date to its arrival, and is
+    negative for readings dated ahead. Median and 95th percentile come from
+    mergeable sketches, off by at most one in ``accuracy`` of the ranks.
+    """
+    lag = F.unix_seconds("received_at") - F.unix_date("date").cast("bigint") * 86_400
+    return accepted_readings(readings).withColumn("lag", lag).groupBy("id").agg(
+        F.count("*").alias("readings"),
+        F.min("lag").alias("min_seconds"),
+        F.percentile_approx("lag", 0.5, accuracy).alias("median_seconds"),
+        F.percentile_approx("lag", 0.95, accuracy).alias("p95_seconds"),
+        F.max("lag").alias("max_seconds"),
+    )

@@ -3,7 +3,9 @@
 Each job takes a session and a folder holding ``readings``, ``messages``,
 ``stations`` and ``lookups`` as ``<name>.parquet`` and returns a DataFrame.
 Jobs that write (stored-table versions, topic logs, quarantines, models) do
-so in a fresh folder under the session's checkpoint root.
+so in a fresh folder under the session's checkpoint root. Given ``store``, a
+folder that lasts, ingest jobs extend the table kept there (at first a copy of
+the folder's ``stations`` by reference) and reading jobs use it.
 """
 
 from __future__ import annotations
@@ -31,13 +33,20 @@ DEFAULT_STATION = "S00000001"
 DEFAULT_BOUND = 1000
 
 
-def _store(spark: SparkSession, folder: str, name: str) -> tuple[StationStore, str]:
-    """A new store over the folder's stations table (adopted in place), in its own work folder."""
-    root = work_dir(spark, name)
-    ns = "weather_" + root.rsplit("-", 1)[-1]
-    store = StationStore(spark, root, namespace=ns)
-    store.setup(location=table_path(folder, "stations"))
-    return store, root
+def _store(spark: SparkSession, folder: str, name: str, store: str | None = None) -> tuple[StationStore, str]:
+    """The table kept at ``store``, or one of its own for this run; new tables adopt the folder's stations."""
+    if store is not None:
+        table = StationStore(spark, store)
+    else:
+        root = work_dir(spark, name)
+        table = StationStore(spark, root, namespace="weather_" + root.rsplit("-", 1)[-1])
+    table.setup(location=table_path(folder, "stations"))
+    return table, table.root
+
+
+def _stations(spark: SparkSession, folder: str, store: str | None) -> DataFrame:
+    """The stored rows: of the table kept at ``store``, else the folder's stations."""
+    return read_stations(spark, folder) if store is None else StationStore(spark, store).read()
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +110,22 @@ def redelivered_readings(spark: SparkSession, folder: str) -> DataFrame:
     return reading_ops.redelivered_readings(read_readings(spark, folder))
 
 
+def station_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day the highest and lowest reading, next to the value the stored table keeps."""
+    accepted = reading_ops.accepted_candidates(read_readings(spark, folder))
+    return latest_ops.daily_extremes(read_stations(spark, folder), accepted)
+
+
+def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, how many seconds after the start of their day its readings arrive."""
+    return reading_ops.ingest_lag(read_readings(spark, folder))
+
+
+def outlier_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored days after an ingest that lie far outside their station's usual range, such as sentinel values."""
+    return lookup_ops.outlier_days(_merged(spark, folder))
+
+
 def approx_distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate count of distinct accepted station texts, cheap enough for every batch."""
     return reading_ops.approx_distinct_stations(read_readings(spark, folder))
@@ -121,9 +146,9 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
 # ---- stored table ---------------------------------------------------------
 
 
-def station_stats(spark: SparkSession, folder: str) -> DataFrame:
+def station_stats(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per station: stored days, mean and maximum daily value, ordered by days then id."""
-    return stats_ops.station_stats(read_stations(spark, folder))
+    return stats_ops.station_stats(_stations(spark, folder, store))
 
 
 def station_stats_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,9 +156,9 @@ def station_stats_sql(spark: SparkSession, folder: str) -> DataFrame:
     return stats_ops.station_stats_sql(spark, read_stations(spark, folder))
 
 
-def top_stations(spark: SparkSession, folder: str) -> DataFrame:
+def top_stations(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The ten stations with the most stored days, ranked, with their statistics."""
-    return stats_ops.top_stations(read_stations(spark, folder))
+    return stats_ops.top_stations(_stations(spark, folder, store))
 
 
 def stations_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,14 +166,18 @@ def stations_preview(spark: SparkSession, folder: str) -> DataFrame:
     return stats_ops.stations_preview(read_stations(spark, folder))
 
 
-def station_series(spark: SparkSession, folder: str, station_id: str | None = DEFAULT_STATION) -> DataFrame:
+def station_series(
+    spark: SparkSession, folder: str, station_id: str | None = DEFAULT_STATION, store: str | None = None
+) -> DataFrame:
     """One station's stored daily series, oldest day first."""
-    return stats_ops.station_series(read_stations(spark, folder), station_id)
+    return stats_ops.station_series(_stations(spark, folder, store), station_id)
 
 
-def station_max(spark: SparkSession, folder: str, station_id: str | None = DEFAULT_STATION) -> DataFrame:
+def station_max(
+    spark: SparkSession, folder: str, station_id: str | None = DEFAULT_STATION, store: str | None = None
+) -> DataFrame:
     """Exactly one row: a station's stored maximum, null when it is unknown."""
-    return stats_ops.station_max(read_stations(spark, folder), station_id)
+    return stats_ops.station_max(_stations(spark, folder, store), station_id)
 
 
 def station_max_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,9 +185,9 @@ def station_max_summary(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_ops.StationMaxCache(read_changed(spark, folder, "stations")).summary()
 
 
-def stations_row_count(spark: SparkSession, folder: str) -> DataFrame:
+def stations_row_count(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Size and emptiness guard: all rows and the rows usable for training."""
-    return stats_ops.stations_row_count(read_stations(spark, folder))
+    return stats_ops.stations_row_count(_stations(spark, folder, store))
 
 
 def approx_tmax_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,21 +211,31 @@ def station_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
 # ---- ingest ---------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, folder: str, name: str, max_records: int | None = None, times: int = 1):
-    store, root = _store(spark, folder, name)
+def _ingest(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_records: int | None = None,
+    times: int = 1,
+    store: str | None = None,
+):
+    table, root = _store(spark, folder, name, store)
     sink = TopicSink(path=f"{root}/topic")
     quarantine = Quarantine(spark, f"{root}/quarantine")
     readings = read_readings(spark, folder)
     result = None
     for _ in range(times):
-        result = ingest_readings(readings, store, sink, quarantine, max_records=max_records)
-    return store, result
+        result = ingest_readings(readings, table, sink, quarantine, max_records=max_records)
+        result.progress().write.mode("append").parquet(f"{root}/progress")
+    return table, result
 
 
-def ingest_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_readings_job(
+    spark: SparkSession, folder: str, max_records: int | None = None, store: str | None = None
+) -> DataFrame:
     """Batch ingest into a new version of the stored table; returns the stored table."""
-    store, _ = _ingest(spark, folder, "ingest")
-    return store.snapshot()
+    table, _ = _ingest(spark, folder, "ingest", max_records, store=store)
+    return table.snapshot()
 
 
 def ingest_bounded(spark: SparkSession, folder: str, max_records: int | None = DEFAULT_BOUND) -> DataFrame:
@@ -263,8 +302,11 @@ def ingest_and_process(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic message parsed into a reading, or the reason it cannot be."""
-    return message_ops.decode_messages(read_messages(spark, folder))
+    """Each topic message parsed into a reading, or the reason it cannot be; the latter are quarantined too."""
+    decoded = message_ops.decode_messages(read_messages(spark, folder))
+    bad = decoded.where("status <> 'ok'").select("partition", "offset", "key_text", "status")
+    bad.write.parquet(f"{work_dir(spark, 'decode')}/quarantine")
+    return decoded
 
 
 def key_mismatch_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,10 +363,10 @@ def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return ml.baseline_rmse(read_stations(spark, folder))
 
 
-def process_stations_job(spark: SparkSession, folder: str) -> DataFrame:
+def process_stations_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The processing run: statistics returned; metrics table and depth-10 tree saved."""
-    root = work_dir(spark, "process")
-    return process_stations(spark, read_stations(spark, folder), f"{root}/models/dt_model_10", f"{root}/metrics").stats
+    root = store.rstrip("/") if store else work_dir(spark, "process")
+    return process_stations(spark, _stations(spark, folder, store), f"{root}/models/dt_model_10", f"{root}/metrics").stats
 
 
 def depth_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,35 +1,45 @@
-"""The stored station-day table: a catalog table over versioned snapshots.
+"""The stored station-day table: versioned snapshots and pending batches under one folder.
 
 Layout under ``root``::
 
-    snapshots/<version>/          one compact snapshot, rows grouped by id, dates ascending
-    pending/<snapshot digest>/    batches ingested since that snapshot, one folder per batch
+    versions/             one row per version: where its snapshot lies and which batches it holds
+    snapshots/<version>/  a compact snapshot, rows grouped by id, dates ascending
+    pending/batch=<name>/ ingested batches, one folder per batch
 
 An existing table can be adopted in place as the first snapshot; nothing is
 ever written beside it.
 
-The catalog table ``<namespace>.<table>`` points at the current snapshot.
-The stored state is the snapshot merged with its pending batches, the latest
+The newest row of ``versions`` names the current snapshot, so any later
+application that opens the same folder sees the same table. The stored state
+is the snapshot merged with the batches it does not hold yet, the latest
 arrival winning per ``(id, date)``. Ingest appends a batch (replaying a batch
-id overwrites only that batch, so replays are harmless); compaction writes
-the merged state to a new version and then moves the table to it, so readers
-see the old table or the new one, never a mix, and no version being read is
-overwritten.
+overwrites only that batch, so replays are harmless). Compaction writes the
+merged state as a new version and names the batches it read; a batch that
+lands meanwhile stays pending. Folders of batches that a version holds are
+not read again and can be removed by the owner.
+
+The catalog table ``<namespace>.<table>`` follows the current snapshot, for SQL.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from stationlake.operators.latest import merge_latest
 from stationlake.schemas import STATION_COLUMNS, STATIONS
 
 PENDING = StructType([*STATIONS.fields, StructField("batch", StringType())])
+VERSIONS = StructType(
+    [
+        StructField("number", LongType()),
+        StructField("location", StringType()),
+        StructField("batches", ArrayType(StringType())),
+    ]
+)
 _DDL = "id STRING, date DATE, tmax DOUBLE, tmin DOUBLE, seq BIGINT"
 
 
@@ -57,54 +67,78 @@ class StationStore:
     def name(self) -> str:
         return f"{self.namespace}.{self.table}"
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+    @property
+    def _versions_path(self) -> str:
+        return f"{self.root}/versions"
+
+    @property
+    def _pending_path(self) -> str:
+        return f"{self.root}/pending"
+
+    def _current(self) -> Row | None:
+        """The newest version, or None before the first."""
+        versions = self.spark.read.schema(VERSIONS).parquet(self._versions_path)
+        newest = F.max_by(F.struct(*VERSIONS.fieldNames()), F.struct("number", "location"))
+        return versions.agg(newest.alias("newest")).first()["newest"]
+
+    def _publish(self, location: str, number: int, batches: list[str]) -> None:
+        """Make the snapshot at ``location``, holding ``batches``, the current version."""
+        row = self.spark.createDataFrame([(number, location, batches)], VERSIONS)
+        row.coalesce(1).write.mode("append").parquet(self._versions_path)
+
+    def _register(self) -> None:
+        """Point the catalog table at the current snapshot."""
+        location = self.location()
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/catalog'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_DDL}) USING parquet LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.name)
 
     def setup(self, initial: DataFrame | None = None, location: str | None = None) -> DataFrame:
         """Create the namespace and the table if absent; never touches existing rows.
 
         A new table adopts the Parquet data at ``location`` in place (an
         existing stations table, read but never written), or starts from a
-        grouped copy of ``initial``, or empty. Safe to repeat.
+        grouped copy of ``initial``, or empty. Safe to repeat, also from
+        another application.
         """
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        if not self.exists():
+        self.spark.createDataFrame([], VERSIONS).write.mode("ignore").parquet(self._versions_path)
+        self.spark.createDataFrame([], PENDING).write.mode("ignore").partitionBy("batch").parquet(self._pending_path)
+        if self._current() is None:
             if location is None:
                 location = self._new_version()
-                seed = initial if initial is not None else self.spark.createDataFrame([], STATIONS)
-                write_grouped(seed, location)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_DDL}) USING parquet LOCATION '{location}'")
-            self._empty_pending(self.location())
+                write_grouped(initial if initial is not None else self.spark.createDataFrame([], STATIONS), location)
+            self._publish(location, 0, [])
+        self._register()
         return self.snapshot()
 
     def _new_version(self) -> str:
         return f"{self.root}/snapshots/{uuid.uuid4().hex}"
 
-    def _pending_path(self, location: str) -> str:
-        digest = hashlib.sha1(location.encode("utf-8")).hexdigest()[:16]
-        return f"{self.root}/pending/{digest}"
+    def location(self) -> str:
+        return self._current()["location"]
 
-    def _empty_pending(self, location: str) -> None:
-        path = self._pending_path(location)
-        self.spark.createDataFrame([], PENDING).write.mode("ignore").partitionBy("batch").parquet(path)
+    def _snapshot_of(self, version: Row) -> DataFrame:
+        return self.spark.read.schema(STATIONS).parquet(version["location"]).select(*STATION_COLUMNS)
 
-    def location(self) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where(F.col("col_name") == "Location").collect()
-        return rows[0]["data_type"]
+    def _batches(self) -> DataFrame:
+        return self.spark.read.schema(PENDING).parquet(self._pending_path)
 
     def snapshot(self) -> DataFrame:
         """The current compact snapshot, without pending batches."""
-        return self.spark.table(self.name).select(*STATION_COLUMNS)
+        return self._snapshot_of(self._current())
 
-    def pending(self, location: str | None = None) -> DataFrame:
-        loc = location or self.location()
-        return self.spark.read.schema(PENDING).parquet(self._pending_path(loc)).select(*STATION_COLUMNS)
+    def pending(self) -> DataFrame:
+        """Rows of the batches that the current snapshot does not hold."""
+        return self._pending_of(self._current())
+
+    def _pending_of(self, version: Row) -> DataFrame:
+        return self._batches().where(~F.col("batch").isin(version["batches"])).select(*STATION_COLUMNS)
 
     def read(self) -> DataFrame:
         """The stored state: snapshot merged with pending batches, one row per (id, date)."""
-        loc = self.location()
-        snap = self.spark.read.schema(STATIONS).parquet(loc)
-        return merge_latest(snap, self.pending(loc))
+        version = self._current()
+        return merge_latest(self._snapshot_of(version), self._pending_of(version))
 
     def read_where(self, condition) -> DataFrame:
         """The stored state restricted by ``condition`` on the key columns.
@@ -112,52 +146,52 @@ class StationStore:
         The condition is applied to both the snapshot and the pending batches
         before the merge, so it reaches the Parquet scans.
         """
-        loc = self.location()
-        snap = self.spark.read.schema(STATIONS).parquet(loc).where(condition)
-        return merge_latest(snap, self.pending(loc).where(condition))
+        version = self._current()
+        return merge_latest(self._snapshot_of(version).where(condition), self._pending_of(version).where(condition))
 
     def append_batch(self, rows: DataFrame, batch_id: str | int) -> None:
         """Add a batch of incoming rows ``(id, date, tmax, tmin, seq)``.
 
-        Writing the same batch id again replaces that batch only.
+        Writing the same batch id again replaces that batch only, so every
+        writer needs names of its own. A batch that is already compacted may
+        be replayed but not given other rows.
         """
-        loc = self.location()
-        out = rows.select(*STATION_COLUMNS).withColumn("batch", F.lit(str(batch_id)))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(self._pending_path(loc))
-        )
+        self.append_batches(rows.withColumn("batch", F.lit(str(batch_id))))
 
     def append_batches(self, rows: DataFrame, batch_col: str = "batch") -> None:
         """Add several batches at once; ``batch_col`` names each row's batch."""
-        loc = self.location()
         out = rows.select(*STATION_COLUMNS, F.col(batch_col).cast("string").alias("batch"))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
-            .parquet(self._pending_path(loc))
+            .parquet(self._pending_path)
         )
 
     def compact(self) -> DataFrame:
-        """Fold pending batches into a new snapshot version and switch the table to it."""
-        return self.replace_with(self.read())
+        """Fold the pending batches into a new snapshot version.
+
+        The list of batches comes from the same file listing as the rows
+        merged, so a batch that arrives meanwhile is left for the next run.
+        """
+        version, batches = self._current(), self._batches()
+        held = [r["batch"] for r in batches.select("batch").distinct().collect()]
+        fresh = batches.where(~F.col("batch").isin(version["batches"])).select(*STATION_COLUMNS)
+        return self._replace(version, merge_latest(self._snapshot_of(version), fresh), held)
 
     def upsert(self, incoming: DataFrame) -> DataFrame:
-        """Merge incoming rows into the stored state and publish the result as a new version."""
-        loc = self.location()
-        snap = self.spark.read.schema(STATIONS).parquet(loc)
-        newer = self.pending(loc).unionByName(incoming.select(*STATION_COLUMNS))
-        return self.replace_with(merge_latest(snap, newer))
+        """Keep incoming rows as a batch, then compact; a run that fails in between loses nothing."""
+        self.append_batch(incoming, uuid.uuid4().hex)
+        return self.compact()
 
     def replace_with(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the new snapshot; pending batches stay pending."""
+        version = self._current()
+        return self._replace(version, rows, version["batches"])
+
+    def _replace(self, version: Row, rows: DataFrame, batches: list[str]) -> DataFrame:
         location = self._new_version()
         write_grouped(rows, location)
-        self._empty_pending(location)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(self.name)
-        # Readers key the pending folder by the catalog's qualified form of the location.
-        self._empty_pending(self.location())
+        self._publish(location, version["number"] + 1, batches)
+        self._register()
         return self.snapshot()

@@ -1,7 +1,7 @@
 """Batch and streaming readers of the station tables, with fixed schemas.
 
-Schemas are declared, never inferred, so a reader costs no extra pass and a
-changed file fails loudly. The format and options are parameters; Parquet is
+Schemas are declared, never inferred, so a reader costs no extra pass. A
+column of another type fails the read; an absent one reads as null. The format and options are parameters; Parquet is
 the default, and any Spark source with the same columns can be read.
 """
 

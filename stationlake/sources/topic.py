@@ -4,7 +4,8 @@ With ``fmt="kafka"`` messages go to a Kafka topic with acknowledgement from
 all replicas and up to ten retries 500 ms apart; this needs the Kafka
 connector on the classpath and cannot run without a broker. The default sink
 is a Parquet log with the same record shape, partitioned like a topic: all
-messages with one key land in one partition, in ``seq`` order.
+messages with one key land in one partition, in ``seq`` order. A partition
+may span several files, whose names follow the same order.
 """
 
 from __future__ import annotations
@@ -53,12 +54,14 @@ class TopicSink:
     def publish(self, messages: DataFrame) -> None:
         """Publish ``(seq, key, value)`` rows; a failed write fails the job."""
         if self.fmt == "kafka":
-            writer = messages.select("key", "value").write.format("kafka").option("topic", self.topic)
+            # One task sends all messages of a topic partition, so they arrive in seq order.
+            records = self._records(messages).repartition(self.partitions, "partition").sortWithinPartitions("partition", "seq")
+            writer = records.select("key", "value", "partition").write.format("kafka").option("topic", self.topic)
             writer.options(**KAFKA_PRODUCER_OPTIONS).options(**self.options).save()
             return
         if self.path is None:
             raise ValueError("a Parquet topic log needs a path")
-        records = self._records(messages).sortWithinPartitions("partition", "seq")
+        records = self._records(messages).repartitionByRange("partition", "seq").sortWithinPartitions("partition", "seq")
         records.write.mode("append").format(self.fmt).options(**self.options).partitionBy("partition").save(self.path)
 
     def read_back(self, spark: SparkSession) -> DataFrame:

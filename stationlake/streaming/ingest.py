@@ -45,6 +45,7 @@ BATCH_COUNTS = StructType(
         StructField("last_seq", LongType()),
     ]
 )
+_BATCH = StructField("batch", LongType())
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -59,7 +60,11 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 @dataclass
 class StreamIngest:
-    """The per-batch work of the streaming ingest, and its bookkeeping tables."""
+    """The per-batch work of the streaming ingest, and its bookkeeping tables.
+
+    ``root`` belongs to one stream. Several streams may share ``store``: each
+    names its batches by its query's id, which the checkpoint keeps.
+    """
 
     spark: SparkSession
     store: StationStore
@@ -77,26 +82,20 @@ class StreamIngest:
     def counts_path(self) -> str:
         return f"{self.root}/counts"
 
+    def __post_init__(self) -> None:
+        for schema, path in ((BATCH_COUNTS, self.counts_path), (REJECTED, self.quarantine_path)):
+            empty = self.spark.createDataFrame([], StructType([*schema.fields, _BATCH]))
+            empty.write.mode("ignore").partitionBy("batch").parquet(path)
+
     def counts(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(StructType([*BATCH_COUNTS.fields, StructField("batch", LongType())])).parquet(
-                self.counts_path
-            )
-        except Exception:
-            return self.spark.createDataFrame([], BATCH_COUNTS)
+        return self.spark.read.schema(StructType([*BATCH_COUNTS.fields, _BATCH])).parquet(self.counts_path)
 
     def quarantine(self) -> DataFrame:
-        schema = StructType([*REJECTED.fields, StructField("batch", LongType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.quarantine_path).select(*REJECTED.fieldNames())
-        except Exception:
-            return self.spark.createDataFrame([], REJECTED)
+        rejected = self.spark.read.schema(StructType([*REJECTED.fields, _BATCH])).parquet(self.quarantine_path)
+        return rejected.select(*REJECTED.fieldNames())
 
     def _stored_before(self, batch_id: int) -> int:
-        c = self.counts()
-        if "batch" in c.columns:
-            c = c.where(F.col("batch") < batch_id)
-        row = c.agg(F.sum("accepted").alias("n")).collect()[0]
+        row = self.counts().where(F.col("batch") < batch_id).agg(F.sum("accepted").alias("n")).collect()[0]
         return int(row["n"] or 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -120,7 +119,8 @@ class StreamIngest:
                 self.sink.publish(encode_distinct(b))
             _overwrite_batch(rejects_of_distinct(b), self.quarantine_path, batch_id)
             stored = latest_per_day(accepted_candidates(b))
-            self.store.append_batch(stored, batch_id)
+            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.store.append_batch(stored, f"{stream}-{batch_id}")
             for summary in self.summaries:
                 summary.update(stored.select("id"), batch_id)
             counts = b.agg(

@@ -23,6 +23,7 @@ from stationlake.schemas import LOOKUP_ANSWERS
 
 _FIRSTS = StructType([StructField("station_id", StringType()), StructField("first_request", LongType())])
 _DELTAS = StructType([*_FIRSTS.fields, StructField("batch", LongType())])
+_ANSWERS = StructType([*LOOKUP_ANSWERS.fields, StructField("batch", LongType())])
 
 
 class LookupService:
@@ -35,6 +36,8 @@ class LookupService:
         self.compact_every = compact_every
         self.base: str | None = None
         self.base_batch = -1
+        spark.createDataFrame([], _DELTAS).write.mode("ignore").partitionBy("batch").parquet(self.deltas_path)
+        spark.createDataFrame([], _ANSWERS).write.mode("ignore").partitionBy("batch").parquet(self.answers_path)
 
     @property
     def answers_path(self) -> str:
@@ -46,22 +49,11 @@ class LookupService:
 
     def _earlier_firsts(self, below: int) -> DataFrame:
         """First request per station over the base and the deltas of batches before ``below``."""
-        parts = []
+        deltas = self.spark.read.schema(_DELTAS).parquet(self.deltas_path)
+        firsts = deltas.where((F.col("batch") > F.lit(self.base_batch)) & (F.col("batch") < F.lit(below))).drop("batch")
         if self.base is not None:
-            parts.append(self.spark.read.schema(_FIRSTS).parquet(self.base))
-        try:
-            deltas = self.spark.read.schema(_DELTAS).parquet(self.deltas_path)
-            parts.append(
-                deltas.where((F.col("batch") > F.lit(self.base_batch)) & (F.col("batch") < F.lit(below))).select(
-                    "station_id", "first_request"
-                )
-            )
-        except Exception:
-            pass
-        if not parts:
-            return self.spark.createDataFrame([], _FIRSTS)
-        both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return both.groupBy("station_id").agg(F.min("first_request").alias("first_request"))
+            firsts = firsts.unionByName(self.spark.read.schema(_FIRSTS).parquet(self.base))
+        return firsts.groupBy("station_id").agg(F.min("first_request").alias("first_request"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -98,8 +90,7 @@ class LookupService:
             b.unpersist()
 
     def answers(self) -> DataFrame:
-        schema = StructType([*LOOKUP_ANSWERS.fields, StructField("batch", LongType())])
-        return self.spark.read.schema(schema).parquet(self.answers_path).select(*LOOKUP_ANSWERS.fieldNames())
+        return self.spark.read.schema(_ANSWERS).parquet(self.answers_path).select(*LOOKUP_ANSWERS.fieldNames())
 
 
 def start_lookup_service(

@@ -5,8 +5,8 @@ quarantined with their partition and offset, and the batch's accepted
 readings, reduced to the latest message per ``(id, date)`` in topic order,
 are written as a delta named by the batch id (replays overwrite it). Topic
 order is global, so the stored table is simply the stored rows merged with
-all deltas, every message being newer than every stored row; no batch
-rewrites earlier state.
+all deltas, every message being newer than every stored row; ``store_into``
+writes that as a new version of the table and can run as often as wanted.
 """
 
 from __future__ import annotations
@@ -22,12 +22,16 @@ from stationlake.operators.messages import (
     quarantined_messages,
     topic_candidates,
 )
+from stationlake.sources.store import StationStore
+
+_DELTAS = "id string, date date, tmax double, tmin double, _pos decimal(38,0), _ts bigint, batch bigint"
 
 
 class TopicIngest:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        spark.createDataFrame([], _DELTAS).write.mode("ignore").partitionBy("batch").parquet(self.deltas_path)
 
     @property
     def deltas_path(self) -> str:
@@ -55,12 +59,13 @@ class TopicIngest:
 
     def stored(self, stations: DataFrame) -> DataFrame:
         """The stored rows merged with every batch's latest messages."""
-        try:
-            deltas = self.spark.read.parquet(self.deltas_path).drop("batch")
-        except Exception:
-            return stations.select("id", "date", "tmax", "tmin", "seq")
+        deltas = self.spark.read.schema(_DELTAS).parquet(self.deltas_path).drop("batch")
         return merge_topic_candidates(stations, deltas)
 
+    def store_into(self, store: StationStore) -> DataFrame:
+        """Write the stored table merged with all messages so far, and return it."""
+        return store.replace_with(self.stored(store.snapshot()))
+
 
 def start_topic_ingest(messages_stream: DataFrame, ingest: TopicIngest, checkpoint: str, trigger=None) -> StreamingQuery:
     writer = messages_stream.writeStream.foreachBatch(ingest.process).option("checkpointLocation", checkpoint)

@@ -45,7 +45,10 @@ class LiveSummary:
     def build(self, batch_id: int = -1) -> None:
         """Summarise the whole stored state as the base (at start or after a restart)."""
         target = f"{self.path}/base-{batch_id}"
-        self.summarize(self.store.read()).write.mode("overwrite").parquet(target)
+        summary = self.summarize(self.store.read())
+        summary.write.mode("overwrite").parquet(target)
+        none = summary.limit(0).withColumn("_v", F.lit(batch_id).cast("bigint"))
+        none.write.mode("ignore").partitionBy("_v").parquet(self.deltas_path)
         self.base, self.base_batch = target, batch_id
 
     def _restricted_state(self, ids: DataFrame) -> DataFrame:
@@ -74,10 +77,8 @@ class LiveSummary:
             self.build()
         base = self.spark.read.parquet(self.base)
         cols = [c for c in base.columns if c != "id"]
-        try:
-            deltas = self.spark.read.parquet(self.deltas_path).where(F.col("_v") > F.lit(self.base_batch))
-        except Exception:
-            return base
-        both = base.withColumn("_v", F.lit(self.base_batch).cast("bigint")).unionByName(deltas.select("id", *cols, "_v"))
+        both = base.withColumn("_v", F.lit(self.base_batch).cast("bigint"))
+        deltas = self.spark.read.schema(both.schema).parquet(self.deltas_path)
+        both = both.unionByName(deltas.where(F.col("_v") > F.lit(self.base_batch)))
         latest = both.groupBy("id").agg(*[F.max_by(c, "_v").alias(c) for c in cols])
         return latest.select("id", *cols)
