@@ -66,8 +66,8 @@ class Lines:
         return mix(rest + (self.size[self.owner] - 1).astype(np.uint64))
 
 
-def _long_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, hash and halves of every line that is long enough."""
+def _long_lines(batches: Iterator[pa.RecordBatch], with_halves: bool) -> Iterator[pa.RecordBatch]:
+    """Place and hash of every line that is long enough, and its halves if asked for."""
     for batch in (some for whole in batches for some in slices(whole, 2)):
         parts = pc.split_pattern(batch.column(2).fill_null(""), "\n")
         count = pc.list_value_length(parts).to_numpy()
@@ -76,10 +76,22 @@ def _long_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = Lines(parts.flatten())
         long = np.flatnonzero(lines.size >= LEAST_WORDS)
         if len(long):
-            halves = pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(long) + 1, 4), pa.int32()), pa.array(lines.halves()[long].ravel().view(np.int64)))
             rows = pa.array(row[long])
-            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[long], pa.int32()), pa.array(lines.hashes()[long].view(np.int64)), halves]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "place", "line", "halves"])
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[long], pa.int32()), pa.array(lines.hashes()[long].view(np.int64))]
+            if with_halves:
+                ends = pa.array(np.arange(0, 4 * len(long) + 1, 4), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(lines.halves()[long].ravel().view(np.int64))))
+            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "place", "line", "halves"][: len(columns)])
+
+
+def long_lines(texts: DataFrame, with_halves: bool = False) -> DataFrame:
+    """Every line of ``texts`` (id, key, text) that is long enough: ``at`` (id, key, place), hash ``line`` and maybe ``halves``.
+
+    Hashing a text again is cheaper than keeping a row for each of its lines on disk.
+    """
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, key long, place int, line long" + (", halves array<long>" if with_halves else "")
+    lines = texts.select("id", "key", "text").mapInArrow(lambda batches: _long_lines(batches, with_halves), schema)
+    return lines.withColumn("at", F.struct("id", "key", "place")).drop("id", "key", "place")
 
 
 def _neighbourhood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,14 +147,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns (id, n_lines, n_removed, text).
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    lines = texts.select("id", "key", "text").mapInArrow(_long_lines, f"id {id_type}, key long, place int, line long, halves array<long>")
-    lines = saved(lines.withColumn("at", F.struct("id", "key", "place")).drop("id", "key", "place"), "lines")
-    distinct = lines.groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
+    distinct = long_lines(texts, with_halves=True).groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
     distinct = saved(distinct, "distinct")
     near = lines_near_earlier_ones(texts, distinct).withColumn("near", F.lit(True))
     repeated = distinct.join(near, "line", "left").where("near or n > 1").select("line", "first", "near")
-    gone = lines.select("line", "at").join(repeated, "line").where(F.col("near") | (F.col("at") != F.col("first")))
+    gone = long_lines(texts).join(repeated, "line").where(F.col("near") | (F.col("at") != F.col("first")))
     removed = gone.groupBy("at.key").agg(F.collect_set("at.place").alias("removed"))
     parts = F.split("text", "\n", -1)
     kept = F.filter(parts, lambda _, i: ~F.array_contains("removed", i))
