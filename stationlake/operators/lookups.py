@@ -162,8 +162,8 @@ def interval_blocks(intervals: DataFrame) -> DataFrame:
 
     A block ``(k, j)`` spans ``[j * 2^k, (j + 1) * 2^k)``; it is canonical when
     it lies inside the interval and its parent does not. Every time inside
-    the interval lies in exactly one canonical block, and each of a time's
-    60 ancestor blocks is a possible match, so a stabbing query becomes an
+    the interval lies in exactly one canonical block, which is among the time's
+    ancestor blocks (one per level), so a stabbing query becomes an
     equi-join. Per ``(id, k, j)`` only the largest value is kept.
     """
     k = F.col("k")
@@ -219,9 +219,7 @@ def lookup_rank_intervals(intervals: DataFrame, asked: DataFrame) -> tuple[DataF
     their station (``lo == hi``) are dropped.
     """
     times = asked.groupBy("id", "t").agg(F.count("*").alias("_w"))
-    endpoints = intervals.select(
-        "id", "date", "start", "tmax", F.col("start").alias("x"), F.lit(0).alias("side")
-    ).unionByName(intervals.select("id", "date", "start", "tmax", F.col("end").alias("x"), F.lit(1).alias("side")))
+    endpoints = intervals.select("id", "date", "start", "tmax", F.posexplode(F.array("start", "end")).alias("side", "x"))
     # At equal times, endpoints sort before requests, so only requests strictly earlier are counted.
     rows = endpoints.select(
         "id", "x", F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("_w"), "date", "start", "tmax", "side"
@@ -265,8 +263,10 @@ def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFram
     # execution coalesced the (smaller) interval stage into.
     width = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = interval_blocks(spans.repartition(width))
+    # Ranks count requests, so no block is longer than the number of requests.
+    highest = max(1, asked.count()).bit_length() - 1
     ancestors = points.select(
-        "request_id", "id", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("k"), "t"
+        "request_id", "id", F.explode(F.sequence(F.lit(0), F.lit(highest))).alias("k"), "t"
     ).withColumn("j", _shr(F.col("t"), F.col("k")))
     hits = ancestors.join(blocks, ["id", "k", "j"]).groupBy("request_id").agg(F.max("block_max").alias("max_temp"))
     return lookups.select("request_id", "station_id").join(hits, "request_id", "left")

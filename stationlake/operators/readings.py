@@ -185,10 +185,10 @@ __all__ = [
 def accepted_ranks(readings: DataFrame) -> DataFrame:
     """Distinct accepted readings numbered 1, 2, ... in seq order, as ``(stored, seq, received_at)``.
 
-    No global window: the readings are range-partitioned on seq and pinned
-    with a checkpoint, each partition's size is counted (one row per
-    partition), and a row's number is its partition's offset plus its rank
-    inside the partition.
+    No global window: the readings are range-partitioned and sorted on seq and
+    pinned with a checkpoint together with their partition and place in it. A
+    row's number is its place plus the sizes of earlier partitions, which are
+    counted (one row per partition).
     """
     from pyspark.sql.window import Window
 
@@ -196,14 +196,18 @@ def accepted_ranks(readings: DataFrame) -> DataFrame:
     ranged = (
         acc.repartitionByRange("seq")
         .sortWithinPartitions("seq")
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_place", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    # The generated id holds the partition above bit 33 and the row's place, from 0, below it.
+    ranged = ranged.withColumns(
+        {"_part": F.shiftright("_place", 33), "_place": F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))}
+    )
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: a window over them is tiny and its size is bounded.
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"))
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        "stored", F.col("_start") + F.row_number().over(Window.partitionBy("_part").orderBy("seq"))
+        "stored", F.col("_start") + F.col("_place") + F.lit(1)
     )
     return numbered.select(F.col("stored").cast("bigint").alias("stored"), "seq", "received_at")
 

@@ -386,8 +386,12 @@ def tree_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_saved(spark: SparkSession, folder: str, name: str):
+    """The split, the tree fitted on it and where it is saved; the split's rows are read anew when asked for."""
     split = ml.prepare_split(read_stations(spark, folder))
-    model = ml.tree(ml.SAVED_DEPTH).fit(split.train)
+    try:
+        model = ml.tree(ml.SAVED_DEPTH).fit(split.train)
+    finally:
+        split.release()
     path = f"{work_dir(spark, name)}/models/dt_model_{ml.SAVED_DEPTH}"
     ml.save_model(model, path)
     return split, model, path
@@ -410,8 +414,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Every complete stored row scored by the saved depth-10 tree."""
-    split, _, path = _fit_saved(spark, folder, "score")
-    split.release()
+    _, _, path = _fit_saved(spark, folder, "score")
     rows = ml.assemble(ml.complete_rows(read_stations(spark, folder)))
     return ml.load_model(path).transform(rows).select("id", "date", "tmax", "prediction")
 

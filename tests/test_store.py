@@ -11,7 +11,7 @@ import pytest
 from oracle import duck, spark_rows
 from stationlake.operators import latest, lookups, messages
 from stationlake.plans import jobs
-from stationlake.schemas import MESSAGES, STATIONS
+from stationlake.schemas import LOOKUPS, MESSAGES, STATIONS
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
 
@@ -110,3 +110,20 @@ def test_outlier_days_by_hand(spark):
     days = [("a", DAY + dt.timedelta(i), v, None, i) for i, v in enumerate(values)]
     found = lookups.outlier_days(spark.createDataFrame(days, STATIONS)).collect()
     assert sorted((r["tmax"], r["q1"], r["q3"]) for r in found) == [(-9999.0, 1.0, 4.0), (float("inf"), 1.0, 4.0)]
+
+
+def test_rewritten_tables_are_read_anew(spark, tmp_path):
+    """Maxima and trees follow the table when the same session sees it rewritten."""
+    folder, stations = str(tmp_path), str(tmp_path / "stations.parquet")
+    days = [DAY + dt.timedelta(days=n) for n in range(200)]
+    request = spark.createDataFrame([(1, "a", dt.datetime(2026, 1, 1))], LOOKUPS)
+    request.write.parquet(str(tmp_path / "lookups.parquet"))
+    for value in (30.0, 10.0):
+        rows = spark.createDataFrame([("a", d, value, value - 5.0, 1) for d in days], STATIONS)
+        rows.write.mode("overwrite").parquet(stations)
+        assert {r["max_temp"] for r in jobs.station_max_summary(spark, folder).collect()} == {value}
+        assert {r["max_temp"] for r in jobs.station_lookup_batch(spark, folder).collect()} == {value}
+        assert {r["max_temp"] for r in jobs.station_max(spark, folder, "a").collect()} == {value}
+        assert {r["prediction"] for r in jobs.tree_predictions(spark, folder).collect()} == {value}
+        scored = jobs.model_round_trip(spark, folder).select("prediction", "reloaded_prediction").distinct().collect()
+        assert [tuple(r) for r in scored] == [(value, value)]
