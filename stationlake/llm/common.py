@@ -50,9 +50,9 @@ def components(edges: DataFrame) -> DataFrame:
 
     Returns (node, root) for every node that has an edge to another one, and
     root is the smallest node of its component, which has no row itself.
-    Large-star and small-star steps alternate until nothing changes. Both reduce a node's
-    neighbours with an aggregate, so a node with very many edges is combined
-    in parallel, and no component is gathered anywhere.
+    Large-star and small-star steps alternate until nothing changes. Both find a node's
+    least neighbour with an aggregate, combined in parallel, and join it to the node's
+    edges. Those of one node meet in one partition of that join, as rows of two numbers.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges, before = saved(edges, "edges"), None
