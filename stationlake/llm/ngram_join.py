@@ -7,6 +7,10 @@ differ in at most n / 3 members, so in at most as many partitions, and agree in
 others. A pair therefore has to share a known number of signatures. Sets near
 the lower end of a size band also take part in the band below.
 
+That number is zero where a set fills no more partitions than may differ, as short texts often do.
+Two such sets need not agree in any partition, so each also has its least shingles as signatures. As
+three quarters of either set are shared, the least shared one is among the first quarter of both.
+
 A signature shared by more than ``SHARED`` sets, such as a common passage, makes no pairs.
 It is only subtracted from the number a set has to share. A few sets consist so
 largely of common signatures that nothing is left; they are compared with each
@@ -49,8 +53,8 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def signatures(shingles: np.ndarray) -> list[np.ndarray]:
-    """Signatures of a set in its own size band and, if it is near the lower end, in the band below."""
+def signatures(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Filled partitions and signatures of a sorted set in its own size band and, if it is near the lower end, in the band below."""
     band = len(shingles).bit_length() - 1
     out = []
     for b in [band, band - 1] if 3 * len(shingles) < 4 << band else [band]:
@@ -58,7 +62,10 @@ def signatures(shingles: np.ndarray) -> list[np.ndarray]:
         order = np.argsort(part, kind="stable")
         part = part[order]
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        out.append(mix(np.add.reduceat(mix(shingles[order] + np.uint64(1)), first) + np.uint64(b)))
+        found = mix(np.add.reduceat(mix(shingles[order] + np.uint64(1)), first) + np.uint64(b))
+        if len(first) <= len(shingles) // 3:
+            found = np.append(found, mix(mix(shingles[: len(shingles) // 4 + 1] + np.uint64(2)) + np.uint64(b)))
+        out.append((len(first), found))
     return out
 
 
@@ -77,9 +84,9 @@ def _sets(parts: int, id_type: pa.DataType):
                 if node not in seen:
                     # Below three shingles only equal sets are similar.
                     found = signatures(shingles) if len(shingles) > 2 else []
-                    seen[node] = [len(f) for f in found] + [0] * (2 - len(found))
-                    hashes += found
-                    keys += [np.full(len(f), node + i, np.uint64) for i, f in enumerate(found)]
+                    seen[node] = [filled for filled, _ in found] + [0] * (2 - len(found))
+                    hashes += [f for _, f in found]
+                    keys += [np.full(len(f), node + i, np.uint64) for i, (_, f) in enumerate(found)]
                 sizes.append(len(shingles))
                 nodes.append(node)
                 own.append(seen[node][0])

@@ -214,6 +214,19 @@ def test_similar_groups(docs, repeated, nothing, texts):
     assert ngram_join.similar_groups(nothing).count() == 0
 
 
+def test_similar_short_texts_always_meet(spark):
+    draw = random.Random(6)
+    texts = []
+    for size in [7] * 120 + [8, 9, 12, 18, 25, 46] * 15:
+        words = [draw.choice(VOCABULARY) + draw.choice(VOCABULARY) for _ in range(size)]
+        texts += [" ".join(words), " ".join([*words, "more"])]
+    opening = "these five words come first"
+    texts += [f"{opening} {i} {i}{end}" for i in range(40) for end in ("", " more")]  # one shingle in many sets
+    texts = dict(enumerate(texts))
+    found = ngram_join.similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == similar_components(texts)
+
+
 def test_lines_within_one_word_of_an_earlier_one_go(docs, repeated, nothing, texts):
     earlier: list[tuple] = []
     want = {}
