@@ -1,13 +1,15 @@
-"""Near-duplicate vectors of one label, found with a robust-pruned flat graph.
+"""Near-duplicate vectors of one label, found by exact comparison of neighbouring clusters.
 
-Vectors of a label are dealt to the nearest few of its cluster centres, so the clusters
-overlap. In each cluster every vector is joined to diverse near neighbours (robust
-pruning), and the adjacency lists a vector gets in its clusters are united.
-From each cluster's medoid a greedy search then approaches every vector, and once it
-has met a near duplicate it keeps widening its range until no further one turns
-up. Every link is verified by cosine in double precision.
+Each vector belongs to the nearest of its label's cluster centres. Two near duplicates may be
+in different clusters, but then both lie close to the plane halfway between the two
+centres. A vector therefore also visits every cluster, of those before its own, whose plane is
+within reach, and no link is lost at a border.
 
-``audit_recall`` compares the search with brute force.
+Clusters may have any size. They are compared in pairs of blocks of bounded size,
+by cosine in double precision. A pair of blocks gives for each vector the number of its links and
+one vector it is joined to, not a row for each link.
+
+``audit_recall`` compares the result with brute force.
 """
 
 from __future__ import annotations
@@ -17,15 +19,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.common import components, read_corpus, saved
+from stationlake.llm.repeats import flat
 
 CLUSTER = 1500
 """Vectors of an ordinary cluster."""
-OVERLAP = 2
-DEGREE = 24
+BLOCK = 4096
+"""Vectors of one cluster that are held together when they are compared."""
+TILE = 512
 SAMPLE = 20_000
 
 
@@ -50,58 +55,45 @@ def centres(sample: pd.DataFrame, counts: dict[int, int]) -> dict[int, np.ndarra
     return out
 
 
-def robust_prune(x: np.ndarray, alpha: float = 1.2, width: int = 96) -> np.ndarray:
-    """Neighbours of every vector: near ones, but none that a kept neighbour is much nearer to. -1 fills up."""
-    n = len(x)
-    out = np.full((n, DEGREE), -1, np.int32)
-    near = x @ x.T
-    np.fill_diagonal(near, -2)
-    width = min(width, n - 1)
-    if width <= 0:
-        return out
-    closest = np.argpartition(-near, width - 1, axis=1)[:, :width]
-    rows = np.arange(n)[:, None]
-    closest = closest[rows, np.argsort(-near[rows, closest], axis=1, kind="stable")]
-    away = 1 - near[rows, closest]
-    alive = np.ones((n, width), bool)
-    for slot in range(min(DEGREE, width)):
-        left = alive.any(1)
-        pick = np.argmax(alive, axis=1)
-        chosen = closest[np.arange(n), pick]
-        out[left, slot] = chosen[left]
-        alive[np.arange(n), pick] = False
-        alive &= alpha * (1 - near[chosen[:, None], closest]) > away
-    return out
-
-
-def range_search(x: np.ndarray, graph: list[np.ndarray], queries: np.ndarray, least: float, beam: int = 32) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query, the vectors with a cosine of at least ``least``, by greedy search from the medoid.
-
-    The search expands the best candidates of a beam. While more than half of the beam
-    lies in range, the beam is doubled, so a range of any size is followed to its end.
-    """
-    medoid = int(np.argmax(x @ x.mean(0)))
-    for query in queries.tolist():
-        size, seen = beam, {medoid}
-        found, value, opened = np.array([medoid]), x[[medoid]] @ x[query], np.zeros(1, bool)
-        while True:
-            closed = np.flatnonzero(~opened)
-            if not len(closed):
-                if (value >= least).sum() * 2 <= len(value) or len(value) < size:
-                    break
-                size *= 2
-                continue
-            best = closed[:8]
-            opened[best] = True
-            more = [i for i in set(np.concatenate([graph[i] for i in found[best]]).tolist()) if i not in seen]
-            if more:
-                seen.update(more)
-                found, opened = np.append(found, more), np.append(opened, np.zeros(len(more), bool))
-                value = np.append(value, x[more] @ x[query])
-                keep = np.argsort(-value, kind="stable")[: max(size, int((value >= least).sum()))]
-                found, value, opened = found[keep], value[keep], opened[keep]
-        hit = found[value >= least]
-        yield query, hit[hit != query]
+def first_joined(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of a matrix of links, the first row it is joined to, directly or through others; -1 without links."""
+    rows, columns = (np.full(n, -1) for n in linked.shape)
+    for start in np.flatnonzero(linked.any(1)).tolist():
+        new = np.array([start]) if rows[start] < 0 else np.zeros(0, int)
+        while len(new):
+            rows[new] = start
+            reached = np.flatnonzero(linked[new].any(0) & (columns < 0))
+            columns[reached] = start
+            new = np.flatnonzero(linked[:, reached].any(1) & (rows < 0))
+    return rows, columns
+
+
+def compare_blocks(table: pa.Table, least: float) -> pa.Table:
+    """Links between two blocks, or inside one: for each linked vector their number, with copies, and a vector it is joined to."""
+    node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
+    x = _unit(flat(table, "vector").reshape(len(node), -1))
+    same = table["low"][0].as_py() == table["high"][0].as_py()
+    a = np.flatnonzero(pc.equal(table["block"], table["low"]).to_numpy())
+    b = a if same else np.flatnonzero(pc.equal(table["block"], table["high"]).to_numpy())
+    linked = np.zeros((len(a), len(b)), bool)
+    for i in range(0, len(a), TILE):
+        linked[i : i + TILE] = x[a[i : i + TILE]] @ x[b].T >= least
+    if same:
+        np.fill_diagonal(linked, False)
+    links = np.zeros(len(node), np.int64)
+    for i in range(0, len(a), TILE):
+        tile = linked[i : i + TILE]
+        links[a[i : i + TILE]] = tile @ copies[b].astype(float)
+        if not same:
+            links[b] += (copies[a[i : i + TILE]].astype(float) @ tile).astype(np.int64)
+    if same:
+        np.fill_diagonal(linked, links[a] > 0)  # a vector's row and column are joined
+    rows, columns = first_joined(linked)
+    first = np.full(len(node), -1)
+    first[b] = columns
+    first[a] = rows
+    hit = np.flatnonzero(links)
+    return pa.table({"node": node[hit], "first": node[a[first[hit]]], "links": links[hit]})
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
@@ -130,49 +122,37 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
     sample = nodes.withColumn("turn", F.row_number().over(Window.partitionBy("label", F.pmod("node", F.lit(64))).orderBy("node")))
     centre = centres(sample.where(F.col("turn") <= SAMPLE // 64 // len(counts) + 1).select("label", "vector").toPandas(), counts)
 
+    apart = {i: np.stack([np.linalg.norm(c - one, axis=1) for one in c]) for i, c in centre.items()}
+    reach = np.sqrt(max(0.0, 2 - 2 * least))  # distance of two unit vectors with that cosine
+
     @F.arrow_udf("array<int>")
     def clusters(label: pa.Array, vector: pa.Array) -> pa.Array:
         out = []
         for i, v in zip(label.to_pylist(), vector, strict=True):
-            near = centre[i] @ v.values.to_numpy()
-            out.append(np.argsort(-near, kind="stable")[:OVERLAP])
+            v = v.values.to_numpy()
+            near = centre[i] @ (v / np.linalg.norm(v))
+            home = int(np.argmax(near))
+            visited = np.flatnonzero(near[home] - near[:home] <= reach * apart[i][home, :home] + 1e-9)
+            out.append(np.append(home, visited))
         return pa.array(out, pa.list_(pa.int32()))
 
-    dealt = nodes.select("node", "label", "vector", F.posexplode(clusters("label", "vector")).alias("rank", "cluster"))
-    dealt = saved(dealt, "clusters")
-
-    def build(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["node"].to_numpy()
-        graph = robust_prune(_unit(np.stack(group["vector"].to_numpy())))
-        return pd.DataFrame({"node": ids, "near": [ids[g[g >= 0]] for g in graph]})
-
-    lists = dealt.groupBy("label", "cluster").applyInPandas(build, "node long, near array<long>")
-    union = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node", ignore_index=True)
-        ids = group["node"].to_numpy()
-        x = _unit(np.stack(group["vector"].to_numpy()))
-        graph: list[list[int]] = [[] for _ in ids]
-        for i, near in enumerate(group["near"]):
-            at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
-            for j in at[ids[at] == near].tolist():
-                graph[i].append(j)
-                graph[j].append(i)
-        graph = [np.array(g, np.int64) for g in graph]
-        home = np.flatnonzero(group["rank"].to_numpy() == 0)
-        a, b = [], []
-        for query, hit in range_search(x, graph, home, least):
-            a += [ids[query]] * len(hit)
-            b += ids[hit].tolist()
-        return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
-
-    links = dealt.join(union, "node").groupBy("label", "cluster").applyInPandas(search, "a long, b long")
-    links = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-
-    both = links.union(links.select("b", "a")).toDF("node", "other")
-    copies = nodes.select(F.col("node").alias("other"), "copies")
-    others = both.join(copies, "other").groupBy("node").agg(F.sum("copies").alias("others"))
+    dealt = nodes.select("node", "label", "vector", "copies", F.posexplode(clusters("label", "vector")).alias("rank", "cluster"))
+    dealt = saved(dealt.withColumn("home", F.col("rank") == 0).drop("rank"), "clusters")
+
+    # A cluster's own blocks come first. They meet each other and those of its visitors, who do not meet each other here.
+    blocks = lambda rows: F.ceil(F.count_if(rows) / BLOCK)
+    sizes = dealt.groupBy("label", "cluster").agg(blocks(F.col("home")).alias("own"), blocks(~F.col("home")).alias("visiting"))
+    held = dealt.join(sizes.where("own > 0"), ["label", "cluster"])
+    held = held.withColumn("block", F.when(F.col("home"), F.pmod(F.xxhash64("node"), "own")).otherwise(F.col("own") + F.pmod(F.xxhash64("node"), "visiting")))
+    last = F.when(F.col("home"), F.col("own") + F.col("visiting")).otherwise(F.col("own")) - 1
+    held = held.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    held = held.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    held = held.select("label", "cluster", "low", "high", "block", "node", "copies", "vector")
+    met = held.groupBy("label", "cluster", "low", "high").applyInArrow(lambda table: compare_blocks(table, least), "node long, first long, links long")
+    met = saved(met, "links")
+
+    others = met.groupBy("node").agg(F.sum("links").alias("others"))
+    links = met.select(F.col("node").alias("a"), F.col("first").alias("b"))
     own = nodes.select("node", "copies")
     found = rows.join(own, "node", "left").join(others, "node", "left").join(components(links), "node", "left")
     found = found.withColumn("group", F.coalesce("root", "node"))

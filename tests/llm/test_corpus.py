@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -272,6 +273,17 @@ def test_near_duplicate_vectors(spark):
     assert vector_dedup.near_duplicates(vectors.limit(0)).count() == 0
 
 
+def test_large_group_of_near_copies_keeps_all_links(spark):
+    n, random_ = 40_000, np.random.default_rng(5)
+    x = 1 + 0.14 * random_.standard_normal((n, 16))
+    rows = pd.DataFrame({"vec_id": np.arange(n), "embedding": x.tolist(), "label": 1})
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = vector_dedup.near_duplicates(vectors).select("id", "n_links").toPandas().set_index("id")["n_links"]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    asked = np.arange(0, n, 200)
+    assert got[asked].tolist() == ((x[asked] @ x.T >= 0.98).sum(1) - 1).tolist()
+
+
 def test_quality_on_held_out_texts(spark, nothing):
     draw = random.Random(9)
     rows = []
