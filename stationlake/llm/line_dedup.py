@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line of the corpus with at most one word changed, added or left out.
+"""Removal of lines that repeat an earlier line of the corpus, exactly or, if long enough, with one word changed, added or left out.
 
 The deletion neighbourhood of a line is the line itself and every line it becomes by leaving
 out one word. Two lines are within one edit exactly when these meet: a line
@@ -24,7 +24,7 @@ from stationlake.llm.common import read_corpus, saved
 from stationlake.llm.words import mix, powers, slices, word_hashes
 
 LEAST_WORDS = 5
-"""Shorter lines recur by chance and are kept."""
+"""Shorter lines with one word changed often say something else, so only their exact repeats go."""
 
 
 class Lines:
@@ -66,31 +66,32 @@ class Lines:
         return mix(rest + (self.size[self.owner] - 1).astype(np.uint64))
 
 
-def _long_lines(batches: Iterator[pa.RecordBatch], with_halves: bool) -> Iterator[pa.RecordBatch]:
-    """Place and hash of every line that is long enough, and its halves if asked for."""
+def _worded_lines(batches: Iterator[pa.RecordBatch], with_halves: bool) -> Iterator[pa.RecordBatch]:
+    """Place and hash of every line with words, and the halves of those with at least LEAST_WORDS if asked for."""
     for batch in (some for whole in batches for some in slices(whole, 2)):
         parts = pc.split_pattern(batch.column(2).fill_null(""), "\n")
         count = pc.list_value_length(parts).to_numpy()
         row = np.repeat(np.arange(len(count)), count)
         place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         lines = Lines(parts.flatten())
-        long = np.flatnonzero(lines.size >= LEAST_WORDS)
-        if len(long):
-            rows = pa.array(row[long])
-            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[long], pa.int32()), pa.array(lines.hashes()[long].view(np.int64))]
+        worded = np.flatnonzero(lines.size)
+        if len(worded):
+            rows = pa.array(row[worded])
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place[worded], pa.int32()), pa.array(lines.hashes()[worded].view(np.int64))]
             if with_halves:
-                ends = pa.array(np.arange(0, 4 * len(long) + 1, 4), pa.int32())
-                columns.append(pa.ListArray.from_arrays(ends, pa.array(lines.halves()[long].ravel().view(np.int64))))
+                long = lines.size[worded] >= LEAST_WORDS
+                ends = pa.array(np.append(0, 4 * np.cumsum(long)), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(lines.halves()[worded[long]].ravel().view(np.int64))))
             yield pa.RecordBatch.from_arrays(columns, ["id", "key", "place", "line", "halves"][: len(columns)])
 
 
-def long_lines(texts: DataFrame, with_halves: bool = False) -> DataFrame:
-    """Every line of ``texts`` (id, key, text) that is long enough: ``at`` (id, key, place), hash ``line`` and maybe ``halves``.
+def worded_lines(texts: DataFrame, with_halves: bool = False) -> DataFrame:
+    """Every line of ``texts`` (id, key, text) that has words: ``at`` (id, key, place), hash ``line`` and maybe ``halves``.
 
     Hashing a text again is cheaper than keeping a row for each of its lines on disk.
     """
     schema = f"id {texts.schema['id'].dataType.simpleString()}, key long, place int, line long" + (", halves array<long>" if with_halves else "")
-    lines = texts.select("id", "key", "text").mapInArrow(lambda batches: _long_lines(batches, with_halves), schema)
+    lines = texts.select("id", "key", "text").mapInArrow(lambda batches: _worded_lines(batches, with_halves), schema)
     return lines.withColumn("at", F.struct("id", "key", "place")).drop("id", "key", "place")
 
 
@@ -140,18 +141,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines end at a line feed. The earliest line is that of the smallest id, then of the
     earliest place in its text; null ids come first. A line goes if any earlier line, kept or not, has the same words
-    or differs by one. Words are runs of anything but space and tab to
-    carriage return, compared as they are. Lines under ``LEAST_WORDS`` words stay. A null text stays null.
+    or, where both have at least ``LEAST_WORDS``, differs by one. Words are runs of anything but space and tab to
+    carriage return, compared as they are. Lines without words part paragraphs and stay. A null text stays null.
     Rows that repeat an id and a text are one document. Other columns are not read.
 
     Returns (id, n_lines, n_removed, text).
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    distinct = long_lines(texts, with_halves=True).groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
+    distinct = worded_lines(texts, with_halves=True).groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
     distinct = saved(distinct, "distinct")
     near = lines_near_earlier_ones(texts, distinct).withColumn("near", F.lit(True))
     repeated = distinct.join(near, "line", "left").where("near or n > 1").select("line", "first", "near")
-    gone = long_lines(texts).join(repeated, "line").where(F.col("near") | (F.col("at") != F.col("first")))
+    gone = worded_lines(texts).join(repeated, "line").where(F.col("near") | (F.col("at") != F.col("first")))
     removed = gone.groupBy("at.key").agg(F.collect_set("at.place").alias("removed"))
     parts = F.split("text", "\n", -1)
     kept = F.filter(parts, lambda _, i: ~F.array_contains("removed", i))

@@ -242,16 +242,22 @@ def test_lines_within_one_word_of_an_earlier_one_go(docs, repeated, nothing, tex
         lines, kept = (t or "").split("\n"), []
         for line in lines:
             w = tuple(line.encode().split())
-            if len(w) < line_dedup.LEAST_WORDS or not any(near(w, e) for e in earlier):
+            long = [e for e in earlier if min(len(e), len(w)) >= line_dedup.LEAST_WORDS]
+            if not w or w not in earlier and not any(near(w, e) for e in long):
                 kept.append(line)
-            if len(w) >= line_dedup.LEAST_WORDS:
-                earlier.append(w)
+            earlier.append(w)
         want[i] = (0, 0, None) if t is None else (len(lines), len(lines) - len(kept), "\n".join(kept))
     assert {r["id"]: tuple(r)[1:] for r in line_dedup.drop_repeated_lines(docs).collect()} == want
     assert line_dedup.drop_repeated_lines(repeated).count() == repeated.count()
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_stay_once(spark):
+    rows = [(1, "All rights reserved.\n\nHome"), (2, "Home page\nAll  rights reserved.\n\nall rights reserved.\nHome")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 3, 0, rows[0][1]), (2, 5, 2, "Home page\n\nall rights reserved.")}
+
+
 def test_near_duplicate_vectors(spark):
     random_ = np.random.default_rng(2)
     rows = []
