@@ -176,7 +176,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     to nothing. Repeated rows are in one group. A null id is in its group but never names it,
     unless it is alone. Other columns are not read.
 
-    Returns (id, key, n_shingles, component_id): the smallest id of the group; ``key`` is the row key.
+    Returns (id, key, n_shingles, component_id, group): the smallest id of the group; ``key`` is the row key. ``group`` is
+    the group's number, also where all its ids are null; texts without words share one.
     """
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     parts = part_count(texts)
@@ -217,14 +218,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = rows.join(components(links).withColumnRenamed("root", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
     names = joined.groupBy("group").agg(F.min("id").alias("component_id"))
     grouped = joined.join(names, "group").withColumn("component_id", F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id")))
-    return grouped.select("id", "key", F.col("size").alias("n_shingles"), "component_id")
+    return grouped.select("id", "key", F.col("size").alias("n_shingles"), "component_id", "group")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of similar documents: the one with the smallest id. Texts without words all stay."""
     found = similar_groups(docs, id_col, text_col)
-    group = F.when(F.col("n_shingles") > 0, F.coalesce(F.col("component_id").cast("string"), "key")).otherwise(F.col("key"))
-    chosen = found.groupBy(group.alias("group")).agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+    alone = F.when(F.col("n_shingles") == 0, F.col("key")).alias("alone")
+    chosen = found.groupBy("group", alone).agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
     return rows_with_keys(docs, chosen.select("first.key"), id_col, text_col)
 
 

@@ -228,6 +228,13 @@ def test_similar_short_texts_always_meet(spark):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == similar_components(texts)
 
 
+def test_one_of_similar_texts_without_ids_stays(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(None, text), (None, text + " more"), (None, "something else"), (None, ""), (1, "")]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.count() == 4
+
+
 def test_lines_within_one_word_of_an_earlier_one_go(docs, repeated, nothing, texts):
     earlier: list[tuple] = []
     want = {}
