@@ -41,16 +41,17 @@ def _is_text_or_null(type_name: Column) -> Column:
 
 
 def parse_value(value: Column | str = "value") -> Column:
-    """The value parsed once into a map of variants; null unless it is a JSON object.
+    """The report's fields parsed once as variants; null unless the value is a JSON object.
 
-    The map keeps each field's presence and JSON type, and the bare token
-    NaN parses as a number. The parser ignores text after a complete value,
+    A variant keeps the field's JSON type, is null only where the field is absent, and takes the bare token
+    NaN as a number. Other fields are skipped, whatever they hold. The parser ignores text after a complete value,
     so the value is read as the first of two array elements: anything after
     the object then breaks the array or changes its length.
     """
     v = F.col(value) if isinstance(value, str) else value
+    fields = ",".join(f"{name}:variant" for name in REPORT_FIELDS)
     pair = F.concat(F.lit("["), v.cast("string"), F.lit(",{}]"))
-    parsed = F.from_json(pair, "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(pair, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
     return F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
 
 
@@ -64,9 +65,9 @@ def decode_columns(value: Column | str = "value", parsed: Column | str = "_parse
     """
     v = F.col(value) if isinstance(value, str) else value
     m = F.col(parsed) if isinstance(parsed, str) else parsed
-    fields = {name: F.element_at(m, F.lit(name)) for name in REPORT_FIELDS}
+    fields = {name: m[name] for name in REPORT_FIELDS}
     types = {name: F.schema_of_variant(field) for name, field in fields.items()}
-    present = [F.map_contains_key(m, F.lit(name)) for name in REPORT_FIELDS]
+    present = [field.isNotNull() for field in fields.values()]
     status = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(v.cast("string")) | m.isNull(), F.lit("bad_json"))

@@ -27,18 +27,19 @@ def encode_messages(readings: DataFrame) -> DataFrame:
     return encode_distinct(distinct_readings(readings, ["seq", "station_id", "date", "degrees"]))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Each message parsed into a reading, or the reason it cannot be.
+def decode_messages(messages: DataFrame, *kept: str) -> DataFrame:
+    """Each message parsed into a reading, or the reason it cannot be; ``kept`` names further columns to keep.
 
     ``status`` is the first of 'null_value', 'bad_json', 'missing_field',
     'bad_type' that applies, else 'ok'; reading fields are filled only for
     'ok' messages.
     """
-    parsed = messages.select("partition", "offset", "key", "value", parse_value("value").alias("_parsed"))
+    parsed = messages.select("partition", "offset", "key", "value", *kept, parse_value("value").alias("_parsed"))
     dec = decode_columns("value", "_parsed")
     return parsed.select(
         "partition",
         "offset",
+        *kept,
         F.col("key").cast("string").alias("key_text"),
         dec["station_id"].alias("station_id"),
         dec["date"].alias("date"),
@@ -47,21 +48,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decoded_with_order(messages: DataFrame) -> DataFrame:
-    """Decoded messages keeping ``timestamp``, the first part of the topic order."""
-    parsed = messages.select("partition", "offset", "timestamp", "value", parse_value("value").alias("_parsed"))
-    dec = decode_columns("value", "_parsed")
-    return parsed.select(
-        "partition",
-        "offset",
-        "timestamp",
-        dec["station_id"].alias("station_id"),
-        dec["date"].alias("date"),
-        dec["degrees"].alias("degrees"),
-        dec["status"].alias("status"),
-    )
-
-
 def quarantined_messages(decoded: DataFrame) -> DataFrame:
     """Messages that yield no storable reading, with their position in the topic and the reason.
 
@@ -114,15 +100,19 @@ def _position() -> Column:
 
 
 def topic_candidates(messages: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
-    """Accepted readings decoded from the topic, with their topic order.
+    """Accepted readings of the topic, with their topic order."""
+    return decoded_candidates(decode_messages(messages, "timestamp"), offset)
+
+
+def decoded_candidates(decoded: DataFrame, offset: float = DEGREE_OFFSET) -> DataFrame:
+    """Accepted readings among messages decoded with their ``timestamp``, with their topic order.
 
     The station comes from the value, not the key. The order
     ``(timestamp, partition, offset)`` is carried as two fixed-width columns,
     ``_ts`` (create time in microseconds) and ``_pos`` (partition and offset),
     so the reductions below stay hash aggregates.
     """
-    dec = decoded_with_order(messages)
-    return dec.where((F.col("status") == F.lit("ok")) & is_accepted()).select(
+    return decoded.where((F.col("status") == F.lit("ok")) & is_accepted()).select(
         F.col("station_id").alias("id"),
         parse_day("date").alias("date"),
         F.col("degrees").alias("tmax"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.window import Window
 
 from stationlake.functions.validation import (
     DEGREE_OFFSET,
@@ -190,11 +191,13 @@ def accepted_ranks(readings: DataFrame) -> DataFrame:
     row's number is its place plus the sizes of earlier partitions, which are
     counted (one row per partition).
     """
-    from pyspark.sql.window import Window
+    return ranks_of_distinct(distinct_readings(readings.where(rejection_reason().isNull()), ["seq", "received_at"]))
 
-    acc = distinct_readings(readings.where(rejection_reason().isNull()), ["seq", "received_at"])
+
+def ranks_of_distinct(accepted: DataFrame) -> DataFrame:
+    """The numbers of :func:`accepted_ranks`, for accepted readings that are already one row per seq."""
     ranged = (
-        acc.repartitionByRange("seq")
+        accepted.select("seq", "received_at").repartitionByRange("seq")
         .sortWithinPartitions("seq")
         .withColumn("_place", F.monotonically_increasing_id())
         .checkpoint(eager=True)

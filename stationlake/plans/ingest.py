@@ -24,6 +24,7 @@ from stationlake.operators.readings import (
     accepted_ranks,
     distinct_readings,
     ingest_progress,
+    ranks_of_distinct,
     rejects_of_distinct,
 )
 from stationlake.schemas import REJECTED
@@ -110,6 +111,7 @@ def ingest_readings(
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
     compact: bool = True,
     batch_id: str | None = None,
+    progress_path: str | None = None,
 ) -> IngestResult:
     """Ingest a batch of readings into ``store`` and return the stored table and counts.
 
@@ -122,14 +124,20 @@ def ingest_readings(
     batch ``batch_id`` (cheap: the snapshot is not rewritten) and the stored
     state is read as snapshot plus pending batches; run ``store.compact()``
     periodically.
+
+    ``progress_path`` names a table that gets the reading at which the stored
+    count reached each multiple of ``PROGRESS_EVERY``.
     """
     bounded = bound_readings(readings, max_records)
-    distinct = distinct_readings(bounded, ["seq", "station_id", "date", "degrees"]).persist(storage_level)
+    distinct = distinct_readings(bounded, ["seq", "station_id", "date", "degrees", "received_at"]).persist(storage_level)
     try:
         if sink is not None:
             sink.publish(encode_distinct(distinct))
         if quarantine is not None:
             quarantine.add(rejects_of_distinct(distinct))
+        if progress_path is not None:
+            ranks = ranks_of_distinct(distinct.where(rejection_reason().isNull()))
+            ranks.where(F.col("stored") % PROGRESS_EVERY == 0).write.mode("append").parquet(progress_path)
         # Reduce to one row per key before the merge so the snapshot merge carries little.
         incoming = latest_per_day(accepted_candidates(distinct))
         if compact:

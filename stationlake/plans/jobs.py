@@ -49,6 +49,12 @@ def _stations(spark: SparkSession, folder: str, store: str | None) -> DataFrame:
     return read_stations(spark, folder) if store is None else StationStore(spark, store).read()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written at ``path`` and read back, so that several uses compute them once."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
     """Stations merged with the accepted readings, without writing anything."""
     incoming = reading_ops.accepted_candidates(read_readings(spark, folder))
@@ -225,8 +231,7 @@ def _ingest(
     readings = read_readings(spark, folder)
     result = None
     for _ in range(times):
-        result = ingest_readings(readings, table, sink, quarantine, max_records=max_records)
-        result.progress().write.mode("append").parquet(f"{root}/progress")
+        result = ingest_readings(readings, table, sink, quarantine, max_records, progress_path=f"{root}/progress")
     return table, result
 
 
@@ -303,9 +308,9 @@ def ingest_and_process(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic message parsed into a reading, or the reason it cannot be; the latter are quarantined too."""
-    decoded = message_ops.decode_messages(read_messages(spark, folder))
-    bad = decoded.where("status <> 'ok'").select("partition", "offset", "key_text", "status")
-    bad.write.parquet(f"{work_dir(spark, 'decode')}/quarantine")
+    root = work_dir(spark, "decode")
+    decoded = _written(message_ops.decode_messages(read_messages(spark, folder)), f"{root}/decoded")
+    decoded.where("status <> 'ok'").select("partition", "offset", "key_text", "status").write.parquet(f"{root}/quarantine")
     return decoded
 
 
@@ -332,10 +337,9 @@ def latest_per_day_from_topic(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_from_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the topic, quarantine bad messages, upsert the rest into a new table version."""
     store, root = _store(spark, folder, "from-topic")
-    messages = read_messages(spark, folder)
-    bad = message_ops.quarantined_messages(message_ops.decode_messages(messages))
-    bad.write.mode("append").parquet(f"{root}/quarantine")
-    merged = message_ops.merge_topic_into(store.snapshot(), messages)
+    decoded = _written(message_ops.decode_messages(read_messages(spark, folder), "timestamp"), f"{root}/decoded")
+    message_ops.quarantined_messages(decoded).write.mode("append").parquet(f"{root}/quarantine")
+    merged = message_ops.merge_topic_candidates(store.snapshot(), message_ops.decoded_candidates(decoded))
     table = store.replace_with(merged)
     return table.select("id", "date", "tmax", "tmin")
 

@@ -1,9 +1,9 @@
 """Continuous ingest of the reading feed with Structured Streaming.
 
-The stream is deduplicated on ``seq`` with checkpointed state (no watermark:
-a redelivered copy may come at any time, and late readings are accepted
-whatever their date). Each micro-batch is persisted once and written to
-every sink from that copy:
+Each micro-batch keeps one row per ``seq`` and drops what an earlier one handled, which a
+compact table of seen numbers tells (no watermark: a redelivered copy may come at any time,
+and late readings are accepted whatever their date). What is left is persisted once and
+written to every sink from that copy:
 
 1. every reading is published to the topic (rejects included),
 2. rejects go to the quarantine, in a folder per batch,
@@ -29,11 +29,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
 from stationlake.operators.messages import encode_distinct
-from stationlake.operators.readings import accepted_candidates, rejects_of_distinct
+from stationlake.operators.readings import accepted_candidates, distinct_readings, rejects_of_distinct
 from stationlake.plans.ingest import bound_cut
 from stationlake.schemas import REJECTED
 from stationlake.sources.store import StationStore
 from stationlake.sources.topic import TopicSink
+from stationlake.streaming.seen import SeenReadings
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +87,7 @@ class StreamIngest:
         for schema, path in ((BATCH_COUNTS, self.counts_path), (REJECTED, self.quarantine_path)):
             empty = self.spark.createDataFrame([], StructType([*schema.fields, _BATCH]))
             empty.write.mode("ignore").partitionBy("batch").parquet(path)
+        self.seen = SeenReadings(self.spark, f"{self.root}/seen")
 
     def counts(self) -> DataFrame:
         return self.spark.read.schema(StructType([*BATCH_COUNTS.fields, _BATCH])).parquet(self.counts_path)
@@ -99,12 +101,11 @@ class StreamIngest:
         return int(row["n"] or 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of new readings (each seq appears once)."""
-        b = held = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        """Handle one micro-batch of readings; copies of readings already handled change nothing."""
+        received = distinct_readings(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        b = held = self.seen.unseen(received, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         reached = False
         try:
-            # Run the batch once: this commits the dedupe state, and every sink reads this copy.
-            b.count()
             if self.max_records:
                 allowance = self.max_records - self._stored_before(batch_id)
                 if allowance <= 0:
@@ -114,7 +115,6 @@ class StreamIngest:
                 if cut is not None:
                     b = b.where(F.col("seq") <= F.lit(cut))
                     reached = True
-            # The stream is deduplicated on seq upstream, so the batch needs no further dedupe.
             if self.sink is not None:
                 self.sink.publish(encode_distinct(b))
             _overwrite_batch(rejects_of_distinct(b), self.quarantine_path, batch_id)
@@ -129,11 +129,13 @@ class StreamIngest:
                 F.max("seq").alias("last_seq"),
             ).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "received", "accepted", "last_seq")
             _overwrite_batch(counts, self.counts_path, batch_id)
+            self.seen.add(held, batch_id)
             log.info("batch %d stored", batch_id)
             # Only now, with every write of the batch done, may the query be stopped.
             self.finished = reached
         finally:
             held.unpersist()
+            received.unpersist()
 
 
 def start_stream_ingest(
@@ -143,8 +145,7 @@ def start_stream_ingest(
     trigger: dict[str, object] | None = None,
 ) -> StreamingQuery:
     """Start the checkpointed streaming ingest; ``trigger`` defaults to availableNow."""
-    deduped = readings_stream.dropDuplicates(["seq"])
-    writer = deduped.writeStream.foreachBatch(ingest.process).option("checkpointLocation", checkpoint)
+    writer = readings_stream.writeStream.foreachBatch(ingest.process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
