@@ -22,14 +22,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stationlake.plans import jobs
+from stationlake.plans import jobs, upkeep
 from stationlake.session import apply_job_conf
 
 
 def available_jobs() -> dict[str, object]:
     found = {}
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if fn.__module__ != jobs.__name__ or name.startswith("_"):
+    functions = inspect.getmembers(jobs, inspect.isfunction) + inspect.getmembers(upkeep, inspect.isfunction)
+    for name, fn in functions:
+        if fn.__module__ not in (jobs.__name__, upkeep.__name__) or name.startswith("_"):
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "folder"]:
@@ -47,8 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--store", help="folder of a stored table that outlasts this run")
     parser.add_argument("--max-records", type=int, help="stop the ingest after this many accepted readings")
     parser.add_argument("--station-id", help="station to look up")
+    parser.add_argument("--keep-running", action="store_true", default=None, help="wait for more readings until interrupted")
     args = parser.parse_args(argv)
-    given = {k: getattr(args, k) for k in ("store", "max_records", "station_id") if getattr(args, k) is not None}
+    given = {k: getattr(args, k) for k in ("store", "max_records", "station_id", "keep_running") if getattr(args, k) is not None}
     unknown = set(given) - set(inspect.signature(catalog[args.job]).parameters)
     if unknown:
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")

@@ -15,6 +15,8 @@ REPORT_FIELDS = ("date", "degrees", "station_id")
 # Decode outcomes, in the order they are tested.
 DECODE_STATUSES = ("null_value", "bad_json", "missing_field", "bad_type", "ok")
 
+NAMED_NUMBERS = ("NaN", "Infinity", "-Infinity")
+
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -55,18 +57,24 @@ def parse_value(value: Column | str = "value") -> Column:
     return F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
 
 
-def decode_columns(value: Column | str = "value", parsed: Column | str = "_parsed") -> dict[str, Column]:
+def decode_columns(
+    value: Column | str = "value", parsed: Column | str = "_parsed", named_numbers: bool = False
+) -> dict[str, Column]:
     """Columns ``station_id``, ``date``, ``degrees`` and ``status`` of a decoded value.
 
     ``parsed`` is the column holding ``parse_value(value)``. Select it in an
     earlier projection so the JSON is parsed once per message: the
     expressions below refer to it many times. Fields are only filled for
-    messages whose status is 'ok'.
+    messages whose status is 'ok'. With ``named_numbers`` the texts NaN, Infinity
+    and -Infinity, which JSON has no numbers for, count as numbers.
     """
     v = F.col(value) if isinstance(value, str) else value
     m = F.col(parsed) if isinstance(parsed, str) else parsed
     fields = {name: m[name] for name in REPORT_FIELDS}
     types = {name: F.schema_of_variant(field) for name, field in fields.items()}
+    number = _is_number(types["degrees"])
+    if named_numbers:
+        number |= (types["degrees"] == "STRING") & F.try_variant_get(fields["degrees"], "$", "string").isin(*NAMED_NUMBERS)
     present = [field.isNotNull() for field in fields.values()]
     status = (
         F.when(v.isNull(), F.lit("null_value"))
@@ -76,7 +84,7 @@ def decode_columns(value: Column | str = "value", parsed: Column | str = "_parse
             ~(
                 _is_text_or_null(types["date"])
                 & _is_text_or_null(types["station_id"])
-                & (_is_number(types["degrees"]) | (types["degrees"] == F.lit("VOID")))
+                & (number | (types["degrees"] == F.lit("VOID")))
             ),
             F.lit("bad_type"),
         )

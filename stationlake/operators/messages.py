@@ -27,7 +27,7 @@ def encode_messages(readings: DataFrame) -> DataFrame:
     return encode_distinct(distinct_readings(readings, ["seq", "station_id", "date", "degrees"]))
 
 
-def decode_messages(messages: DataFrame, *kept: str) -> DataFrame:
+def decode_messages(messages: DataFrame, *kept: str, named_numbers: bool = False) -> DataFrame:
     """Each message parsed into a reading, or the reason it cannot be; ``kept`` names further columns to keep.
 
     ``status`` is the first of 'null_value', 'bad_json', 'missing_field',
@@ -35,7 +35,7 @@ def decode_messages(messages: DataFrame, *kept: str) -> DataFrame:
     'ok' messages.
     """
     parsed = messages.select("partition", "offset", "key", "value", *kept, parse_value("value").alias("_parsed"))
-    dec = decode_columns("value", "_parsed")
+    dec = decode_columns("value", "_parsed", named_numbers)
     return parsed.select(
         "partition",
         "offset",

@@ -120,6 +120,15 @@ def prepare_split(
         data = train.withColumn("in_test", F.lit(False)).unionByName(test.withColumn("in_test", F.lit(True)))
     else:
         raise ValueError(f"unknown split method {method!r}")
+    return _persisted_split(data, storage_level)
+
+
+def split_examples(examples: DataFrame, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> PreparedSplit:
+    """Examples with their feature vector, split by the hash of (id, date) and persisted for every fit."""
+    return _persisted_split(examples.withColumn("in_test", in_test("id", "date")), storage_level)
+
+
+def _persisted_split(data: DataFrame, storage_level: StorageLevel) -> PreparedSplit:
     data = data.persist(storage_level)
     counts = data.groupBy("in_test").count().collect()
     by = {r["in_test"]: r["count"] for r in counts}

@@ -297,3 +297,87 @@ SELECT station_id, count(*) FILTER (WHERE reason = 'bad_date') AS bad_date,
 FROM judged WHERE reason IN ('bad_date', 'no_degrees') GROUP BY station_id
 """
 )
+
+UNDO_DELIVERY_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """,
+rivals AS (
+  SELECT id, date, tmax, tmin, seq, 0 AS src, false AS faulty FROM stations
+  UNION ALL
+  SELECT id, date, tmax, tmin, seq, -1, received_at >= '2025-02-01' AND received_at < '2025-02-02' FROM acc
+),
+winner AS (SELECT * FROM rivals QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY seq DESC NULLS LAST, src DESC) = 1),
+sound AS (
+  SELECT *, true AS present FROM rivals WHERE NOT faulty
+  QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY seq DESC NULLS LAST, src DESC) = 1
+)
+SELECT id, date, CASE WHEN present THEN 'restore' ELSE 'remove' END AS action, w.tmax AS faulty_tmax, s.tmax, s.tmin, s.seq
+FROM winner w LEFT JOIN sound s USING (id, date) WHERE w.faulty
+"""
+)
+
+DAILY_INGEST_RUNS_SQL = (
+    "WITH "
+    + TYPED_CTE
+    + """,
+days AS (
+  SELECT CAST(received_at AS DATE) AS run_date, count(*) AS received, count(*) FILTER (reason IS NULL) AS accepted
+  FROM judged GROUP BY run_date
+),
+runs AS (SELECT id, date, CAST(received_at AS DATE) AS run_date, max(seq) AS seq FROM acc GROUP BY ALL),
+moves AS (
+  SELECT r.run_date, s.id IS NULL AND NOT EXISTS
+           (SELECT 1 FROM runs e WHERE e.id = r.id AND e.date = r.date AND e.run_date < r.run_date) AS inserted,
+         r.seq > greatest(coalesce(s.seq, -1),
+           coalesce((SELECT max(e.seq) FROM runs e WHERE e.id = r.id AND e.date = r.date AND e.run_date < r.run_date), -1)) AS later
+  FROM runs r LEFT JOIN stations s ON s.id = r.id AND s.date = r.date
+),
+counts AS (
+  SELECT run_date, count(*) FILTER (inserted) AS inserted, count(*) FILTER (later AND NOT inserted) AS replaced
+  FROM moves GROUP BY run_date
+)
+SELECT run_date, received, accepted, received - accepted AS rejected, coalesce(inserted, 0) AS inserted,
+       coalesce(replaced, 0) AS replaced,
+       (SELECT count(*) FROM stations) + CAST(sum(coalesce(inserted, 0)) OVER (ORDER BY run_date) AS BIGINT) AS table_rows
+FROM days LEFT JOIN counts USING (run_date)
+"""
+)
+
+STATION_OUTAGES_SQL = (
+    "WITH "
+    + MERGED_CTE
+    + """,
+last_day AS (SELECT CAST(max(received_at) AS DATE) - 1 AS e FROM readings),
+held AS (SELECT id, date FROM merged WHERE tmax IS NOT NULL AND NOT isnan(tmax)),
+calendar AS (
+  SELECT id, CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST((SELECT e FROM last_day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM held GROUP BY id
+),
+lacking AS (
+  SELECT id, date, date - CAST(row_number() OVER (PARTITION BY id ORDER BY date) AS INTEGER) AS run
+  FROM calendar ANTI JOIN held USING (id, date)
+),
+found AS (SELECT id, min(date) AS first_day, max(date) AS last_day, count(*) AS days FROM lacking GROUP BY id, run)
+SELECT f.*, last_day = (SELECT e FROM last_day) AS ongoing,
+       (SELECT count(DISTINCT seq) FROM judged j WHERE j.station_id = f.id AND j.day BETWEEN f.first_day AND f.last_day
+          AND (j.degrees IS NULL OR isnan(j.degrees))) AS empty_readings
+FROM found f
+"""
+)
+
+REPAIR_STATION_IDS_SQL = (
+    "WITH "
+    + MERGED_CTE
+    + """,
+wide AS (SELECT string_agg(chr(CAST(65281 + i AS INTEGER)), '' ORDER BY i) || chr(12288) AS w, string_agg(chr(CAST(33 + i AS INTEGER)), '' ORDER BY i) || ' ' AS p FROM range(94) t(i)),
+plain AS (
+  SELECT id, count(*) AS n, translate(trim(translate(id, (SELECT w FROM wide), (SELECT p FROM wide)), chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '),
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+  FROM merged GROUP BY id
+),
+meant AS (SELECT id, first_value(id) OVER (PARTITION BY plain ORDER BY n DESC, length(id), id) AS station FROM plain WHERE plain <> '')
+SELECT station, date, tmax, tmin, seq FROM merged JOIN meant USING (id)
+QUALIFY row_number() OVER (PARTITION BY station, date ORDER BY seq DESC NULLS LAST, id = station DESC, id) = 1
+"""
+)

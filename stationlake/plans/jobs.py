@@ -31,6 +31,8 @@ from stationlake.sources.topic import TopicSink
 DEFAULT_STATION = "S00000001"
 # Readings stored by a bounded ingest when no bound is given.
 DEFAULT_BOUND = 1000
+# Batches that may wait beside a lasting table before an ingest folds them in.
+MERGED_WHEN_READ = 10
 
 
 def _store(spark: SparkSession, folder: str, name: str, store: str | None = None) -> tuple[StationStore, str]:
@@ -231,16 +233,20 @@ def _ingest(
     readings = read_readings(spark, folder)
     result = None
     for _ in range(times):
-        result = ingest_readings(readings, table, sink, quarantine, max_records, progress_path=f"{root}/progress")
+        # A lasting table is rewritten only now and then; until then its readers merge the batches.
+        compact = store is None or table.pending_batches() >= MERGED_WHEN_READ
+        result = ingest_readings(
+            readings, table, sink, quarantine, max_records, compact=compact, progress_path=f"{root}/progress"
+        )
     return table, result
 
 
 def ingest_readings_job(
     spark: SparkSession, folder: str, max_records: int | None = None, store: str | None = None
 ) -> DataFrame:
-    """Batch ingest into a new version of the stored table; returns the stored table."""
-    table, _ = _ingest(spark, folder, "ingest", max_records, store=store)
-    return table.snapshot()
+    """Batch ingest into the stored table; returns the stored table."""
+    _, result = _ingest(spark, folder, "ingest", max_records, store=store)
+    return result.table
 
 
 def ingest_bounded(spark: SparkSession, folder: str, max_records: int | None = DEFAULT_BOUND) -> DataFrame:
@@ -295,11 +301,13 @@ def lowered_maxima(spark: SparkSession, folder: str) -> DataFrame:
     return stats_ops.lowered_maxima(before, after)
 
 
-def ingest_and_process(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_and_process(
+    spark: SparkSession, folder: str, max_records: int | None = None, store: str | None = None
+) -> DataFrame:
     """Ingest the feed, then process the stored table (statistics, sweep, saved tree)."""
-    store, _ = _ingest(spark, folder, "run")
-    root = store.root
-    result = process_stations(spark, store.snapshot(), f"{root}/models/dt_model_10", f"{root}/metrics")
+    table, result = _ingest(spark, folder, "run", max_records, store=store)
+    root = table.root
+    result = process_stations(spark, result.table, f"{root}/models/dt_model_10", f"{root}/metrics")
     return result.stats
 
 

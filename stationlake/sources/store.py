@@ -135,6 +135,10 @@ class StationStore:
     def _pending_of(self, version: Row) -> DataFrame:
         return self._batches().where(~F.col("batch").isin(version["batches"])).select(*STATION_COLUMNS)
 
+    def pending_batches(self) -> int:
+        """How many batches the current snapshot does not hold."""
+        return self._batches().where(~F.col("batch").isin(self._current()["batches"])).select("batch").distinct().count()
+
     def read(self) -> DataFrame:
         """The stored state: snapshot merged with pending batches, one row per (id, date)."""
         version = self._current()
