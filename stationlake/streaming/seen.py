@@ -1,27 +1,24 @@
-"""The readings a stream has handled, one bit for each arrival number.
+"""The readings a stream has handled, as a compact table of arrival numbers.
 
 A redelivered copy may come at any time, so a stream has to remember every ``seq`` it has
-handled. Numbers are kept in blocks of 32,768 as bitmaps, in Parquet, so a dense feed costs
-one bit a reading and no memory between micro-batches. (In a sparse feed every reading may need
-a bitmap of its own, which is mostly zeros and compresses well.)
+handled. The numbers lie sorted in Parquet files that store only the differences between neighbours: a
+dense feed takes a small part of a byte for each reading, a sparse one a few bytes, and nothing stays in memory
+between micro-batches.
 
-Each micro-batch writes the bits it adds to a folder named by its id and reads those of
+Each micro-batch writes the numbers it adds to a folder named by its id and reads those of
 earlier batches only, so a replayed micro-batch finds what it found before. Now and then all
-bits are written together, sorted by block; later batches read those and the additions since.
+numbers are sorted together; later batches read those and the additions since, and skip the
+files outside the range of their own numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BITS = "block bigint, bits binary, batch bigint"
-
-
-def _has_bit(bits: Column, seq: Column) -> Column:
-    place = F.bitmap_bit_position(seq)
-    byte = F.conv(F.hex(F.substring(bits, (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, (place % 8).cast("int")) == 1
+SEEN = "seq bigint, batch bigint"
+# Parquet settings that store sorted integers as packed differences.
+PACKED = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
 
 
 class SeenReadings:
@@ -30,44 +27,34 @@ class SeenReadings:
     def __init__(self, spark: SparkSession, path: str, gather_every: int = 20):
         self.spark, self.path, self.gather_every = spark, path.rstrip("/"), gather_every
         for name in ("added", "gathered"):
-            spark.createDataFrame([], BITS).write.mode("ignore").partitionBy("batch").parquet(f"{self.path}/{name}")
+            spark.createDataFrame([], SEEN).write.mode("ignore").partitionBy("batch").parquet(f"{self.path}/{name}")
 
-    def _bits(self, name: str) -> DataFrame:
-        return self.spark.read.schema(BITS).parquet(f"{self.path}/{name}")
+    def _numbers(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SEEN).parquet(f"{self.path}/{name}")
 
-    def _write(self, blocks: DataFrame, name: str, batch_id: int) -> None:
-        rows = blocks.select("block", "bits", F.lit(batch_id).cast("bigint").alias("batch"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{self.path}/{name}")
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows = rows.select("seq").repartitionByRange("seq").sortWithinPartitions("seq").withColumn("batch", F.lit(batch_id).cast("bigint"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**PACKED)
+        writer.partitionBy("batch").parquet(f"{self.path}/{name}")
 
     def before(self, batch_id: int) -> DataFrame:
-        """Bitmaps ``(block, bits)`` of everything handled before a micro-batch; a block may have several rows."""
-        gathered = self._bits("gathered").where(F.col("batch") < batch_id)
+        """Every number handled before a micro-batch, once."""
+        gathered = self._numbers("gathered").where(F.col("batch") < batch_id)
         newest = gathered.agg(F.max("batch")).first()[0]
-        added = self._bits("added").where(F.col("batch") < batch_id)
+        added = self._numbers("added").where(F.col("batch") < batch_id)
         if newest is None:
-            return added.select("block", "bits")
-        return gathered.where(F.col("batch") == newest).union(added.where(F.col("batch") > newest)).select("block", "bits")
+            return added.select("seq")
+        return gathered.where(F.col("batch") == newest).union(added.where(F.col("batch") > newest)).select("seq")
 
     def unseen(self, readings: DataFrame, batch_id: int) -> DataFrame:
         """``readings``, one row per seq, without those that an earlier micro-batch handled."""
-        block = F.bitmap_bucket_number("seq")
-        first, last = readings.agg(F.min(block), F.max(block)).first()
+        first, last = readings.agg(F.min("seq"), F.max("seq")).first()
         if first is None:
             return readings
-        # Sorted files let the scan skip the blocks that the readings are not in.
-        known = self.before(batch_id).where(F.col("block").between(first, last)).groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits"))
-        joined = readings.withColumn("block", block).join(known, "block", "left")
-        return joined.where(F.col("bits").isNull() | ~_has_bit(F.col("bits"), F.col("seq"))).select(*readings.columns)
+        return readings.join(self.before(batch_id).where(F.col("seq").between(first, last)), "seq", "left_anti").select(*readings.columns)
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
-        """Remember the readings of a micro-batch."""
-        block = F.bitmap_bucket_number("seq").alias("block")
-        self._write(readings.groupBy(block).agg(F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits")), "added", batch_id)
+        """Remember the readings of a micro-batch, all of them new."""
+        self._write(readings, "added", batch_id)
         if (batch_id + 1) % self.gather_every == 0:
-            together = self.before(batch_id + 1).groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits"))
-            self._write(together.repartitionByRange("block").sortWithinPartitions("block"), "gathered", batch_id)
-
-    def count(self) -> int:
-        """How many readings are remembered."""
-        together = self.before(1 << 62).groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits"))
-        return together.agg(F.coalesce(F.sum(F.bitmap_count("bits")), F.lit(0))).first()[0]
+            self._write(self.before(batch_id + 1), "gathered", batch_id)

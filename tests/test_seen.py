@@ -1,4 +1,4 @@
-"""The compact memory of handled readings, and decoding of messages with surplus fields."""
+"""The compact record of handled readings, and decoding of messages with surplus fields."""
 
 from __future__ import annotations
 
@@ -28,16 +28,16 @@ def test_each_reading_is_new_once(spark, tmp_path):
         assert numbers(seen.unseen(rows, i)) == want  # a replay finds what the batch found before
         seen.add(seen.unseen(rows, i), i)
         done |= set(batch)
-    assert seen.count() == len(done)
+    assert numbers(seen.before(99)) == sorted(done)
     again = SeenReadings(spark, str(tmp_path / "seen"), gather_every=2)
     assert numbers(again.unseen(spark.createDataFrame([(11,), (12,)], "seq long"), 6)) == [12]
 
 
-def test_a_dense_feed_takes_a_bit_a_reading(spark, tmp_path):
+def test_a_dense_feed_takes_little_room(spark, tmp_path):
     seen = SeenReadings(spark, str(tmp_path / "seen"))
-    seen.add(spark.range(1, 1_000_001).withColumnRenamed("id", "seq"), 0)
-    assert seen.count() == 1_000_000
-    assert seen.before(1).agg(F.sum(F.octet_length("bits"))).first()[0] <= 1_000_000 / 8 + 4096
+    seen.add(spark.range(1, 1_000_001).withColumnRenamed("id", "seq").repartition(5), 0)
+    assert seen.before(1).distinct().count() == 1_000_000
+    assert sum(f.stat().st_size for f in (tmp_path / "seen").rglob("*.parquet")) < 1_000_000 / 8
 
 
 def test_copies_across_restarts_count_once(spark, tmp_path):
