@@ -6,10 +6,11 @@ virtual node clockwise whose shard still has room; a shard is full at
 ``1 + slack`` times the mean load. When a shard is added, only cells next to
 its virtual nodes, and those that overflowed, change their place.
 
-Equal texts share a cell and so a shard. Only a cell heavier than a quarter of
-a shard is cut, by document id, into parts as heavy as an ordinary cell.
+Equal texts share a cell and so a shard. Only a text whose copies weigh more than a quarter
+of a shard is cut, by document id, into parts as heavy as an ordinary cell. Other texts of its cell
+stay together.
 
-The driver sees only sums for each cell: at most twice ``CELLS`` rows, whatever
+The driver sees only sums for cells and parts: at most about twice ``CELLS`` rows, whatever
 the size of the corpus.
 """
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from stationlake.llm.common import read_corpus, saved
 
 CELLS = 1 << 16
+CROWDED = 64
+"""A cell with more than this part of all rows is numbered in pieces, so that no task gets all its rows."""
 
 
 def ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
@@ -85,27 +88,42 @@ def shard_documents(
     )
     sums = [F.sum("size").alias("load"), F.count("*").alias("n")]
     cells = rows.groupBy("cell").agg(*sums).collect()
-    total = sum(c["load"] for c in cells)
-    heavy = {c["cell"]: -(-c["load"] * CELLS // total) for c in cells if c["load"] * shards * 4 > total and c["n"] > 1}
+    total, count = sum(c["load"] for c in cells), sum(c["n"] for c in cells)
+    heavy = lambda r: r["load"] * shards * 4 > total and r["n"] > 1
+    of_cells = lambda chosen: rows.join(F.broadcast(spark.createDataFrame([(c,) for c in chosen], "cell int")), "cell", "left_semi")
 
     spark = docs.sparkSession
-    parts = spark.createDataFrame([(c, int(p)) for c, p in heavy.items()], "cell int, parts int")
-    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts"))).cast("int")
-    rows = rows.join(F.broadcast(parts), "cell", "left").withColumn("part", part).drop("parts")
-    units = [(c["cell"], 0, c["load"], c["n"]) for c in cells if c["cell"] not in heavy]
-    if heavy:
-        cut = rows.join(F.broadcast(parts.select("cell")), "cell", "left_semi")
-        units += [(r["cell"], r["part"], r["load"], r["n"]) for r in cut.groupBy("cell", "part").agg(*sums).collect()]
-    units.sort()
+    suspects = {c["cell"] for c in cells if heavy(c)}
+    # Fewer than four texts a shard can be that heavy.
+    limit = F.col("load") * shards * 4 > total
+    texts = of_cells(suspects).groupBy("cell", "place").agg(*sums).where(limit & (F.col("n") > 1)).collect() if suspects else []
+    pieces = {c["cell"]: -(-c["n"] * CROWDED // count) for c in cells if c["n"] * CROWDED > count}
+    cut = spark.createDataFrame([(t["cell"], t["place"], -(-t["load"] * CELLS // total)) for t in texts], "cell int, place long, parts long")
+    crowded = spark.createDataFrame(list(pieces.items()), "cell int, pieces long")
+    share = lambda name, of: F.pmod(F.xxhash64("id", F.lit(name)), F.col(of))
+    rows = rows.join(F.broadcast(cut), ["cell", "place"], "left").join(F.broadcast(crowded), "cell", "left")
+    rows = rows.withColumn("part", F.when(F.col("parts").isNull(), 0).otherwise(share("part", "parts") + 1).cast("int"))
+    whole = F.col("pieces").isNull() | (F.col("part") > 0)
+    rows = rows.withColumn("piece", F.when(whole, 0).otherwise(share("piece", "pieces")).cast("int")).drop("parts", "pieces")
+
+    divided = suspects | set(pieces)
+    units = [(c["cell"], 0, 0, c["load"], c["n"]) for c in cells if c["cell"] not in divided]
+    if divided:
+        units += [tuple(r) for r in of_cells(divided).groupBy("cell", "part", "piece").agg(*sums).collect()]
+    loads: dict[tuple[int, int], int] = {}
+    for cell, part, _, load, _ in sorted(units):
+        loads[cell, part] = loads.get((cell, part), 0) + load
+    home = dict(zip(loads, place_on_ring([(cell, load) for (cell, _), load in loads.items()], shards, virtual_nodes, slack), strict=True))
     first, placed = [0] * shards, []
-    for (cell, part_no, _, n), shard in zip(units, place_on_ring([(u[0], u[2]) for u in units], shards, virtual_nodes, slack), strict=True):
-        placed.append((cell, part_no, shard, first[shard]))
+    for cell, part, piece, _, n in sorted(units):
+        shard = home[cell, part]
+        placed.append((cell, part, piece, shard, first[shard]))
         first[shard] += n
-    places = spark.createDataFrame(placed, "cell int, part int, shard int, first_slot long")
-    number = F.row_number().over(Window.partitionBy("cell", "part").orderBy("place", "id"))
+    places = spark.createDataFrame(placed, "cell int, part int, piece int, shard int, first_slot long")
+    number = F.row_number().over(Window.partitionBy("cell", "part", "piece").orderBy("place", "id"))
     return (
         rows.withColumn("number", number)
-        .join(F.broadcast(places), ["cell", "part"])
+        .join(F.broadcast(places), ["cell", "part", "piece"])
         .select("id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("number") - 1).alias("slot"))
     )
 

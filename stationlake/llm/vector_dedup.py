@@ -99,8 +99,8 @@ def compare_blocks(table: pa.Table, least: float) -> pa.Table:
 def near_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Every vector with the number of its near duplicates and its group.
 
-    Vectors are compared only when labels are equal and not null. Vectors that
-    are null, zero, of another length than most of their label, or hold a null, NaN or infinity have no links. Equal
+    Vectors are compared only when labels are equal and not null, and only those of equal length can be
+    near. Vectors that are null, zero, or hold a null, NaN or infinity have no links. Equal
     vectors are searched once and counted as often as they occur. Rows that repeat an
     id count as vectors of their own. Other columns are not read.
 
@@ -114,11 +114,13 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
     nodes = rows.where("usable").groupBy("node").agg(F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"))
     nodes = saved(nodes.withColumn("size", F.size("vector")), "nodes")
 
-    counts = {r["label"]: r["count"] for r in nodes.groupBy("label").count().collect()}
+    # Each label's vectors of one length are searched by themselves; their number stands for the label from here on.
+    spaces = [tuple(r) for r in nodes.groupBy("label", "size").count().orderBy("label", "size").collect()]
+    counts = {i: count for i, (_, _, count) in enumerate(spaces)}
     if not counts:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    by_size = nodes.groupBy("label", "size").count().groupBy("label").agg(F.max_by("size", "count").alias("size"))
-    nodes = nodes.join(F.broadcast(by_size), ["label", "size"])
+    numbers = vectors.sparkSession.createDataFrame([(label, size, i) for i, (label, size, _) in enumerate(spaces)], "label int, size int, space int")
+    nodes = nodes.join(F.broadcast(numbers), ["label", "size"]).drop("label", "size").withColumnRenamed("space", "label")
     sample = nodes.withColumn("turn", F.row_number().over(Window.partitionBy("label", F.pmod("node", F.lit(64))).orderBy("node")))
     centre = centres(sample.where(F.col("turn") <= SAMPLE // 64 // len(counts) + 1).select("label", "vector").toPandas(), counts)
 

@@ -9,10 +9,12 @@ import os
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stationlake.llm import (
@@ -136,6 +138,26 @@ def test_shards_have_equal_bytes_and_whole_groups(docs, repeated, nothing, texts
     assert sharding.shard_documents(nothing).count() == 0
 
 
+def test_equal_texts_stay_together_beside_a_heavy_one(spark):
+    """A third of all rows are one long text, and half of them are empty; a few small texts share the long one's cell."""
+    heavy = "many copies " * 20
+    same_cell = F.shiftrightunsigned(F.xxhash64(F.concat(F.lit("t"), "id")), 48) == F.shiftrightunsigned(F.xxhash64(F.lit(heavy)), 48)
+    small = [f"t{r['id']}" for r in spark.range(400_000).where(same_cell).collect()]
+    assert small
+    texts = [heavy] * 3000 + [None, ""] * 2500 + small * 20 + [f"other {i}" for i in range(1000)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    load, slots, home = Counter(), defaultdict(list), defaultdict(set)
+    for r in rows:
+        text = texts[r["id"]] or ""
+        assert (r["size"], r["text_crc32"]) == (len(text) + 1, crc32(text.encode()))
+        load[r["shard"]] += r["size"]
+        slots[r["shard"]].append(r["slot"])
+        home[text].add(r["shard"])
+    assert len(rows) == len(texts) and max(load.values()) < 1.1 * min(load.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert [len(home[text]) for text in (*small, "")] == [1] * (len(small) + 1) and len(home[heavy]) == 8
+
+
 def test_another_shard_moves_few_cells():
     loads = [(cell, 1) for cell in range(0, sharding.CELLS, 16)]
     before, after = (sharding.place_on_ring(loads, n, 128, 0.1) for n in (8, 9))
@@ -273,6 +295,7 @@ def test_near_duplicate_vectors(spark):
         rows.append((i, [float(x) for x in base], i % 2, "x"))
     rows += [(400, rows[3][1], 1, "x"), (401, rows[3][1], None, "x"), (402, None, 1, "x"), (403, [0.0] * 16, 1, "x")]
     rows += [(404, [float("nan")] * 16, 1, "x"), (405, [None] * 16, 1, "x"), (406, [1.0, 2.0], 1, "x")]
+    rows += [(407, [1.0, 2.0], 1, "x"), (408, [1.0, 2.01], 1, "x"), (409, [1.0, 2.0], 0, "x")]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int, node string")
     found = vector_dedup.near_duplicates(vectors).cache()
     x = np.array([r[1] for r in rows[:401]], np.float32).astype(float)
@@ -281,7 +304,8 @@ def test_near_duplicate_vectors(spark):
     linked = (x @ x.T >= 0.98) & (label[:, None] == label) & ~np.eye(401, dtype=bool)
     got = {r["id"]: r["n_links"] for r in found.collect()}
     assert [got[i] for i in range(401)] == linked.sum(1).tolist()
-    assert all(got[i] == 0 for i in range(401, 407))
+    assert [got[i] for i in range(401, 410)] == [0, 0, 0, 0, 0, 2, 2, 2, 0]
+    assert {r["component_id"] for r in found.where("id BETWEEN 406 AND 408").collect()} == {406}
     assert vector_dedup.audit_recall(vectors, found, vectors["vec_id"] % 50 == 0) >= 0.9
     assert vector_dedup.near_duplicates(vectors.limit(0)).count() == 0
 
