@@ -9,6 +9,10 @@ from stationlake.session import work_dir
 from stationlake.sources.tables import table_path
 
 
+HEAVY = 64
+"""A key with more than this part of all rows is spread over several partitions."""
+
+
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A corpus table (documents, labels, embeddings) of a folder of Parquet tables."""
     return spark.read.parquet(table_path(folder, name))
@@ -45,6 +49,20 @@ def rows_with_keys(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str)
     return keyed.join(keys.select(F.col("key").alias(name)), name).dropDuplicates([name]).select(*docs.columns)
 
 
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str, spread_by: str, total: int) -> DataFrame:
+    """``rows`` joined to ``keyed``, which has one row for each key, and in ``n`` how many of the ``total`` rows have it.
+
+    The rows of a key with more than one in HEAVY of them are dealt over several partitions by ``spread_by``, each
+    with a copy of the key's row. There are fewer than HEAVY such keys, so their list may be broadcast.
+    """
+    is_heavy = F.col("n") * HEAVY > total
+    pieces = F.when(is_heavy, F.ceil(F.col("n") * HEAVY / total)).otherwise(1)
+    rows = rows.join(F.broadcast(keyed.where(is_heavy).select(key, pieces.alias("pieces"))), key, "left")
+    rows = rows.withColumn("piece", F.coalesce(F.pmod(F.xxhash64(spread_by), "pieces"), F.lit(0))).drop("pieces")
+    keyed = keyed.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))).drop("n")
+    return rows.join(keyed, [key, "piece"]).drop("piece")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of a graph given by long columns ``a`` and ``b``.
 
@@ -52,18 +70,20 @@ def components(edges: DataFrame) -> DataFrame:
     root is the smallest node of its component, which has no row itself.
     Large-star and small-star steps alternate until nothing changes. Both find a node's
     least neighbour with an aggregate, combined in parallel, and join it to the node's
-    edges. Those of one node meet in one partition of that join, as rows of two numbers.
+    edges, which are spread over several partitions where they are many.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges, before = saved(edges, "edges"), None
+    state = lambda edges: edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("u").cast("decimal(38,0)"))).first()
+    edges = saved(edges, "edges")
+    before = state(edges)
     while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v <> m").select("v", "m").union(least).toDF("u", "v").distinct()
+        both, total = edges.union(edges.select("v", "u")), max(1, 2 * before[0])
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
+        large = join_counted(both.where("v > u"), least, "u", "v", total).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        small = join_counted(large, least, "u", "v", total).where("v <> m").select("v", "m").union(least.select("u", "m")).toDF("u", "v").distinct()
         edges = saved(small, "edges")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("u").cast("decimal(38,0)"))).first()
+        now = state(edges)
         if now == before:
             return edges.toDF("node", "root")
         before = now

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm.common import read_corpus, saved
+from stationlake.llm.common import join_counted, read_corpus, saved
 from stationlake.llm.words import mix, powers, slices, word_hashes
 
 LEAST_WORDS = 5
@@ -151,8 +151,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     distinct = worded_lines(texts, with_halves=True).groupBy("line").agg(F.min("at").alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
     distinct = saved(distinct, "distinct")
     near = lines_near_earlier_ones(texts, distinct).withColumn("near", F.lit(True))
-    repeated = distinct.join(near, "line", "left").where("near or n > 1").select("line", "first", "near")
-    gone = worded_lines(texts).join(repeated, "line").where(F.col("near") | (F.col("at") != F.col("first")))
+    repeated = distinct.join(near, "line", "left").where("near or n > 1").select("line", "first", "near", "n")
+    total = distinct.agg(F.sum("n")).first()[0] or 1
+    gone = join_counted(worded_lines(texts), repeated, "line", "at", total).where(F.col("near") | (F.col("at") != F.col("first")))
     removed = gone.groupBy("at.key").agg(F.collect_set("at.place").alias("removed"))
     parts = F.split("text", "\n", -1)
     kept = F.filter(parts, lambda _, i: ~F.array_contains("removed", i))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.llm import merkle, pieces, vector_codes
+from stationlake.llm.common import components
 
 # All texts are made up for the tests.
 TEXTS = [
@@ -135,3 +136,13 @@ def test_manifest_of_nothing_and_of_one_row(spark):
     row = merkle.proven_rows(docs, leaf, leaf).first()
     assert row["leaf"] == row["subroot"] == row["root"] == row["folded_root"] and row["verified"] and not row["path"]
     assert merkle.proven_rows(docs.where("false"), leaf, leaf).count() == 0
+
+
+def test_components_of_stars_and_chains(spark):
+    star = [(0, i) for i in range(1, 3000)]
+    chain = [(i, i + 1) for i in range(10_000, 10_060)]
+    pairs = [(20_001, 20_000), (20_001, 20_000), (5, 5), (30_000, 30_000)]
+    edges = spark.createDataFrame(star + chain + pairs, "a long, b long").repartition(5)
+    want = {i: 0 for i in range(1, 3000)} | {i: 10_000 for i in range(10_001, 10_061)} | {20_001: 20_000}
+    assert {r["node"]: r["root"] for r in components(edges).collect()} == want
+    assert components(edges.where("false")).count() == 0
