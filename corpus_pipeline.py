@@ -2,8 +2,10 @@
 
 Low-quality documents go, then exact copies, then all but one document of each group of
 near copies. What is left is mixed to the sources' target weights and packed into
-token sequences. Every stage is written as Parquet and read again by the next, so a lost
-job resumes from the last finished stage's files.
+token sequences. Every stage is written as Parquet and read again by the next, so an executor
+lost in one stage costs nothing of the stages before. A run that is started again begins anew.
+
+Rows with null ids, null texts or repeated rows are kept, dropped or merged as the stage's operator says.
 """
 
 from __future__ import annotations
