@@ -381,3 +381,35 @@ SELECT station, date, tmax, tmin, seq FROM merged JOIN meant USING (id)
 QUALIFY row_number() OVER (PARTITION BY station, date ORDER BY seq DESC NULLS LAST, id = station DESC, id) = 1
 """
 )
+
+SENSOR_BREAKS_SQL = (
+    "WITH "
+    + MERGED_CTE
+    + """,
+finite AS (SELECT id, date, tmax FROM merged WHERE isfinite(tmax)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY tmax) AS r, count(*) OVER (PARTITION BY date) AS m FROM finite),
+medians AS (SELECT date, tmax AS median FROM placed WHERE r = (m + 1) // 2),
+deviations AS (SELECT id, date, tmax - median AS d FROM finite JOIN medians USING (date)),
+ranked AS (
+  SELECT a.id, a.date, any_value(a.d) AS d, 2 * count(*) FILTER (b.d < a.d) + count(*) FILTER (b.d = a.d) + 1 AS twice_rank
+  FROM deviations a JOIN deviations b USING (id) GROUP BY a.id, a.date
+),
+summed AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY date) AS k, count(*) OVER (PARTITION BY id) AS n,
+         sum(twice_rank) OVER (PARTITION BY id ORDER BY date) AS total
+  FROM ranked
+),
+best AS (
+  SELECT id, n, k, CAST(abs(total - k * (n + 1)) AS BIGINT) AS strength FROM summed WHERE k < n
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY strength DESC, k) = 1
+),
+parts AS (
+  SELECT id, s.date, d, s.k > b.k AS later, row_number() OVER (PARTITION BY id, later ORDER BY d) AS r, count(*) OVER (PARTITION BY id, later) AS m
+  FROM summed s JOIN best b USING (id)
+)
+SELECT id, any_value(n) AS days, min(date) FILTER (later) AS break_date,
+       max(d) FILTER (later AND r = (m + 1) // 2) - max(d) FILTER (NOT later AND r = (m + 1) // 2) AS shift, any_value(strength) AS strength,
+       least(1, 2 * exp(-6 * CAST(any_value(strength) AS DOUBLE) ** 2 / (CAST(any_value(n) AS DOUBLE) ** 3 + any_value(n) ** 2))) AS p_value
+FROM parts JOIN best USING (id) GROUP BY id
+"""
+)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import forecast, ml, repairs
+from stationlake.operators import climate, forecast, ml, repairs
 from stationlake.operators import messages as message_ops
 from stationlake.operators import readings as reading_ops
 from stationlake.operators.latest import latest_per_day
@@ -71,6 +71,16 @@ def repair_station_ids(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(stored.schema).parquet(f"{root}/stations")
 
 
+def sensor_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The day from which each station's values shift against all others after an ingest, by how much, and how likely by chance."""
+    return climate.sensor_breaks(_written(_merged(spark, folder), f"{work_dir(spark, 'breaks')}/merged"))
+
+
+def comparable_station_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Station means after an ingest that can be compared although stations miss different days."""
+    return climate.comparable_station_means(_written(climate.station_histories(_merged(spark, folder)), f"{work_dir(spark, 'means')}/histories"))
+
+
 def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out days forecast from the day before by a depth-10 tree.
 
