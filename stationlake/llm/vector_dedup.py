@@ -124,7 +124,6 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
     sample = nodes.withColumn("turn", F.row_number().over(Window.partitionBy("label", F.pmod("node", F.lit(64))).orderBy("node")))
     centre = centres(sample.where(F.col("turn") <= SAMPLE // 64 // len(counts) + 1).select("label", "vector").toPandas(), counts)
 
-    apart = {i: np.stack([np.linalg.norm(c - one, axis=1) for one in c]) for i, c in centre.items()}
     reach = np.sqrt(max(0.0, 2 - 2 * least))  # distance of two unit vectors with that cosine
 
     @F.arrow_udf("array<int>")
@@ -134,7 +133,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "vec_
             v = v.values.to_numpy()
             near = centre[i] @ (v / np.linalg.norm(v))
             home = int(np.argmax(near))
-            visited = np.flatnonzero(near[home] - near[:home] <= reach * apart[i][home, :home] + 1e-9)
+            apart = np.sqrt(np.maximum(0, 2 - 2 * centre[i][:home] @ centre[i][home]))  # the centres have length 1
+            visited = np.flatnonzero(near[home] - near[:home] <= reach * apart + 1e-7)
             out.append(np.append(home, visited))
         return pa.array(out, pa.list_(pa.int32()))
 
