@@ -1,21 +1,27 @@
 """A Brown class-based bigram model of a corpus, and the log probability of every text.
 
 Every word belongs to one class. The model is
-P(class | previous class) * P(word | class). Classes come from exchange clustering: items are moved between
-classes as long as that raises the likelihood of the corpus's bigrams. An item is one of the
-most frequent words, or all other words with the same ending, so every word of
-any text has a class without a look-up in the whole vocabulary.
-
-Counts cover all training texts. The vocabulary grows with the corpus and stays
-distributed: frequent words, a fixed number, are sent to every task, and the
-others of each text are dealt by hash to the part of the vocabulary that holds them.
+P(class | class of the word before) * P(word | class). Classes come from exchange clustering, in two steps.
+
+1. Items are moved between classes as long as that raises the likelihood of the corpus's bigrams. An item is one of the
+   most frequent words, or all other words with the same ending. This gives every word of any text a first class
+   without a look-up in the vocabulary.
+2. Every other word of the vocabulary is then moved by itself to the class that fits the classes it follows. How often each word
+   follows each class is counted and stays distributed. All words move at once, each sweep raises
+   the likelihood, and only the class table travels between the sweeps.
+
+As the word before, a word counts with its first class; so a text can be scored without putting its words' classes
+back in order. Counts cover all training texts, and the words clustered one by one grow with the vocabulary. Frequent words, a fixed
+number, are sent to every task; the others of each text are dealt by hash to the part of the vocabulary that holds them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +34,15 @@ from stationlake.llm.words import ENDINGS, slices, word_hashes
 END = np.uint64(0)
 """Stands for the end of a text, which is a token and the context of the first word."""
 ITEMS = 1024
+FIRST_ENDING = ITEMS - ENDINGS
 CLASSES = 48
 FREQUENT = 1 << 15
 PRIOR = 0.1
 """Added to the count of every word, and of one unknown word for each class."""
 CELL_ROWS = 1 << 16
+STAY = 3.0
+"""How much likelier, as a natural logarithm, a word's contexts must be in another class for it to leave that of its ending."""
+SWEEPS = 6
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,53 +68,47 @@ def add_by_row(rows: np.ndarray, values: dict[str, np.ndarray]) -> tuple[np.ndar
 
 
 def count_words(texts: DataFrame, parts: int) -> DataFrame:
-    """Count of every distinct token of column ``text``, as sorted arrays dealt by hash."""
+    """Count of every distinct token of column ``text``, as (hash, count)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (some for whole in batches for some in slices(whole, 0)):
-            words, endings, _ = tokens(batch.column(0))
-            words, first, counts = np.unique(words, return_index=True, return_counts=True)
-            yield rows_by_part(_parts_of(words, parts), {"hashes": words.view(np.int64), "counts": counts, "endings": endings[first]})
+            words, counts = np.unique(tokens(batch.column(0))[0], return_counts=True)
+            yield rows_by_part(_parts_of(words, parts), {"hashes": words.view(np.int64), "counts": counts})
 
     def add(table: pa.Table) -> pa.Table:
-        hashes, counts, endings = (flat(table, c) for c in ("hashes", "counts", "endings"))
-        order = np.argsort(hashes, kind="stable")
-        hashes = hashes[order]
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        offsets = pa.array(np.append(np.arange(0, len(first), CELL_ROWS), len(first)), pa.int32())
-        columns = {"hashes": hashes[first], "counts": np.add.reduceat(counts[order], first), "endings": endings[order][first]}
-        lists = {k: pa.ListArray.from_arrays(offsets, pa.array(v)) for k, v in columns.items()}
-        return pa.table({"part": pa.array(np.full(len(offsets) - 1, table["part"][0].as_py()), pa.int32()), **lists})
+        words, sums = add_by_row(flat(table, "hashes"), {"count": flat(table, "counts")})
+        return pa.table({"hash": words, **sums})
 
-    schema = "part int, hashes array<long>, counts array<long>, endings array<int>"
-    return saved(texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema), "vocabulary")
+    counted = texts.mapInArrow(count, "part int, hashes array<long>, counts array<long>")
+    return saved(counted.groupBy("part").applyInArrow(add, "hash long, count long"), "vocabulary")
 
 
-def frequent_words(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the ``most`` most frequent tokens, most frequent first."""
-
-    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, counts = batch.column(0).flatten().to_numpy(), batch.column(1).flatten().to_numpy()
-            best = np.argsort(-counts, kind="stable")[:most]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[best]), pa.array(counts[best])], ["hash", "count"])
+def frequent_words(words: DataFrame, most: int = FREQUENT) -> pd.DataFrame:
+    """The rows of ``words`` (hash, count and others) down to the lowest level of frequency that at most ``most`` words reach.
 
-    rows = vocabulary.select("hashes", "counts").mapInArrow(top, "hash long, count long")
-    rows = rows.orderBy(F.desc("count"), "hash").limit(most).toPandas()
-    return rows["hash"].to_numpy(np.int64).view(np.uint64), rows["count"].to_numpy(np.int64)
+    A level is an eighth of a doubling. Only the number of words of each is gathered to find it.
+    """
+    level = F.floor(8 * F.log2("count"))
+    left, least = most, float("inf")
+    for row in sorted(words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        left -= row["words"]
+        if left < 0:
+            break
+        least = row["level"]
+    return words.where(level >= F.lit(least)).toPandas().sort_values(["count", "hash"], ascending=[False, True])
 
 
 class Items:
     """The clustering item of every token: a frequent word's own, or that of its ending."""
 
     def __init__(self, frequent: np.ndarray):
-        own = np.append(END, frequent[frequent != END][: ITEMS - ENDINGS - 1])
+        own = np.append(END, frequent[frequent != END][: FIRST_ENDING - 1])
         self.order = np.argsort(own)
         self.hashes = own[self.order]
 
     def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, self.order[at], ITEMS - ENDINGS + endings)
+        return np.where(self.hashes[at] == words, self.order[at], FIRST_ENDING + endings)
 
 
 def count_pairs(texts: DataFrame, items: Items) -> np.ndarray:
@@ -178,23 +182,122 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.
     return group
 
 
-def class_sizes(vocabulary: DataFrame, items: Items, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens and distinct words of each class."""
+def count_contexts(texts: DataFrame, items: Items, group: np.ndarray, parts: int) -> DataFrame:
+    """How often every word without an item of its own follows each class.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size, kinds = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            hashes, counts, endings = (batch.column(i).flatten().to_numpy() for i in range(3))
-            of = group[items.of(hashes.view(np.uint64), endings)]
-            size += np.bincount(of, counts, CLASSES).astype(np.int64)
-            kinds += np.bincount(of, minlength=CLASSES)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES), pa.int32()), pa.array(size), pa.array(kinds)], ["class", "size", "kinds"])
+    Rows hold sorted arrays, and no word is in two rows. A context is the class before, times CLASSES, plus the word's first class.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (some for whole in batches for some in slices(whole, 0)):
+            words, endings, _ = tokens(batch.column(0))
+            item = items.of(words, endings)
+            context = np.append(group[0], group[item[:-1]]) * CLASSES + group[item]
+            rest = item >= FIRST_ENDING
+            names, index = np.unique(words[rest], return_inverse=True)
+            pairs, counts = np.unique(index * CLASSES**2 + context[rest], return_counts=True)
+            words = names[pairs // CLASSES**2]
+            yield rows_by_part(_parts_of(words, parts), {"hashes": words.view(np.int64), "contexts": (pairs % CLASSES**2).astype(np.int16), "counts": counts})
+
+    def add(table: pa.Table) -> pa.Table:
+        hashes, contexts, counts = (flat(table, c) for c in ("hashes", "contexts", "counts"))
+        order = np.lexsort((contexts, hashes))
+        hashes, contexts = hashes[order], contexts[order]
+        first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (contexts[1:] != contexts[:-1])))
+        columns = {"hashes": hashes[first], "contexts": contexts[first], "counts": np.add.reduceat(counts[order], first)}
+        word = np.flatnonzero(np.append(True, np.diff(columns["hashes"]) != 0))
+        begin = word[np.append(True, np.diff(word // CELL_ROWS) != 0)]
+        offsets = pa.array(np.append(begin, len(first)), pa.int32())
+        lists = {k: pa.ListArray.from_arrays(offsets, pa.array(v)) for k, v in columns.items()}
+        return pa.table({"part": pa.array(np.full(len(begin), table["part"][0].as_py()), pa.int32()), **lists})
 
-    rows = vocabulary.select("hashes", "counts", "endings").mapInArrow(add, "class int, size long, kinds long")
-    size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in rows.groupBy("class").agg(F.sum("size").alias("size"), F.sum("kinds").alias("kinds")).collect():
-        size[row["class"]], kinds[row["class"]] = row["size"], row["kinds"]
-    return size, kinds
+    schema = "part int, hashes array<long>, contexts array<short>, counts array<long>"
+    return saved(texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema), "contexts")
+
+
+def best_classes(hashes: np.ndarray, contexts: np.ndarray, counts: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word's contexts begin, and the class they fit best; ``fit`` is the log probability of a class before, given the word's class."""
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    score = np.add.reduceat(counts[:, None] * fit[contexts // CLASSES], first)
+    score[np.arange(len(first)), contexts[first] % CLASSES] += STAY
+    return first, score.argmax(1)
+
+
+def class_table(contexts: DataFrame, fit: np.ndarray) -> np.ndarray:
+    """How often each class is followed by each other one, when every word is in the class that fits it best."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES**2, np.int64)
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            hashes, before, counts = (c.flatten().to_numpy() for c in row.columns)
+            first, best = best_classes(hashes, before, counts, fit)
+            own = np.repeat(best, np.diff(np.append(first, len(hashes))))
+            np.add.at(table, before // CLASSES * CLASSES + own, counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES**2), pa.int32()), pa.array(table)], ["cell", "count"])
+
+    counted = contexts.select("hashes", "contexts", "counts").mapInArrow(count, "cell int, count long")
+    out = np.zeros(CLASSES**2)
+    for row in counted.groupBy("cell").agg(F.sum("count").alias("total")).collect():
+        out[row["cell"]] = row["total"]
+    return out.reshape(CLASSES, CLASSES)
+
+
+@dataclass
+class ClassModel:
+    """A trained model: each item's first class, every word's own class, and how often class follows class."""
+
+    items: Items
+    group: np.ndarray
+    words: DataFrame
+    """(part, hashes, counts, classes) of all words without an item of their own."""
+    known: pd.DataFrame
+    """(hash, count, class) of the items' own words and of other frequent ones."""
+    follow: np.ndarray
+    kinds: np.ndarray
+    """Distinct words of each class."""
+
+    def steps(self) -> np.ndarray:
+        """Log10 of P(class | class before), less the size of the class that a word's count is to be divided by."""
+        size = self.follow.sum(0)
+        share = (size + 1) / (size.sum() + CLASSES)
+        step = np.log10((self.follow + 5 * share) / (self.follow.sum(1, keepdims=True) + 5))
+        return step - np.log10(size + PRIOR * (self.kinds + 1))
+
+
+def learn_classes(texts: DataFrame, parts: int) -> ClassModel:
+    """Cluster all words of column ``text`` and count how their classes follow each other."""
+    frequent = frequent_words(count_words(texts, parts))
+    items = Items(frequent["hash"].to_numpy(np.int64).view(np.uint64))
+    pairs = count_pairs(texts, items)
+    group = exchange(pairs)
+    contexts = count_contexts(texts, items, group, parts)
+
+    member = np.eye(CLASSES)[group]
+    own = member.T @ pairs[:, :FIRST_ENDING] @ member[:FIRST_ENDING]
+    follow = member.T @ pairs @ member
+    for _ in range(SWEEPS):
+        before = (follow.sum(1, keepdims=True) + 1) / (follow.sum() + CLASSES)
+        fit = np.log((follow + before) / (follow.sum(0) + 1))
+        last, follow = follow, own + class_table(contexts, fit)
+        if (follow == last).all():
+            break
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            hashes, before, counts = (c.flatten().to_numpy() for c in row.columns[1:])
+            first, best = best_classes(hashes, before, counts, fit)
+            values = hashes[first], np.add.reduceat(counts, first), best.astype(np.int16)
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(first)], pa.int32()), pa.array(v)) for v in values]
+            yield pa.RecordBatch.from_arrays([row.column(0), *lists], ["part", "hashes", "counts", "classes"])
+
+    words = saved(contexts.mapInArrow(choose, "part int, hashes array<long>, counts array<long>, classes array<short>"), "classes")
+    single = words.select(F.inline(F.arrays_zip("hashes", "counts", "classes"))).toDF("hash", "count", "class")
+    named = pd.DataFrame({"hash": items.hashes.view(np.int64), "count": pairs.sum(0)[items.order].astype(np.int64), "class": group[items.order]})
+    named = named[named["count"] > 0]
+    kinds = np.bincount(named["class"], minlength=CLASSES)
+    for row in single.groupBy("class").agg(F.count("*").alias("words")).collect():
+        kinds[row["class"]] += row["words"]
+    return ClassModel(items, group, words, pd.concat([named, frequent_words(single)]), follow, kinds)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,76 +310,75 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     Returns (id, n_tokens, n_known, train_tokens, base_score, score).
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    corpus = texts.where("training").select("text")
     parts = part_count(texts)
-    vocabulary = count_words(corpus, parts)
-    frequent, counts = frequent_words(vocabulary, FREQUENT)
-    items = Items(frequent)
-    pairs = count_pairs(corpus, items)
-    group = exchange(pairs)
-    size, kinds = class_sizes(vocabulary, items, group)
+    return score_with(learn_classes(texts.where("training").select("text"), parts), texts, parts)
 
-    total, distinct = int(size.sum()), kinds.sum()
-    member = np.eye(CLASSES)[group]
-    follow = member.T @ pairs @ member
-    share = (size + 1) / (total + CLASSES)
-    step = np.log10((follow + 5 * share) / (follow.sum(1, keepdims=True) + 5))
-    step -= np.log10(size + PRIOR * (kinds + 1))
-    by_hash = np.argsort(frequent)
-    frequent, logs = np.append(frequent[by_hash], np.uint64(2**64 - 1)), np.append(np.log10(counts[by_hash] + PRIOR), 0)
-    start_class = group[0]
+
+def score_with(model: ClassModel, texts: DataFrame, parts: int) -> DataFrame:
+    """Scores of ``texts`` (id, text); ``parts`` is the number that the model's words were dealt to."""
+    items, group, step = model.items, model.group, model.steps()
+    known_words = model.known.assign(hash=model.known["hash"].to_numpy(np.int64).view(np.uint64)).sort_values("hash")
+    frequent = np.append(known_words["hash"].to_numpy(np.uint64), np.uint64(2**64 - 1))
+    logs = np.append(np.log10(known_words["count"].to_numpy(float) + PRIOR), 0)
+    classes = np.append(known_words["class"].to_numpy(np.int64), 0)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a text's classes and frequent words give, and its other words."""
+        """What a text's frequent words give, and its other words with their contexts."""
         for batch in (some for whole in batches for some in slices(whole, 1)):
             words, endings, begin = tokens(batch.column(1))
             of = group[items.of(words, endings)]
-            before = np.append(start_class, of[:-1])
+            before = np.append(group[0], of[:-1])
             at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-            known = frequent[at] == words
+            known = (frequent[at] == words) & (at < len(frequent) - 1)
             first = begin[:-1]
-            sums = [np.add.reduceat(x, first) if len(first) else x for x in (step[before, of], np.where(known, logs[at], 0.0), known.astype(np.int64))]
-            rare = np.append(0, np.cumsum(~known))[begin]
-            lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(words[~known].view(np.int64)))
-            columns = [batch.column(0), batch.column(2), pa.array(np.diff(begin)), *map(pa.array, sums), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n_tokens", "steps", "words", "known", "rare"])
+            values = np.where(known, step[before, classes[at]], 0.0), np.where(known, logs[at], 0.0), known.astype(np.int64)
+            sums = [np.add.reduceat(x, first) if len(first) else x for x in values]
+            rare = pa.array(np.append(0, np.cumsum(~known))[begin], pa.int32())
+            contexts = (before * CLASSES + of)[~known].astype(np.int16)
+            lists = [pa.ListArray.from_arrays(rare, pa.array(v)) for v in (words[~known].view(np.int64), contexts)]
+            columns = [batch.column(0), batch.column(2), pa.array(np.diff(begin)), *map(pa.array, sums), *lists]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n_tokens", "steps", "words", "known", "rare", "contexts"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(batch.column(1)).to_numpy())
-            hashes = batch.column(1).flatten().to_numpy()
-            yield rows_by_part(_parts_of(hashes.view(np.uint64), parts), {"rows": rows, "hashes": hashes})
+            hashes, contexts = batch.column(1).flatten().to_numpy(), batch.column(2).flatten().to_numpy()
+            yield rows_by_part(_parts_of(hashes.view(np.uint64), parts), {"rows": rows, "hashes": hashes, "contexts": contexts})
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-        rows, words = flat(asked, "rows"), flat(asked, "hashes")
-        hashes, counts = flat(held, "hashes"), flat(held, "counts")
+        rows, words, contexts = (flat(asked, c) for c in ("rows", "hashes", "contexts"))
+        hashes, counts, own = (flat(held, c) for c in ("hashes", "counts", "classes"))
         order = np.argsort(hashes, kind="stable")
-        hashes, counts = np.append(hashes[order], 0), np.append(counts[order], 0)
+        hashes, counts, own = (np.append(v[order], 0) for v in (hashes, counts, own))
         at = np.searchsorted(hashes[:-1], words)
         found = np.where(hashes[at] == words, counts[at], 0)
-        rows, sums = add_by_row(rows, {"words": np.log10(found + PRIOR), "known": (found > 0).astype(np.int64)})
+        # An unknown word is in the class of its ending.
+        steps = step[contexts // CLASSES, np.where(found > 0, own[at], contexts % CLASSES)]
+        rows, sums = add_by_row(rows, {"steps": steps, "words": np.log10(found + PRIOR), "known": (found > 0).astype(np.int64)})
         return pa.Table.from_batches([rows_by_part(rows % parts, {"rows": rows, **sums})])
 
     def gather(found: pa.Table) -> pa.Table:
-        rows, sums = add_by_row(flat(found, "rows"), {c: flat(found, c) for c in ("words", "known")})
+        rows, sums = add_by_row(flat(found, "rows"), {c: flat(found, c) for c in ("steps", "words", "known")})
         return pa.table({"row": rows, **sums})
 
     id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, row long, n_tokens long, steps double, words double, known long, rare array<long>"
+    schema = f"id {id_type}, row long, n_tokens long, steps double, words double, known long, rare array<long>, contexts array<short>"
     scored = saved(texts.select("id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(local, schema), "scored")
-    asked = scored.where(F.size("rare") > 0).select("row", "rare").mapInArrow(deal, "part int, rows array<long>, hashes array<long>")
-    held = vocabulary.select("part", "hashes", "counts").groupBy("part")
-    found = asked.groupBy("part").cogroup(held).applyInArrow(look_up, "part int, rows array<long>, words array<double>, known array<long>")
-    rare = found.groupBy("part").applyInArrow(gather, "row long, words double, known long").toDF("row", "rare_words", "rare_known")
-    words = F.col("words") + F.coalesce("rare_words", F.lit(0.0))
-    base = float(np.log10(total + PRIOR * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    asked = scored.where(F.size("rare") > 0).select("row", "rare", "contexts")
+    asked = asked.mapInArrow(deal, "part int, rows array<long>, hashes array<long>, contexts array<short>")
+    sums = "steps {0}, words {0}, known {1}"
+    found = asked.groupBy("part").cogroup(model.words.groupBy("part")).applyInArrow(look_up, f"part int, rows array<long>, {sums.format('array<double>', 'array<long>')}")
+    rare = found.groupBy("part").applyInArrow(gather, f"row long, {sums.format('double', 'long')}").toDF("row", "rare_steps", "rare_words", "rare_known")
+    total = int(model.follow.sum())
+    base = float(np.log10(total + PRIOR * (model.kinds.sum() + 1)))
+    both = lambda name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
+    return scored.drop("rare", "contexts").join(rare, "row", "left").select(
         "id",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        both("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (words - F.col("n_tokens") * base).alias("base_score"),
-        (words + F.col("steps")).alias("score"),
+        (both("words") - F.col("n_tokens") * base).alias("base_score"),
+        (both("words") + both("steps")).alias("score"),
     )
 
 

@@ -13,6 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -352,6 +353,50 @@ def test_language_model(docs, repeated, nothing, texts):
     assert language_model.score_texts(nothing, nothing["doc_id"] > 0).count() == 0
 
 
+def test_language_model_equals_a_plain_class_model(spark, docs, texts):
+    corpus = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    model = language_model.learn_classes(corpus.select("text"), 3)
+    known = {r["hash"]: r["class"] for r in model.known.to_dict("records")}
+    for row in model.words.collect():
+        known |= dict(zip(row["hashes"], row["classes"], strict=True))
+    read = {i: language_model.tokens(pa.array([t or ""]))[:2] for i, t in texts.items()}
+    first = lambda hashes, endings: model.group[model.items.of(hashes, endings)].tolist()
+    steps = {i: list(zip([model.group[0], *first(*t)], t[0].view(np.int64).tolist(), strict=False)) for i, t in read.items()}
+
+    counts = Counter(word for text in steps.values() for _, word in text)
+    follow = Counter((before, known[word]) for text in steps.values() for before, word in text)
+    size, kinds, total = Counter(), Counter(known.values()), sum(counts.values())
+    left = Counter()
+    for (before, own), n in follow.items():
+        size[own] += n
+        left[before] += n
+    assert set(known) == set(counts)
+
+    def log(before, word):
+        own = known[word]
+        step = (follow[before, own] + 5 * (size[own] + 1) / (total + language_model.CLASSES)) / (left[before] + 5)
+        return np.log10(step * (counts[word] + 0.1) / (size[own] + 0.1 * (kinds[own] + 1)))
+
+    for r in language_model.score_with(model, corpus.toDF("id", "text"), 3).collect():
+        assert r["score"] == pytest.approx(sum(log(*s) for s in steps[r["id"]]))
+
+
+def test_rare_words_are_clustered_by_what_they_follow(spark):
+    # Made-up words of two kinds that alternate, a few of them often. Their endings say nothing about the kind.
+    draw = random.Random(8)
+    kinds = [[f"{kind}{i}x{draw.randrange(900)}" for i in range(3000)] for kind in "ab"]
+    texts = [" ".join(draw.choice(kinds[i % 2][: draw.choice((50, 3000))]) for i in range(400)) for _ in range(300)]
+    model = language_model.learn_classes(spark.createDataFrame([(t,) for t in texts], "text string"), 2)
+    found = {h: c for row in model.words.collect() for h, c in zip(row["hashes"], row["classes"], strict=True)}
+    assert len(found) > 4000
+    together = Counter()
+    for kind, words in enumerate(kinds):
+        hashes = language_model.tokens(pa.array([" ".join(words)]))[0][:-1].view(np.int64).tolist()
+        together.update((found[h], kind) for h in hashes if h in found)
+    pure = sum(max(together[c, 0], together[c, 1]) for c in set(found.values()))
+    assert pure > 0.9 * len(found)
+
+
 def test_exchange_finds_alternating_classes():
     often = np.arange(1, 9)
     pairs = np.outer(often, often).astype(float)
