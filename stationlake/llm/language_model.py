@@ -217,8 +217,9 @@ def count_contexts(texts: DataFrame, items: Items, group: np.ndarray, parts: int
 
 def best_classes(hashes: np.ndarray, contexts: np.ndarray, counts: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word's contexts begin, and the class they fit best; ``fit`` is the log probability of a class before, given the word's class."""
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    score = np.add.reduceat(counts[:, None] * fit[contexts // CLASSES], first)
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    first, word = np.flatnonzero(new), np.cumsum(new) - 1
+    score = np.bincount(word * CLASSES + contexts // CLASSES, counts, len(first) * CLASSES).reshape(-1, CLASSES) @ fit
     score[np.arange(len(first)), contexts[first] % CLASSES] += STAY
     return first, score.argmax(1)
 
