@@ -136,15 +136,17 @@ class Bins:
             if room > size:
                 insort(open_bins, (room - size, b))
 
-    def improve(self, width: int = 24, rounds: int = 4) -> None:
+    def improve(self, width: int = 24) -> None:
         """Local search: empty the emptiest sequences into the others.
 
         For each underfull sequence, emptiest first, every piece is moved where
         it fits, or exchanged for one or two shorter pieces of a fuller
         sequence whose room it fills better. Each step moves length to the fuller
-        sequence, which raises the sum of squared fill, so the search ends.
+        sequence, which raises the sum of squared fill, so the search ends: when the ``width`` emptiest sequences
+        can give nothing more, or when no packing has fewer sequences.
         """
-        for _ in range(rounds):
+        fewest = -(-int(self.lengths.sum()) // self.capacity)
+        while sum(map(bool, self.bins)) > fewest:
             order = sorted((b for b in range(len(self.bins)) if self.bins[b] and self.free[b]), key=lambda b: -self.free[b])
             changed = False
             for at, low in enumerate(order[:width]):

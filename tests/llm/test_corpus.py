@@ -197,6 +197,20 @@ def test_local_search_empties_a_sequence():
     assert all(sum(size for size, _ in b) + free == 10 for b, free in zip(bins.bins, bins.free, strict=True))
 
 
+def test_local_search_goes_on_until_nothing_moves():
+    lengths = np.random.default_rng(1).integers(650, 720, 1000)
+    bins = packing.Bins(lengths, 2048)
+    bins.best_fit()
+    before = len(bins.bins)
+    bins.improve()
+    assert sum(map(bool, bins.bins)) < 0.97 * before
+    placed = sorted(piece for members in bins.bins for _, piece in members)
+    assert placed == list(range(1000)) and all(sum(size for size, _ in members) <= 2048 for members in bins.bins)
+    filled = [list(members) for members in bins.bins]
+    bins.improve()
+    assert bins.bins == filled
+
+
 def test_repeated_windows_go(docs, repeated, nothing, texts):
     windows = Counter(tuple(w[k : k + 35]) for w in map(words_of, texts.values()) for k in range(len(w) - 34))
     want = {}
