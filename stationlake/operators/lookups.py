@@ -86,6 +86,8 @@ def answer_lookups(lookups: DataFrame, summary: DataFrame) -> DataFrame:
 _SHIFT = 1 << 58
 _TOP = 1 << 59
 _LEVELS = 60
+# Rows that a task of an ordered scan gets, about: more rows make more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
 
 
 def _shl(value: F.Column, bits: F.Column) -> F.Column:
@@ -110,12 +112,10 @@ def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
     arrives. Output ``(id, date, start, end, tmax)`` on the shifted time axis,
     with ``end`` exclusive; rows with null tmax are left out.
 
-    No group is ever one task: rows are range-partitioned on
-    ``(id, date, t, rank)`` and pinned with a checkpoint, so a day with a
-    great many readings spans several partitions. Running maxima are taken
-    inside each partition, and what earlier (or later) partitions contribute
-    comes from one summary row per partition and day, whose count per day is
-    bounded by the number of partitions.
+    No group is ever one task: rows are cut into ranges of ``(id, date, t,
+    rank)``, so a day with a great many readings spans several partitions.
+    Running maxima are taken inside each partition, and what earlier (or later)
+    partitions contribute is known from the few days that span a border.
     """
     from pyspark.sql.window import Window
 
@@ -127,32 +127,26 @@ def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
     incoming = accepted.select(
         "id", "date", "tmax", arrival_rank("seq", incoming=True).alias("rank"), _shifted("received_at").alias("t")
     )
-    events = (
-        stored.unionByName(incoming)
-        .repartitionByRange("id", "date", "t", "rank")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    key = ["_pid", "id", "date"]
-    per_part = events.groupBy(*key).agg(F.max("rank").alias("_pmax"))
-    by_part = Window.partitionBy("id", "date").orderBy("_pid")
-    carry = per_part.select(*key, F.max("_pmax").over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    day = ["id", "date"]
+    key = ["_pid", *day]
+    events, at_borders, width = _in_ranges(stored.unionByName(incoming), day, ["t", "rank"])
+    by_part = Window.partitionBy(*day).orderBy("_pid")
     in_part = Window.partitionBy(*key).orderBy("t", "rank")
-    local_best = F.max("rank").over(in_part.rowsBetween(Window.unboundedPreceding, -1))
-    scored = events.join(carry, key).withColumn("_best", F.greatest("_carry", local_best))
-    # Both branches below read the winners; pinning them keeps the scan from running twice.
-    winners = (
-        scored.where(F.col("_best").isNull() | (F.col("rank") > F.col("_best")))
-        .select(*key, "t", "rank", "tmax")
-        .checkpoint(eager=True)
-    )
-    firsts = winners.groupBy(*key).agg(F.min("t").alias("_first"))
+    earlier = at_borders.groupBy(*key).agg(F.max("rank").alias("_pmax"))
+    carry = earlier.select(*key, F.max("_pmax").over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+
+    def winners(rows: DataFrame) -> DataFrame:
+        best = F.greatest("_carry", F.max("rank").over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
+        scored = rows.join(F.broadcast(carry), key, "left").withColumn("_best", best)
+        return scored.where(F.col("_best").isNull() | (F.col("rank") > F.col("_best")))
+
+    firsts = winners(at_borders).groupBy(*key).agg(F.min("t").alias("_first"))
     later_first = firsts.select(
         *key, F.min("_first").over(by_part.rowsBetween(1, Window.unboundedFollowing)).alias("_later")
     )
-    nxt = F.lead("t").over(Window.partitionBy(*key).orderBy("t", "rank"))
-    spans = winners.join(later_first, key).select(
-        "id", "date", "tmax", F.col("t").alias("start"), F.coalesce(nxt, F.col("_later"), F.lit(_TOP)).alias("end")
+    following = winners(events.repartition(width, *key)).withColumn("_next", F.lead("t").over(in_part))
+    spans = following.join(F.broadcast(later_first), key, "left").select(
+        "id", "date", "tmax", F.col("t").alias("start"), F.coalesce("_next", "_later", F.lit(_TOP)).alias("end")
     )
     return spans.where((F.col("start") < F.col("end")) & F.col("tmax").isNotNull())
 
@@ -183,30 +177,41 @@ def interval_blocks(intervals: DataFrame) -> DataFrame:
     return blocks.groupBy("id", "k", "j").agg(F.max("tmax").alias("block_max"))
 
 
+def _in_ranges(rows: DataFrame, key: list[str], order: list[str]) -> tuple[DataFrame, DataFrame, int]:
+    """``rows`` cut into ranges of ``key + order``, and those of them whose key spans several ranges.
+
+    ``_pid`` numbers the ranges in order. Their number, returned last, grows with the rows, so
+    that no task needs more memory when there are more. At most one key spans
+    each border between two ranges. Rows with a null in their key are left out.
+    """
+    spark = rows.sparkSession
+    held = rows.dropna(subset=key).persist(StorageLevel.MEMORY_AND_DISK)
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-held.count() // ROWS_PER_TASK))
+    ranged = (
+        held.repartitionByRange(width, *key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    held.unpersist()
+    ends = ranged.groupBy(*key).agg(F.min("_pid").alias("_from"), F.max("_pid").alias("_to"))
+    spanning = ends.where(F.col("_from") < F.col("_to")).select(*key).checkpoint(eager=True)
+    return ranged, ranged.join(F.broadcast(spanning), key), width
+
+
 def _prefix_sum_by_key(rows: DataFrame, key: list[str], order: list[str], weight: str) -> DataFrame:
     """Add ``_before``: the sum of ``weight`` over earlier rows (in ``order``) of the same key.
 
-    Skew-proof like the winner scan: rows are range-partitioned on
-    ``key + order`` and pinned with a checkpoint; sums run inside each
-    partition, and each partition's carry-in comes from one summary row per
-    partition and key.
+    Skew-proof like the winner scan: sums run inside each range of
+    ``key + order``, and only keys that span a border need a carry-in.
     """
     from pyspark.sql.window import Window
 
-    ranged = rows.repartitionByRange(*key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ranged, at_borders, width = _in_ranges(rows, key, order)
     pk = ["_pid", *key]
-    per_part = ranged.groupBy(*pk).agg(F.sum(weight).alias("_psum"))
-    carry = per_part.select(
-        *pk,
-        F.coalesce(
-            F.sum("_psum").over(Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_carry"),
-    )
-    inside = F.coalesce(
-        F.sum(weight).over(Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    return ranged.join(carry, pk).withColumn("_before", F.col("_carry") + inside).drop("_pid", "_carry")
+    earlier = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = at_borders.groupBy(*pk).agg(F.sum(weight).alias("_psum")).select(*pk, F.sum("_psum").over(earlier).alias("_carry"))
+    inside = F.sum(weight).over(Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    summed = ranged.repartition(width, *pk).join(F.broadcast(carry), pk, "left")
+    before = F.coalesce("_carry", F.lit(0)) + F.coalesce(inside, F.lit(0))
+    return summed.withColumn("_before", before).drop("_pid", "_carry")
 
 
 def lookup_rank_intervals(intervals: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
