@@ -25,3 +25,11 @@ def test_one_busy_day_spans_as_many_tasks_as_its_rows_need(spark, monkeypatch):
     spans.sort(key=lambda r: r["start"])
     assert [r["tmax"] for r in spans] == [-1.0, *map(float, range(ROWS))]
     assert all(a["end"] == b["start"] for a, b in zip(spans, spans[1:]))
+
+
+def test_running_sums_go_on_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 20, raising=False)
+    summed = lookups._prefix_sum_by_key(_arrivals(spark), ["id"], ["seq"], "seq")
+    rows = summed.withColumn("task", lookups.F.spark_partition_id()).collect()
+    assert len({r["task"] for r in rows}) > 8
+    assert all(r["_before"] == r["seq"] * (r["seq"] - 1) // 2 for r in rows) and len(rows) == ROWS
