@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.operators.messages import (
     decode_messages,
+    decoded_candidates,
     latest_topic_state,
     merge_topic_candidates,
     quarantined_messages,
-    topic_candidates,
 )
 from stationlake.sources.store import StationStore
 
@@ -38,16 +38,17 @@ class TopicIngest:
         return f"{self.root}/deltas"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
+        # Held decoded: a filter on decoded fields would otherwise parse each message once per use of a field.
+        b = decode_messages(batch, "timestamp").persist()
         try:
-            bad = quarantined_messages(decode_messages(b)).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            bad = quarantined_messages(b).withColumn("batch", F.lit(batch_id).cast("bigint"))
             (
                 bad.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch")
                 .parquet(f"{self.root}/quarantine")
             )
-            delta = latest_topic_state(topic_candidates(b)).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            delta = latest_topic_state(decoded_candidates(b)).withColumn("batch", F.lit(batch_id).cast("bigint"))
             (
                 delta.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -127,3 +127,19 @@ def test_rewritten_tables_are_read_anew(spark, tmp_path):
         assert {r["prediction"] for r in jobs.tree_predictions(spark, folder).collect()} == {value}
         scored = jobs.model_round_trip(spark, folder).select("prediction", "reloaded_prediction").distinct().collect()
         assert [tuple(r) for r in scored] == [(value, value)]
+
+
+def test_topic_stream_holds_messages_decoded(spark, sf_small, tmp_path, monkeypatch):
+    """Parsing is most of the work, so a micro-batch's messages are parsed once for all outputs."""
+    from stationlake.sources.tables import read_messages
+    from stationlake.streaming import topic
+
+    held = []
+
+    def quarantined(decoded, original=topic.quarantined_messages):
+        held.append(decoded.storageLevel.useMemory)
+        return original(decoded)
+
+    monkeypatch.setattr(topic, "quarantined_messages", quarantined)
+    topic.TopicIngest(spark, str(tmp_path)).process(read_messages(spark, sf_small), 0)
+    assert held == [True]
