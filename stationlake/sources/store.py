@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from stationlake.operators.latest import merge_latest
+from stationlake.operators.latest import merge_in_order, merge_latest
 from stationlake.schemas import STATION_COLUMNS, STATIONS
 
 PENDING = StructType([*STATIONS.fields, StructField("batch", StringType())])
@@ -51,7 +51,12 @@ def write_grouped(rows: DataFrame, path: str) -> None:
     statistics on ``id`` then let a single-station filter skip most files.
     """
     ordered = rows.select(*STATION_COLUMNS).repartitionByRange("id", "date").sortWithinPartitions("id", "date")
-    ordered.write.mode("errorifexists").parquet(path)
+    write_ordered(ordered, path)
+
+
+def write_ordered(rows: DataFrame, path: str) -> None:
+    """Write rows that already lie in the order of :func:`write_grouped`."""
+    rows.select(*STATION_COLUMNS).write.mode("errorifexists").parquet(path)
 
 
 class StationStore:
@@ -181,7 +186,7 @@ class StationStore:
         version, batches = self._current(), self._batches()
         held = [r["batch"] for r in batches.select("batch").distinct().collect()]
         fresh = batches.where(~F.col("batch").isin(version["batches"])).select(*STATION_COLUMNS)
-        return self._replace(version, merge_latest(self._snapshot_of(version), fresh), held)
+        return self._replace(version, merge_in_order(self._snapshot_of(version), fresh), held, write_ordered)
 
     def upsert(self, incoming: DataFrame) -> DataFrame:
         """Keep incoming rows as a batch, then compact; a run that fails in between loses nothing."""
@@ -193,9 +198,9 @@ class StationStore:
         version = self._current()
         return self._replace(version, rows, version["batches"])
 
-    def _replace(self, version: Row, rows: DataFrame, batches: list[str]) -> DataFrame:
+    def _replace(self, version: Row, rows: DataFrame, batches: list[str], write=write_grouped) -> DataFrame:
         location = self._new_version()
-        write_grouped(rows, location)
+        write(rows, location)
         self._publish(location, version["number"] + 1, batches)
         self._register()
         return self.snapshot()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.schemas import TOPIC_LOG
@@ -38,30 +38,36 @@ class TopicSink:
     partitions: int = DEFAULT_PARTITIONS
     options: dict[str, str] = field(default_factory=dict)
 
-    def _records(self, messages: DataFrame) -> DataFrame:
-        """Add topic, partition (from the key) and create time to ``(seq, key, value)``."""
-        by_key = F.pmod(F.xxhash64("key"), F.lit(self.partitions))
+    def _partitioned(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add each row's topic partition, which follows from its key."""
+        by_key = F.pmod(F.xxhash64(key), F.lit(self.partitions))
         by_seq = F.pmod(F.xxhash64("seq"), F.lit(self.partitions))
-        return messages.select(
-            "seq",
-            "key",
-            "value",
-            F.lit(self.topic).alias("topic"),
-            F.when(F.col("key").isNotNull(), by_key).otherwise(by_seq).cast("int").alias("partition"),
-            F.current_timestamp().alias("timestamp"),
-        )
+        return rows.withColumn("partition", F.when(key.isNotNull(), by_key).otherwise(by_seq).cast("int"))
+
+    def publish(self, rows: DataFrame, key: Column | None = None, value: Column | None = None) -> None:
+        """Publish ``(seq, key, value)`` rows; a failed write fails the job.
 
-    def publish(self, messages: DataFrame) -> None:
-        """Publish ``(seq, key, value)`` rows; a failed write fails the job."""
+        ``key`` and ``value`` may be expressions over other columns. They are
+        computed once the rows lie in their order, as a reading takes less room than its message.
+        """
+        key, value = F.col("key") if key is None else key, F.col("value") if value is None else value
+        placed = self._partitioned(rows, key)
         if self.fmt == "kafka":
             # One task sends all messages of a topic partition, so they arrive in seq order.
-            records = self._records(messages).repartition(self.partitions, "partition").sortWithinPartitions("partition", "seq")
-            writer = records.select("key", "value", "partition").write.format("kafka").option("topic", self.topic)
+            records = placed.repartition(self.partitions, "partition").sortWithinPartitions("partition", "seq")
+            writer = records.select(key.alias("key"), value.alias("value"), "partition").write.format("kafka").option("topic", self.topic)
             writer.options(**KAFKA_PRODUCER_OPTIONS).options(**self.options).save()
             return
         if self.path is None:
             raise ValueError("a Parquet topic log needs a path")
-        records = self._records(messages).repartitionByRange("partition", "seq").sortWithinPartitions("partition", "seq")
+        records = placed.repartitionByRange("partition", "seq").sortWithinPartitions("partition", "seq").select(
+            "seq",
+            key.alias("key"),
+            value.alias("value"),
+            F.lit(self.topic).alias("topic"),
+            "partition",
+            F.current_timestamp().alias("timestamp"),
+        )
         records.write.mode("append").format(self.fmt).options(**self.options).partitionBy("partition").save(self.path)
 
     def read_back(self, spark: SparkSession) -> DataFrame:

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from stationlake.functions.messages import message_key, message_value
 from stationlake.functions.validation import rejection_reason
 from stationlake.operators.latest import latest_per_day
-from stationlake.operators.messages import encode_distinct
 from stationlake.operators.readings import accepted_candidates, distinct_readings, rejects_of_distinct
 from stationlake.plans.ingest import bound_cut
 from stationlake.schemas import REJECTED
@@ -116,7 +116,7 @@ class StreamIngest:
                     b = b.where(F.col("seq") <= F.lit(cut))
                     reached = True
             if self.sink is not None:
-                self.sink.publish(encode_distinct(b))
+                self.sink.publish(b, message_key("station_id"), message_value())
             _overwrite_batch(rejects_of_distinct(b), self.quarantine_path, batch_id)
             stored = latest_per_day(accepted_candidates(b))
             stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -280,3 +280,17 @@ def test_maxima_follow_a_rewritten_table(spark, tmp_path):
         rows = spark.createDataFrame([("S1", dt.date(2025, 1, 1), value, 5.0, 1)], STATIONS)
         rows.write.mode("overwrite").parquet(str(tmp_path / "stations.parquet"))
         assert jobs.station_max_summary(spark, str(tmp_path)).first()["max_temp"] == value
+
+
+def test_merge_in_order_moves_rows_once(spark, sf_small):
+    from oracle import spark_rows
+
+    from stationlake.operators.latest import latest_per_day, merge_in_order, merge_latest
+    from stationlake.operators.readings import accepted_candidates
+    from stationlake.sources.tables import read_readings, read_stations
+
+    stored, incoming = read_stations(spark, sf_small), latest_per_day(accepted_candidates(read_readings(spark, sf_small)))
+    incoming = incoming.checkpoint()
+    merged = merge_in_order(stored, incoming)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert spark_rows(merged) == spark_rows(merge_latest(stored, incoming))
