@@ -7,7 +7,7 @@ until the table changes, and every request is answered from the summary.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.validation import has_station
@@ -135,16 +135,16 @@ def validity_intervals(stations: DataFrame, accepted: DataFrame) -> DataFrame:
     earlier = at_borders.groupBy(*key).agg(F.max("rank").alias("_pmax"))
     carry = earlier.select(*key, F.max("_pmax").over(by_part.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
 
-    def winners(rows: DataFrame) -> DataFrame:
-        best = F.greatest("_carry", F.max("rank").over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
-        scored = rows.join(F.broadcast(carry), key, "left").withColumn("_best", best)
-        return scored.where(F.col("_best").isNull() | (F.col("rank") > F.col("_best")))
-
-    firsts = winners(at_borders).groupBy(*key).agg(F.min("t").alias("_first"))
+    # The first row of a range to beat what came before the range also beats the rows before it in the range.
+    ahead = at_borders.join(F.broadcast(carry), key, "left").where(F.col("_carry").isNull() | (F.col("rank") > F.col("_carry")))
+    firsts = ahead.groupBy(*key).agg(F.min("t").alias("_first"))
     later_first = firsts.select(
         *key, F.min("_first").over(by_part.rowsBetween(1, Window.unboundedFollowing)).alias("_later")
     )
-    following = winners(events.repartition(width, *key)).withColumn("_next", F.lead("t").over(in_part))
+    best = F.greatest("_carry", F.max("rank").over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
+    scored = events.repartitionById(width, "_pid").join(F.broadcast(carry), key, "left").withColumn("_best", best)
+    winners = scored.where(F.col("_best").isNull() | (F.col("rank") > F.col("_best")))
+    following = winners.withColumn("_next", F.lead("t").over(in_part))
     spans = following.join(F.broadcast(later_first), key, "left").select(
         "id", "date", "tmax", F.col("t").alias("start"), F.coalesce("_next", "_later", F.lit(_TOP)).alias("end")
     )
@@ -177,6 +177,11 @@ def interval_blocks(intervals: DataFrame) -> DataFrame:
     return blocks.groupBy("id", "k", "j").agg(F.max("tmax").alias("block_max"))
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks to deal so many rows to: the session's shuffle partitions, or more where those would get too many rows each."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
 def _in_ranges(rows: DataFrame, key: list[str], order: list[str]) -> tuple[DataFrame, DataFrame, int]:
     """``rows`` cut into ranges of ``key + order``, and those of them whose key spans several ranges.
 
@@ -186,18 +191,26 @@ def _in_ranges(rows: DataFrame, key: list[str], order: list[str]) -> tuple[DataF
     """
     spark = rows.sparkSession
     held = rows.dropna(subset=key).persist(StorageLevel.MEMORY_AND_DISK)
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-held.count() // ROWS_PER_TASK))
+    width = _tasks_for(spark, held.count())
     ranged = (
         held.repartitionByRange(width, *key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     )
     held.unpersist()
-    ends = ranged.groupBy(*key).agg(F.min("_pid").alias("_from"), F.max("_pid").alias("_to"))
+    # A key that spans ranges is the last of one and the first of another, so two keys a range tell.
+    edges = ranged.groupBy("_pid").agg(F.min(F.struct(*key)).alias("_first"), F.max(F.struct(*key)).alias("_last"))
+    edge_keys = edges.select("_pid", F.explode(F.array("_first", "_last")).alias("_key")).select("_pid", "_key.*")
+    ends = edge_keys.groupBy(*key).agg(F.min("_pid").alias("_from"), F.max("_pid").alias("_to"))
     spanning = ends.where(F.col("_from") < F.col("_to")).select(*key).checkpoint(eager=True)
     return ranged, ranged.join(F.broadcast(spanning), key), width
 
 
 def _prefix_sum_by_key(rows: DataFrame, key: list[str], order: list[str], weight: str) -> DataFrame:
-    """Add ``_before``: the sum of ``weight`` over earlier rows (in ``order``) of the same key.
+    """Add ``_before``: the sum of ``weight`` over earlier rows (in ``order``) of the same key."""
+    return _prefix_sum_in_tasks(rows, key, order, weight)[0]
+
+
+def _prefix_sum_in_tasks(rows: DataFrame, key: list[str], order: list[str], weight: str) -> tuple[DataFrame, int]:
+    """:func:`_prefix_sum_by_key` and the number of tasks that its rows need.
 
     Skew-proof like the winner scan: sums run inside each range of
     ``key + order``, and only keys that span a border need a carry-in.
@@ -209,9 +222,9 @@ def _prefix_sum_by_key(rows: DataFrame, key: list[str], order: list[str], weight
     earlier = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = at_borders.groupBy(*pk).agg(F.sum(weight).alias("_psum")).select(*pk, F.sum("_psum").over(earlier).alias("_carry"))
     inside = F.sum(weight).over(Window.partitionBy(*pk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-    summed = ranged.repartition(width, *pk).join(F.broadcast(carry), pk, "left")
+    summed = ranged.repartitionById(width, "_pid").join(F.broadcast(carry), pk, "left")
     before = F.coalesce("_carry", F.lit(0)) + F.coalesce(inside, F.lit(0))
-    return summed.withColumn("_before", before).drop("_pid", "_carry")
+    return summed.withColumn("_before", before).drop("_pid", "_carry"), width
 
 
 def lookup_rank_intervals(intervals: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -240,15 +253,17 @@ def lookup_rank_intervals(intervals: DataFrame, asked: DataFrame) -> tuple[DataF
             F.lit(None).cast("int").alias("side"),
         )
     )
-    ranked = _prefix_sum_by_key(rows, ["id"], ["x", "kind"], "_w")
-    ends = ranked.where(F.col("kind") == 0).groupBy("id", "date", "start").agg(
+    ranked, width = _prefix_sum_in_tasks(rows, ["id"], ["x", "kind"], "_w")
+    # An interval has two endpoints and no more, so they are dealt out as they are, to as many tasks as they need.
+    interval = ["id", "date", "start"]
+    ends = ranked.where(F.col("kind") == 0).repartition(width, *interval).groupBy(*interval).agg(
         F.max(F.when(F.col("side") == 0, F.col("_before"))).alias("lo"),
         F.max(F.when(F.col("side") == 1, F.col("_before"))).alias("hi"),
         F.first("tmax").alias("tmax"),
     )
     spans = ends.where(F.col("lo") < F.col("hi")).select("id", "tmax", F.col("lo").alias("start"), F.col("hi").alias("end"))
     q = ranked.where(F.col("kind") == 1).select("id", F.col("x").alias("t"), F.col("_before").alias("q"))
-    points = asked.join(q, ["id", "t"]).select("request_id", "id", F.col("q").alias("t"))
+    points = asked.repartition(width, "id", "t").join(q, ["id", "t"]).select("request_id", "id", F.col("q").alias("t"))
     return spans, points
 
 
@@ -263,18 +278,25 @@ def asof_station_max(lookups: DataFrame, stations: DataFrame, accepted: DataFram
         "request_id", F.col("station_id").alias("id"), _shifted("asked_at").alias("t")
     )
     spans, points = lookup_rank_intervals(validity_intervals(stations, accepted), asked)
-    # Each interval becomes about two blocks per level; spread the intervals over the shuffle
-    # partitions first so that multiplication is not left to the few partitions that adaptive
-    # execution coalesced the (smaller) interval stage into.
-    width = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = interval_blocks(spans.repartition(width))
+    blocks = interval_blocks(spans)
     # Ranks count requests, so no block is longer than the number of requests.
-    highest = max(1, asked.count()).bit_length() - 1
+    requests = lookups.count()
+    highest = max(1, requests).bit_length() - 1
+    # Each request meets a block of every level: many more rows than requests, so they need more tasks.
+    width = _tasks_for(lookups.sparkSession, requests * (highest + 1))
     ancestors = points.select(
         "request_id", "id", F.explode(F.sequence(F.lit(0), F.lit(highest))).alias("k"), "t"
     ).withColumn("j", _shr(F.col("t"), F.col("k")))
-    hits = ancestors.join(blocks, ["id", "k", "j"]).groupBy("request_id").agg(F.max("block_max").alias("max_temp"))
-    return lookups.select("request_id", "station_id").join(hits, "request_id", "left")
+    block = ["id", "k", "j"]
+    met = ancestors.repartition(width, *block).join(blocks.repartition(width, *block), block)
+    hits = met.groupBy("request_id").agg(F.max("block_max").alias("max_temp"))
+    asked_for = _by_request(lookups.select("request_id", "station_id"), requests)
+    return asked_for.join(_by_request(hits, requests), "request_id", "left")
+
+
+def _by_request(rows: DataFrame, requests: int) -> DataFrame:
+    """``rows``, at most one per request, dealt by ``request_id`` to as many tasks as the requests need."""
+    return rows.repartition(_tasks_for(rows.sparkSession, requests), "request_id")
 
 
 def stale_lookups(asof: DataFrame, lookups: DataFrame, served_summary: DataFrame) -> DataFrame:
@@ -290,7 +312,7 @@ def stale_lookups(asof: DataFrame, lookups: DataFrame, served_summary: DataFrame
         served_summary.select(F.col("id").alias("station_id"), F.col("max_temp").alias("served_max")), "station_id", "left"
     )
     both = asof.select("request_id", F.col("max_temp").alias("asof_max")).join(
-        served.select("request_id", "station_id", "served_max"), "request_id"
+        _by_request(served.select("request_id", "station_id", "served_max"), lookups.count()), "request_id"
     )
     return both.where(~F.col("served_max").eqNullSafe(F.col("asof_max"))).select(
         "request_id", "station_id", "served_max", "asof_max"

@@ -33,3 +33,22 @@ def test_running_sums_go_on_across_tasks(spark, monkeypatch):
     rows = summed.withColumn("task", lookups.F.spark_partition_id()).collect()
     assert len({r["task"] for r in rows}) > 8
     assert all(r["_before"] == r["seq"] * (r["seq"] - 1) // 2 for r in rows) and len(rows) == ROWS
+
+
+def test_answers_to_requests_take_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    """A request half a minute after each reading: each finds that reading, where the old summary has the stored value."""
+    monkeypatch.setattr(lookups, "ROWS_PER_TASK", 20, raising=False)
+    stored = spark.createDataFrame([("S1", DAY, -1.0, None)], "id string, date date, tmax double, seq bigint")
+    start = dt.datetime(2025, 1, 1, 0, 0, 30)
+    requests = [(i, "S1", start + dt.timedelta(minutes=i)) for i in range(ROWS)]
+    asked = spark.createDataFrame(requests, "request_id bigint, station_id string, asked_at timestamp")
+
+    times = asked.select("request_id", lookups.F.col("station_id").alias("id"), lookups._shifted("asked_at").alias("t"))
+    for moved in lookups.lookup_rank_intervals(lookups.validity_intervals(stored, _arrivals(spark)), times):
+        assert moved.select(lookups.F.spark_partition_id()).distinct().count() > 8
+
+    asof = lookups.asof_station_max(asked, stored, _arrivals(spark))
+    stale = lookups.stale_lookups(asof, asked, lookups.station_max_summary(stored))
+    rows = stale.withColumn("task", lookups.F.spark_partition_id()).collect()
+    assert len({r["task"] for r in rows}) > 8
+    assert sorted((r["request_id"], r["served_max"], r["asof_max"]) for r in rows) == [(i, -1.0, float(i)) for i in range(ROWS)]
