@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,9 @@ from stationlake.sources.tables import table_path
 
 HEAVY = 64
 """A key with more than this part of all rows is spread over several partitions."""
+EDGES = "u long, v long"
+MERGED = 1 << 20
+"""Edges that a task gathers before it merges them."""
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,27 +70,58 @@ def join_counted(rows: DataFrame, keyed: DataFrame, key: str, spread_by: str, to
     return rows.join(keyed, [key, "piece"]).drop("piece")
 
 
+def stars(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that join the same nodes as (u, v) do: one from each node to the least of its component, which has none itself."""
+    names, index = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = index[: len(u)], index[len(u) :]
+    root = np.arange(len(names))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    moved = np.flatnonzero(root != np.arange(len(names)))
+    return names[moved], names[root[moved]]
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of one task as stars. Waiting edges are merged whenever they are as many as the stars so far."""
+    u, v, waiting, count = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+    for batch in batches:
+        waiting.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+        count += batch.num_rows
+        if count > max(MERGED, len(u)):
+            u, v = stars(*(np.concatenate(c) for c in zip((u, v), *waiting, strict=True)))
+            waiting, count = [], 0
+    u, v = stars(*(np.concatenate(c) for c in zip((u, v), *waiting, strict=True)))
+    for at in range(0, len(u), MERGED):
+        yield pa.RecordBatch.from_arrays([pa.array(u[at : at + MERGED]), pa.array(v[at : at + MERGED])], ["u", "v"])
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of a graph given by long columns ``a`` and ``b``.
 
     Returns (node, root) for every node that has an edge to another one, and
     root is the smallest node of its component, which has no row itself.
-    Large-star and small-star steps alternate until nothing changes. Both find a node's
-    least neighbour with an aggregate, combined in parallel, and join it to the node's
-    edges, which are spread over several partitions where they are many.
+
+    Every edge leads from a node to a smaller one. In turn, edges move on to the least node that their end leads to, and the
+    edges that leave one node meet in a task, which merges all that they join. Tasks merge their edges before they send
+    them as well, so a node gets at most one edge from each task, however many it has. The work ends when every
+    node leads to one other, which leads nowhere.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    state = lambda edges: edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("u").cast("decimal(38,0)"))).first()
-    edges = saved(edges, "edges")
-    before = state(edges)
+    merged = lambda edges: saved(edges.mapInArrow(_contracted, EDGES).repartition("u").mapInArrow(_contracted, EDGES), "edges")
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    # Saved first: where Python finds the edges, a task would need a second Python worker to merge them.
+    edges = merged(saved(edges, "links"))
     while True:
-        both, total = edges.union(edges.select("v", "u")), max(1, 2 * before[0])
-        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("u", "m"))
-        large = join_counted(both.where("v > u"), least, "u", "v", total).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
-        small = join_counted(large, least, "u", "v", total).where("v <> m").select("v", "m").union(least.select("u", "m")).toDF("u", "v").distinct()
-        edges = saved(small, "edges")
-        now = state(edges)
-        if now == before:
+        ends = F.inline(F.array(
+            F.struct(F.col("u").alias("end"), F.col("v").alias("least"), F.lit(1).alias("leaves"), F.lit(0).alias("arrives")),
+            F.struct(F.col("v").alias("end"), F.lit(None).cast("long").alias("least"), F.lit(0).alias("leaves"), F.lit(1).alias("arrives")),
+        ))
+        ends = edges.select(ends).groupBy("end").agg(F.min("least").alias("least"), F.sum("leaves").alias("leaves"), F.max("arrives").alias("arrives"))
+        unsettled = saved(ends.where("leaves + arrives > 1 and leaves > 0").select("end", "least"), "unsettled")
+        if unsettled.isEmpty():
             return edges.toDF("node", "root")
-        before = now
+        moved = edges.join(unsettled, edges["v"] == unsettled["end"], "left")
+        edges = merged(moved.select("u", F.coalesce("least", "v").alias("v")))

@@ -146,3 +146,21 @@ def test_components_of_stars_and_chains(spark):
     want = {i: 0 for i in range(1, 3000)} | {i: 10_000 for i in range(10_001, 10_061)} | {20_001: 20_000}
     assert {r["node"]: r["root"] for r in components(edges).collect()} == want
     assert components(edges.where("false")).count() == 0
+
+
+def test_components_of_one_dense_group_take_few_tasks(spark):
+    edges = spark.createDataFrame([(i, j) for i in range(1, 60) for j in range(i)], "a long, b long")
+    context, group = spark.sparkContext, "dense group"
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for key, value in zip(kept, ("40", "false"), strict=True):
+            spark.conf.set(key, value)
+        context.setJobGroup(group, group)
+        assert {(r["node"], r["root"]) for r in components(edges).collect()} == {(i, 0) for i in range(1, 60)}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks for s in stages if (info := status.getStageInfo(s))) < 5 * 40
