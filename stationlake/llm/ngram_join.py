@@ -31,13 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stationlake.llm.common import components, read_corpus, row_key, rows_with_keys, saved
-from stationlake.llm.repeats import flat, part_count, rows_by_part
+from stationlake.llm.repeats import flat, part_count, repeated, rows_by_part
 from stationlake.llm.words import mix, run_hashes, sequence_hash, slices, word_hashes
 
 SHINGLE = 5
 SHARED = 16
 BLOCK = 512
 """Sets of one cluster that are held together when their intersections are counted."""
+PART_BYTES = 1 << 23
+"""Text behind the signatures that meet at once, which take about three times as much memory."""
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -109,9 +111,13 @@ def _sets(parts: int, id_type: pa.DataType):
 def _meet(table: pa.Table) -> pa.Table:
     """Pairs of sets with the number of signatures they share here, and the sets of each common signature."""
     hashes, keys = flat(table, "hashes"), flat(table, "keys")
+    order = np.argsort(hashes)
+    # Most signatures are of one set alone, and only the others need the memory for what follows.
+    order = order[repeated(hashes[order])[0]]
+    hashes, keys = hashes[order], keys[order]
     order = np.lexsort((keys, hashes))
     hashes, keys = hashes[order], keys[order]
-    new = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))[: len(keys)]
     hashes, keys = hashes[new], keys[new]
     first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
     size = np.diff(np.append(first, len(hashes)))
@@ -180,7 +186,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the group's number, also where all its ids are null; texts without words share one.
     """
     texts = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    parts = part_count(texts)
+    parts = part_count(texts, part_bytes=PART_BYTES)
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, key string, node long, size long, own long, lower long, part int, hashes array<int>, keys array<long>"
     described = saved(texts.mapInArrow(_sets(parts, to_arrow_type(texts.schema["id"].dataType)), schema), "sets")

@@ -21,9 +21,9 @@ PART_BYTES = 1 << 25
 DEALT = "part int, hashes array<{hash}>, keys array<long>, places array<int>"
 
 
-def part_count(texts: DataFrame, text_col: str = "text") -> int:
+def part_count(texts: DataFrame, text_col: str = "text", part_bytes: int = PART_BYTES) -> int:
     """Parts in proportion to the bytes of all texts."""
-    return 1 + (texts.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0) // PART_BYTES
+    return 1 + (texts.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0) // part_bytes
 
 
 def rows_by_part(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -36,7 +36,7 @@ def rows_by_part(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(part[first], pa.int32()), *lists], ["part", *columns])
 
 
-def _repeated(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries of a sorted array equal a neighbour, and which begin such a group."""
     same = sorted_values[1:] == sorted_values[:-1]
     after, before = np.append(False, same), np.append(same, False)
@@ -49,7 +49,7 @@ def deal_features(part: np.ndarray, hashes: np.ndarray, keys: np.ndarray, places
         return []
     order = np.lexsort((part, hashes)) if hashes.itemsize == 8 else np.argsort(part.astype(np.int64) << 32 | hashes.view(np.uint32), kind="stable")
     named = np.rec.fromarrays([part[order], hashes[order]])
-    known, witness = _repeated(named)
+    known, witness = repeated(named)
     row_of = np.flatnonzero(known)
     keys, places = keys[order], places[order]
     single = np.flatnonzero(~known | witness)
@@ -81,7 +81,7 @@ def repeated_places(dealt: DataFrame, parts: int) -> DataFrame:
         features, known = table.filter(pa.array(met)), table.filter(pa.array(~met))
         hashes, keys, places = (flat(features, c) for c in ("hashes", "keys", "places"))
         order = np.argsort(hashes, kind="stable")
-        hit = order[_repeated(hashes[order])[0]] if len(order) else order
+        hit = order[repeated(hashes[order])[0]] if len(order) else order
         hit = hit[places[hit] >= 0]
         keys, places = np.append(keys[hit], flat(known, "keys")), np.append(places[hit], flat(known, "places"))
         return pa.Table.from_batches([rows_by_part(keys % parts, {"keys": keys, "places": places.astype(np.int32)})])

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 from zlib import crc32
@@ -265,6 +266,19 @@ def test_similar_short_texts_always_meet(spark):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == similar_components(texts)
 
 
+def test_signatures_of_single_sets_take_little_memory():
+    alone, shared = np.arange(400_000, dtype=np.int32), np.arange(-500, 0, dtype=np.int32)
+    hashes = np.concatenate([alone, shared, shared])
+    keys = np.concatenate([alone.astype(np.int64) // 100 * 2 + 10, np.full(500, 2), np.full(500, 4)])
+    part = pa.table({"part": pa.array([0], pa.int32()), "hashes": pa.array([hashes]), "keys": pa.array([keys])})
+    tracemalloc.start()
+    found = ngram_join._meet(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.select(["a", "b", "shared"]).to_pylist() == [{"a": 2, "b": 4, "shared": 500}]
+    assert peak < 32 * len(hashes)
+
+
 def test_one_of_similar_texts_without_ids_stays(spark):
     text = "one two three four five six seven eight nine ten"
     rows = [(None, text), (None, text + " more"), (None, "something else"), (None, ""), (1, "")]
